@@ -180,30 +180,47 @@ def feed_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 # --- merging ---------------------------------------------------------------------------
 
-def merge_account_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Winner per uuid over stored documents and accepted feed documents.
+def account_candidates(stored: DataFrame | None, accepted: DataFrame | None) -> DataFrame:
+    """Stored documents and accepted feed documents as merge candidates.
 
-    Greatest ``updatedTimestamp`` wins (null loses); on equal times a feed
-    line beats a stored row and a later feed line an earlier one. The choice
-    is one aggregate of ``max`` over a struct, combined map-side, so its result
-    does not depend on the order in which versions arrive. Users whose winner
-    is deleted are left out. Returns the winning documents (accounts layout)
-    with ``source`` and ``feed_offset``.
+    Columns: ``uuid``, ``updatedTimestamp``, ``_is_feed`` (0 or 1),
+    ``feed_offset`` and ``_doc`` (the whole document, accounts layout).
     """
     doc = F.struct(*[F.col(c) for c in schemas.ACCOUNTS.fieldNames()])
-    candidates = stored.select(
-        "uuid", "updatedTimestamp", F.lit(0).alias("_is_feed"),
-        F.lit(None).cast("bigint").alias("feed_offset"), doc.alias("_doc"),
-    ).unionByName(
-        accepted.select(
+    parts = []
+    if stored is not None:
+        parts.append(stored.select(
+            "uuid", "updatedTimestamp", F.lit(0).alias("_is_feed"),
+            F.lit(None).cast("bigint").alias("feed_offset"), doc.alias("_doc"),
+        ))
+    if accepted is not None:
+        parts.append(accepted.select(
             "uuid", "updatedTimestamp", F.lit(1).alias("_is_feed"), "feed_offset", doc.alias("_doc"),
-        )
-    )
-    winners = current_version(
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def account_winners(candidates: DataFrame) -> DataFrame:
+    """The winning candidate per uuid, deleted winners included (as tombstones).
+
+    Greatest ``updatedTimestamp`` wins (null loses); on equal times a feed
+    line beats a stored row and a later feed line an earlier one. The choice
+    is one aggregate of ``max`` over a struct, combined map-side; it is
+    commutative and idempotent, so the result does not depend on the order in
+    which versions arrive or on merging a version twice.
+    """
+    return current_version(
         candidates, "uuid", "updatedTimestamp",
         {"_is_feed": "_is_feed", "feed_offset": "feed_offset", "_doc": "_doc"},
         versions=None,
-    )
+    ).select("uuid", F.col("_doc.updatedTimestamp").alias("updatedTimestamp"), "_is_feed", "feed_offset", "_doc")
+
+
+def live_accounts(winners: DataFrame) -> DataFrame:
+    """Winning documents whose winner is not deleted, with ``source`` and ``feed_offset``."""
     return winners.where(F.col("_doc.deletedTimestamp").isNull()).select(
         "_doc.*",
         F.when(F.col("_is_feed") == 1, "feed").otherwise("stored").alias("source"),
@@ -211,6 +228,23 @@ def merge_account_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_account_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Winner per uuid over stored and accepted feed documents; deleted users left out."""
+    return live_accounts(account_winners(account_candidates(stored, accepted)))
+
+
+def upsert_columns() -> list:
+    """Output columns of the account upsert, from documents with ``source``."""
+    return [
+        F.col("uuid"),
+        F.col("accountId").alias("account_id"),
+        F.col("updatedTimestamp").alias("updated_timestamp"),
+        F.col("account.user.employmentStatus").alias("employment_status"),
+        F.col("account.user.bankName").alias("bank_name"),
+        F.col("source"),
+    ]
+
+
 def upsert_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Accounts merged with the accepted account feed; with ``target``, write the table.
 
@@ -222,14 +256,7 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     )
     if target:
         merged.select(*schemas.ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(target)
-    return merged.select(
-        "uuid",
-        F.col("accountId").alias("account_id"),
-        F.col("updatedTimestamp").alias("updated_timestamp"),
-        F.col("account.user.employmentStatus").alias("employment_status"),
-        F.col("account.user.bankName").alias("bank_name"),
-        "source",
-    )
+    return merged.select(*upsert_columns())
 
 
 def new_report_documents(stored: DataFrame, accepted: DataFrame) -> DataFrame:
