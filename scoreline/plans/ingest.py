@@ -133,7 +133,9 @@ def ingest_account_feed(spark: SparkSession, source: str, target: str | None = N
     feed = tables.account_feed(spark, source)
     parsed = parsed_account_feed(feed)
     if target:
-        accepted_account_documents(feed).write.mode("overwrite").parquet(f"{target}/accounts")
+        accepted_account_documents(feed).select(*schemas.ACCOUNTS.fieldNames()).write.mode(
+            "overwrite"
+        ).parquet(f"{target}/accounts")
         _write_quarantine(rejected_lines(feed, parsed, "account_feed"), f"{target}/quarantine/account_feed")
     return parsed.where("accepted").select(
         "feed_offset", "landed_at",
