@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_SHARE, lookup_join
+from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, lookup_join
 from scoreline.session import checkpoint_dir
 
 
@@ -27,8 +27,8 @@ def connected_components(
     node: str = "node",
     value: str = "value",
     max_rounds: int = 1000,
-    hot_share: float = DEFAULT_SHARE,
     hot_min_rows: int = DEFAULT_MIN_ROWS,
+    hot_max_keys: int = DEFAULT_MAX_KEYS,
 ) -> DataFrame:
     """Component of every node that shares a value with another node.
 
@@ -48,7 +48,7 @@ def connected_components(
             edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         )
         offered = lookup_join(
-            edges, value_labels, "v", "inner", share=hot_share, min_rows=hot_min_rows
+            edges, value_labels, "v", "inner", min_rows=hot_min_rows, max_keys=hot_max_keys
         ).groupBy("n").agg(
             F.min("vlabel").alias("offer")
         )

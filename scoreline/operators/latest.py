@@ -7,9 +7,10 @@ through, so it works on any record layout.
 
 Plan: most keys go through ``rank() == 1`` over a window, which Spark plans
 with a partial ``WindowGroupLimit`` before the shuffle, so only each map
-task's local leaders are shuffled. Keys holding a large share of rows (see
-``skew``) instead get their maximum from a partial aggregate and keep their
-rows with a broadcast join, so no single task receives a hot key's rows.
+task's local leaders are shuffled. The largest keys (see ``skew``) instead get
+their maximum from a partial aggregate and keep their rows with a broadcast
+join, so no single task receives a hot key's rows, nor the copies of its
+latest row. When no key is hot, only the window path runs.
 
 ``current_version`` picks one row per key with the greatest ordering value
 (null lowest) as an aggregate over a struct, which Spark also combines
@@ -21,35 +22,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_SHARE, ROWS, hot_keys, split_hot
+from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, ROWS, hot_keys, split_hot
 
 
 def latest_per_key(
     df: DataFrame,
     key: str,
     order_by: str,
-    share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
+    max_keys: int = DEFAULT_MAX_KEYS,
 ) -> DataFrame:
     """Rows whose ``order_by`` equals the greatest value for their ``key``."""
     candidates = df.where(F.col(order_by).isNotNull())
+    window = Window.partitionBy(key).orderBy(F.col(order_by).desc())
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
+
     stats = candidates.groupBy(key).agg(
         F.count(F.lit(1)).alias(ROWS), F.max(order_by).alias("_latest")
     )
-    hot = hot_keys(candidates, [key], share, min_rows, counts=stats)
-    hot_rows, cold_rows = split_hot(candidates, key, hot.select(key))
-
+    hot = hot_keys(candidates, [key], min_rows, max_keys, counts=stats)
+    if hot is None:
+        return ranked(candidates)
+    _, cold_rows = split_hot(candidates, key, hot)
+    # A row of a hot key is kept exactly when it carries that key's maximum.
     leaders = F.broadcast(hot.select(F.col(key).alias("_hot_key"), "_latest"))
-    hot_latest = hot_rows.join(
+    hot_latest = candidates.join(
         leaders,
-        hot_rows[key].eqNullSafe(leaders["_hot_key"]) & (hot_rows[order_by] == leaders["_latest"]),
+        candidates[key].eqNullSafe(leaders["_hot_key"]) & (candidates[order_by] == leaders["_latest"]),
         "left_semi",
     )
-    window = Window.partitionBy(key).orderBy(F.col(order_by).desc())
-    cold_latest = (
-        cold_rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
-    )
-    return hot_latest.unionByName(cold_latest)
+    return hot_latest.unionByName(ranked(cold_rows))
 
 
 def current_version(

@@ -5,9 +5,13 @@ would send all of that user's rows to one task, so keys that hold many rows
 are split off and handled with broadcast joins, which need no shuffle of the
 large side.
 
-The set of hot keys has a proven size bound: a key is hot only when it holds
-at least ``share`` of all rows, and at most ``1 / share`` keys can do that.
-``min_rows`` keeps small inputs on the plain path.
+Hot keys are found with one partially aggregated count per key, and only the
+largest ``max_keys`` keys holding at least ``min_rows`` rows are taken. That
+cap is the size bound of everything broadcast here; keys beyond it stay on
+the ordinary shuffle path, which is exact for them too. The bounded set is
+collected to the driver and broadcast as a local relation, so every use of it
+in a plan shares one computation. When no key is hot, the plain plan runs
+alone.
 """
 
 from __future__ import annotations
@@ -15,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 1e-3
 DEFAULT_MIN_ROWS = 1000
+DEFAULT_MAX_KEYS = 10_000
 ROWS = "_rows"
 
 
@@ -28,35 +32,28 @@ def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 def hot_keys(
     df: DataFrame,
     keys: list[str],
-    share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
+    max_keys: int = DEFAULT_MAX_KEYS,
     counts: DataFrame | None = None,
-) -> DataFrame:
-    """Keys holding at least ``max(min_rows, share * total)`` rows.
+) -> DataFrame | None:
+    """The largest (at most ``max_keys``) keys holding ``min_rows`` rows or more.
 
-    At most ``1 / share`` rows come back, whatever the input size, so the
-    result is safe to broadcast. ``counts`` may pass a precomputed
-    ``key_counts`` (with any extra aggregate columns) to reuse it.
+    Returns a local DataFrame (at most ``max_keys`` rows, safe to broadcast)
+    with the key columns and any extra columns of ``counts``, or ``None`` when
+    no key is hot. ``counts`` may pass a ``key_counts`` with extra aggregates.
     """
     counts = key_counts(df, keys) if counts is None else counts
-    total = counts.agg(F.sum(ROWS)).scalar()
-    threshold = F.greatest(F.lit(min_rows).cast("double"), F.lit(share) * total)
-    return counts.where(F.col(ROWS) >= threshold)
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Join condition equating columns pairwise, with null equal to null."""
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol].eqNullSafe(right[rcol])
-        cond = c if cond is None else cond & c
-    return cond
+    top = counts.where(F.col(ROWS) >= min_rows).orderBy(F.desc(ROWS)).limit(max_keys)
+    rows = top.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, top.schema)
 
 
 def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into (rows of hot keys, other rows) with broadcast joins.
 
-    ``hot`` has one column named ``key``; null matches null.
+    ``hot`` has a column named ``key``; null matches null.
     """
     h = F.broadcast(hot.select(F.col(key).alias("_hot_key")))
     cond = df[key].eqNullSafe(h["_hot_key"])
@@ -68,31 +65,43 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
+    max_keys: int = DEFAULT_MAX_KEYS,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (one row per key) on ``key``, skew-safe.
 
-    Rows of hot keys join a broadcast of just their lookup rows (bounded by
-    the hot-key bound); other rows take a shuffle join, where no key holds a
-    large share any more. Facts with a null key never match and bypass the
+    Rows of hot keys join a broadcast of just their lookup rows (at most
+    ``max_keys``); other rows take a shuffle join, where no key holds more
+    than the hot threshold. Facts with a null key never match and bypass the
     shuffle. ``how`` is ``"left"`` or ``"inner"``.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    payload = [c for c in lookup.columns if c != key]
-    nulls = facts.where(F.col(key).isNull())
     keyed = facts.where(F.col(key).isNotNull())
-    hot = hot_keys(keyed, [key], share, min_rows).select(key)
-    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
-    hot_facts, cold_facts = split_hot(keyed, key, hot)
-    joined = hot_facts.join(F.broadcast(hot_lookup), key, how).unionByName(
-        cold_facts.join(lookup, key, how)
-    )
+    hot = hot_keys(keyed, [key], min_rows, max_keys)
+    if hot is None:
+        joined = keyed.join(lookup, key, how)
+    else:
+        hot = hot.select(key)
+        hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
+        hot_facts, cold_facts = split_hot(keyed, key, hot)
+        joined = hot_facts.join(F.broadcast(hot_lookup), key, how).unionByName(
+            cold_facts.join(lookup, key, how)
+        )
     if how == "inner":
         return joined
+    payload = [c for c in lookup.columns if c != key]
     lookup_types = dict(lookup.dtypes)
-    padded = nulls.select(
+    padded = facts.where(F.col(key).isNull()).select(
         *facts.columns, *[F.lit(None).cast(lookup_types[c]).alias(c) for c in payload]
     )
     return joined.unionByName(padded)
+
+
+def null_safe_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
+    """Join condition equating columns pairwise, with null equal to null."""
+    cond = None
+    for lcol, rcol in pairs:
+        c = left[lcol].eqNullSafe(right[rcol])
+        cond = c if cond is None else cond & c
+    return cond

@@ -132,7 +132,7 @@ def test_components_follow_long_chains_and_hot_values(spark):
     lonely = [("x", "only-x"), ("x", "only-x")]
     rows = chain + star + lonely
     links = spark.createDataFrame(rows, "node string, value string")
-    got = {r.node: r.component for r in connected_components(links, hot_share=0.1, hot_min_rows=5).collect()}
+    got = {r.node: r.component for r in connected_components(links, hot_min_rows=5, hot_max_keys=3).collect()}
     expected = {n: c for n, (c, _) in _union_find(rows).items()}
     assert got == expected
     assert "x" not in got

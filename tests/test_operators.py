@@ -109,14 +109,16 @@ ROWS = [
 @pytest.mark.parametrize("min_rows", [1, 1000])
 def test_latest_per_key_keeps_ties_by_text_order_on_both_paths(spark, min_rows):
     df = spark.createDataFrame(ROWS, "k string, ts string, x int")
-    out = latest_per_key(df, "k", "ts", share=0.01, min_rows=min_rows)
+    out = latest_per_key(df, "k", "ts", min_rows=min_rows, max_keys=2)
     assert _sorted(out.collect()) == _sorted(_latest_brute(ROWS))
 
 
-def test_hot_key_bound_holds(spark):
-    df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)], "k string")
-    hot = hot_keys(df, ["k"], share=0.2, min_rows=1).collect()
-    assert [r.k for r in hot] == ["hot"]
+def test_hot_keys_are_the_largest_within_the_cap(spark):
+    df = spark.createDataFrame(
+        [("hot",)] * 50 + [("warm",)] * 20 + [("mild",)] * 10 + [(f"k{i}",) for i in range(50)], "k string"
+    )
+    assert [r.k for r in hot_keys(df, ["k"], min_rows=5, max_keys=2).collect()] == ["hot", "warm"]
+    assert hot_keys(df, ["k"], min_rows=100) is None
 
 
 def test_lookup_join_matches_plain_join_on_both_paths(spark):
@@ -125,10 +127,10 @@ def test_lookup_join_matches_plain_join_on_both_paths(spark):
     )
     lookup = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B")], "k string, name string")
     for min_rows in (1, 10_000):
-        got = sorted(lookup_join(facts, lookup, "k", "left", share=0.1, min_rows=min_rows).collect(), key=str)
+        got = sorted(lookup_join(facts, lookup, "k", "left", min_rows=min_rows).collect(), key=str)
         want = sorted(facts.join(lookup, "k", "left").select("k", "x", "name").collect(), key=str)
         assert [tuple(r) for r in got] == [tuple(r) for r in want]
-        inner = lookup_join(facts, lookup, "k", "inner", share=0.1, min_rows=min_rows).count()
+        inner = lookup_join(facts, lookup, "k", "inner", min_rows=min_rows).count()
         assert inner == 42
 
 
