@@ -7,6 +7,7 @@ training table grows with the number of users, not with report history.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,7 @@ from scoreline.sources import tables
 CATEGORICAL = ["status_f", "residence_f", "salary_type_f", "bank_f"]
 NUMERIC = ["salary_log", "birth_year", "has_salary"]
 SEED = 7
+FOLDS = 3
 
 
 def _latest_mean_scores(reports: DataFrame) -> DataFrame:
@@ -73,47 +75,62 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Predict the band of each held-out user's latest score from account attributes.
 
     Users whose uuid ends in '0' or '1' are held out. A decision tree is
-    trained on the rest and compared on a validation split with predicting
-    the most common training band; the tree is kept only when it beats that
-    baseline, so weak attributes never make predictions worse than the
-    baseline's expected accuracy.
+    compared, by three-fold validation on the other users, with predicting
+    the most common training band; it is used only when its mean gain exceeds
+    two standard errors, so weak attributes fall back to the majority band
+    instead of making predictions worse. The per-user table is persisted for
+    the several passes training makes over it.
     """
     scores = _latest_mean_scores(tables.credit_reports(spark, source))
-    users = user_features(tables.accounts(spark, source)).join(scores, "user_uuid").withColumn(
-        "actual_band", band_of_value("latest_score")
+    users = (
+        user_features(tables.accounts(spark, source)).join(scores, "user_uuid")
+        .withColumn("actual_band", band_of_value("latest_score"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     held_out = F.substring("user_uuid", -1, 1).isin("0", "1")
     train = users.where(~held_out)
     test = users.where(held_out)
 
-    majority = (
-        train.groupBy("actual_band").count()
-        .orderBy(F.desc("count"), F.asc("actual_band")).limit(1)
-        .select(F.col("actual_band").alias("_majority"))
-    )
-
-    fit_part, check_part = train.randomSplit([0.8, 0.2], seed=SEED)
-    tree = DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED)
-    model = _pipeline(tree).fit(fit_part)
-    labels = model.stages[-2].labelsArray[0]
-    to_band = F.element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
+    def tree() -> Pipeline:
+        return _pipeline(DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED))
 
-    def tree_predict(df: DataFrame) -> DataFrame:
+    def predict_with(model, df: DataFrame) -> DataFrame:
+        labels = model.stages[-2].labelsArray[0]
+        to_band = F.element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
         return model.transform(df).withColumn("predicted_band", to_band)
 
-    def majority_predict(df: DataFrame) -> DataFrame:
-        return df.withColumn("predicted_band", majority.scalar())
-
-    use_tree = check_part.count() > 0 and _accuracy(tree_predict(check_part)) > _accuracy(
-        majority_predict(check_part)
-    )
-    if use_tree:
-        final = _pipeline(DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED)).fit(train)
-        labels = final.stages[-2].labelsArray[0]
-        to_band = F.element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
-        predicted = final.transform(test).withColumn("predicted_band", to_band)
+    def majority_of(df: DataFrame):
+        top = (
+            df.groupBy("actual_band").count()
+            .orderBy(F.desc("count"), F.asc("actual_band")).limit(1)
+            .select("actual_band")
+        )
+        return top.scalar()
+
+    # k-fold comparison with the majority band: the tree must gain more than
+    # two standard errors of the validation accuracy to be kept.
+    folds = train.randomSplit([1.0] * FOLDS, seed=SEED)
+    gains, checked = [], 0
+    for i, fold in enumerate(folds):
+        rest = None
+        for j, other in enumerate(folds):
+            if j != i:
+                rest = other if rest is None else rest.unionByName(other)
+        n = fold.count()
+        if n == 0:
+            continue
+        tree_acc = _accuracy(predict_with(tree().fit(rest), fold)) or 0.0
+        base_acc = _accuracy(fold.withColumn("predicted_band", majority_of(rest))) or 0.0
+        gains.append((tree_acc - base_acc) * n)
+        checked += n
+    mean_gain = sum(gains) / checked if checked else 0.0
+    base_rate = 0.5
+    stderr = (base_rate * (1 - base_rate) / checked) ** 0.5 if checked else 1.0
+    if mean_gain > 2 * stderr:
+        predicted = predict_with(tree().fit(train), test)
     else:
-        predicted = majority_predict(test)
+        predicted = test.withColumn("predicted_band", majority_of(train))
+    users.unpersist()
     return predicted.select("user_uuid", "actual_band", "predicted_band")
 
 
@@ -138,13 +155,14 @@ def user_risk_segments(spark: SparkSession, source: str, k: int = 4) -> DataFram
     )
     users = scores.join(bank, "user_uuid").dropna(
         subset=["latest_score", "active_accounts", "outstanding_balance"]
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(
         inputCols=["latest_score", "active_accounts", "outstanding_balance"], outputCol="raw"
     )
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(users)
+    users.unpersist()
     return model.transform(users).select(
         "user_uuid", F.col("segment").cast("int"), "latest_score", "active_accounts", "outstanding_balance"
     )

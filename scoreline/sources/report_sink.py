@@ -2,18 +2,15 @@
 
 Each report has its own folder; every run adds one CSV file with a header in
 a sub-folder named for its batch time (``batch=<yyyyMMddTHHmmssSSSZ>``). The
-write uses dynamic partition overwrite, so re-running a batch after a failure
+batch folder is written with overwrite, so re-running a batch after a failure
 replaces that batch's file instead of appending a second copy, and the files
-of other runs are kept. The job's commit protocol makes each batch appear
-whole or not at all.
+of other runs are kept. Reading the report folder as CSV gives every batch,
+with ``batch`` as a partition column.
 """
 
-from __future__ import annotations
-
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
 
@@ -36,15 +33,7 @@ def write_report_csv(
     reports. Large row-level reports should pass ``False`` so the write stays
     parallel.
     """
-    bid = batch_id(batch_timestamp)
-    out = report.withColumn(BATCH_COLUMN, F.lit(bid))
-    if single_file:
-        out = out.repartition(1)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy(BATCH_COLUMN)
-        .csv(folder)
-    )
-    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={bid}"
+    folder = f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id(batch_timestamp)}"
+    out = report.repartition(1) if single_file else report
+    out.write.mode("overwrite").option("header", True).csv(folder)
+    return folder
