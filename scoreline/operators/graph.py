@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, lookup_join
+from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys, lookup_join
 from scoreline.session import checkpoint_dir
 
 
@@ -42,13 +42,14 @@ def connected_components(
     checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
 
+    hot_values = hot_keys(edges, ["v"], hot_min_rows, hot_max_keys)
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     for _ in range(max_rounds):
         value_labels = (
             edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         )
         offered = lookup_join(
-            edges, value_labels, "v", "inner", min_rows=hot_min_rows, max_keys=hot_max_keys
+            edges, value_labels, "v", "inner", hot=None if hot_values is None else hot_values.select("v")
         ).groupBy("n").agg(
             F.min("vlabel").alias("offer")
         )

@@ -60,6 +60,9 @@ def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataF
     return df.join(h, cond, "left_semi"), df.join(h, cond, "left_anti")
 
 
+_FIND = object()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -67,18 +70,22 @@ def lookup_join(
     how: str = "left",
     min_rows: int = DEFAULT_MIN_ROWS,
     max_keys: int = DEFAULT_MAX_KEYS,
+    hot: DataFrame | None | object = _FIND,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (one row per key) on ``key``, skew-safe.
 
     Rows of hot keys join a broadcast of just their lookup rows (at most
     ``max_keys``); other rows take a shuffle join, where no key holds more
     than the hot threshold. Facts with a null key never match and bypass the
-    shuffle. ``how`` is ``"left"`` or ``"inner"``.
+    shuffle. ``how`` is ``"left"`` or ``"inner"``. ``hot`` may pass the hot
+    keys found earlier (or ``None`` for none) when the same facts are joined
+    repeatedly.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
     keyed = facts.where(F.col(key).isNotNull())
-    hot = hot_keys(keyed, [key], min_rows, max_keys)
+    if hot is _FIND:
+        hot = hot_keys(keyed, [key], min_rows, max_keys)
     if hot is None:
         joined = keyed.join(lookup, key, how)
     else:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from scoreline.plans.extracts import (
 )
 from scoreline.session import output_root
 from scoreline.sources import tables
-from scoreline.sources.report_sink import write_report_csv
+from scoreline.sources.report_sink import batch_committed, batch_id, write_report_csv
 
 # The measure label of the score distribution: the counted expression as text.
 SCORE_DISTRIBUTION_LABEL = "count('user-uuid)"
@@ -159,14 +158,6 @@ def report_bank_enrichment(
     return report
 
 
-def _batch_folder_exists(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.text(folder)
-        return True
-    except AnalysisException:
-        return False
-
-
 def run_all_reports(
     spark: SparkSession, source: str, target: str | None = None,
     batch_timestamp: datetime | None = None,
@@ -181,8 +172,6 @@ def run_all_reports(
     from the written files.
     """
     ts = resolve_batch(batch_timestamp)
-    from scoreline.sources.report_sink import batch_id
-
     accounts = tables.accounts(spark, source).select(
         "uuid",
         F.struct(
@@ -213,7 +202,7 @@ def run_all_reports(
             build, single = builders[name]
             folder = _folder(spark, target, name)
             batch_folder = f"{folder}/batch={batch_id(ts)}"
-            if not _batch_folder_exists(spark, batch_folder):
+            if not batch_committed(spark, batch_folder):
                 write_report_csv(build(), folder, ts, single_file=single)
             written.append((name, batch_folder))
     finally:

@@ -1,16 +1,16 @@
 """CSV report output.
 
 Each report has its own folder; every run adds one CSV file with a header in
-a sub-folder named for its batch time (``batch=<yyyyMMddTHHmmssSSSZ>``). The
-batch folder is written with overwrite, so re-running a batch after a failure
-replaces that batch's file instead of appending a second copy, and the files
-of other runs are kept. Reading the report folder as CSV gives every batch,
+a sub-folder named for its batch time (``batch=<yyyyMMddTHHmmssSSSZ>``). A
+committed batch is never written again, so re-running a batch appends
+nothing, and the files of other runs are kept. Reading the report folder as CSV gives every batch,
 with ``batch`` as a partition column.
 """
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch"
 
@@ -21,6 +21,15 @@ def batch_id(batch_timestamp: datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S") + f"{ts.microsecond // 1000:03d}Z"
 
 
+def batch_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a batch folder holds a completed write (its ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_report_csv(
     report: DataFrame,
     folder: str,
@@ -29,11 +38,16 @@ def write_report_csv(
 ) -> str:
     """Write one batch of a report as CSV with a header; return the batch folder.
 
-    ``single_file`` gathers the batch into one part file, which suits the small
-    reports. Large row-level reports should pass ``False`` so the write stays
-    parallel.
+    A batch that is already committed is left as it is, so repeating a run
+    with the same batch time appends nothing. ``single_file`` gathers the
+    batch into one part file, which suits the small reports; large row-level
+    reports should pass ``False`` so the write stays parallel.
     """
     folder = f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id(batch_timestamp)}"
+    if batch_committed(report.sparkSession, folder):
+        return folder
     out = report.repartition(1) if single_file else report
+    # Only this batch's own folder is replaced, which clears a write that
+    # failed before it committed.
     out.write.mode("overwrite").option("header", True).csv(folder)
     return folder
