@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, hot_keys, lookup_join
+from scoreline.operators.skew import hot_keys, lookup_join
 from scoreline.session import checkpoint_dir
 
 
@@ -27,8 +27,8 @@ def connected_components(
     node: str = "node",
     value: str = "value",
     max_rounds: int = 1000,
-    hot_min_rows: int = DEFAULT_MIN_ROWS,
-    hot_max_keys: int = DEFAULT_MAX_KEYS,
+    hot_min_rows: int | None = None,
+    hot_max_keys: int | None = None,
 ) -> DataFrame:
     """Component of every node that shares a value with another node.
 

@@ -22,15 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import DEFAULT_MAX_KEYS, DEFAULT_MIN_ROWS, ROWS, hot_keys, split_hot
+from scoreline.operators.skew import ROWS, hot_keys, split_hot
 
 
 def latest_per_key(
     df: DataFrame,
     key: str,
     order_by: str,
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_KEYS,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """Rows whose ``order_by`` equals the greatest value for their ``key``."""
     candidates = df.where(F.col(order_by).isNotNull())

@@ -32,8 +32,8 @@ def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 def hot_keys(
     df: DataFrame,
     keys: list[str],
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_KEYS,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
     counts: DataFrame | None = None,
 ) -> DataFrame | None:
     """The largest (at most ``max_keys``) keys holding ``min_rows`` rows or more.
@@ -41,7 +41,10 @@ def hot_keys(
     Returns a local DataFrame (at most ``max_keys`` rows, safe to broadcast)
     with the key columns and any extra columns of ``counts``, or ``None`` when
     no key is hot. ``counts`` may pass a ``key_counts`` with extra aggregates.
+    Thresholds left as ``None`` take the module defaults at call time.
     """
+    min_rows = DEFAULT_MIN_ROWS if min_rows is None else min_rows
+    max_keys = DEFAULT_MAX_KEYS if max_keys is None else max_keys
     counts = key_counts(df, keys) if counts is None else counts
     top = counts.where(F.col(ROWS) >= min_rows).orderBy(F.desc(ROWS)).limit(max_keys)
     rows = top.collect()
@@ -68,8 +71,8 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    min_rows: int = DEFAULT_MIN_ROWS,
-    max_keys: int = DEFAULT_MAX_KEYS,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
     hot: DataFrame | None | object = _FIND,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (one row per key) on ``key``, skew-safe.

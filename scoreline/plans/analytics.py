@@ -304,7 +304,7 @@ EMPLOYMENT_COLUMNS = [
 
 def employment_by_residence(spark: SparkSession, source: str) -> DataFrame:
     """Current users per residential status, one count column per normalised status."""
-    profiles = current_profiles(tables.accounts(spark, source))
+    profiles = current_profiles(tables.accounts(spark, source), through="residential_status")
     status = normalise_status("employment_status")
     counts = [F.count(F.when(status == s, 1)).alias(s.lower()) for s in EMPLOYMENT_COLUMNS]
     known = F.lit(False)
@@ -334,7 +334,7 @@ def signups_per_month(spark: SparkSession, source: str) -> DataFrame:
 
 def salary_by_status(spark: SparkSession, source: str) -> DataFrame:
     """Salary count, mean and exact median per status and salary period (current versions)."""
-    profiles = current_profiles(tables.accounts(spark, source)).where(
+    profiles = current_profiles(tables.accounts(spark, source), through="salary_type").where(
         F.col("salary_amount").isNotNull()
     )
     return profiles.groupBy(
@@ -359,7 +359,7 @@ def enriched_score_facts(spark: SparkSession, source: str) -> DataFrame:
         "report_id", "user_uuid", "pulled_timestamp", "score",
         score_number("score").alias("score_value"),
     )
-    profiles = current_profiles(tables.accounts(spark, source)).select(
+    profiles = current_profiles(tables.accounts(spark, source), through="residential_status").select(
         F.col("uuid").alias("user_uuid"),
         F.lit(True).alias("has_account"),
         "employment_status", "bank_name", "residential_status",

@@ -19,26 +19,38 @@ NO_ACCOUNT_STATUS = "No account"
 NO_ACCOUNT_BANK = "NO ACCOUNT"
 
 
-def current_profiles(accounts: DataFrame) -> DataFrame:
-    """One row per uuid: the current version's user attributes, as stored."""
-    user = "account.user"
-    return current_account_rows(
-        accounts,
-        {
-            "employment_status": f"{user}.employmentStatus",
-            "bank_name": f"{user}.bankName",
-            "residential_status": f"{user}.residentialStatus",
-            "salary_amount": f"{user}.salary.amount",
-            "salary_type": f"{user}.salary.type",
-            "date_of_birth": f"{user}.dateOfBirth",
-            "is_deleted": F.col("deletedTimestamp").isNotNull(),
-        },
-    )
+PROFILE_FIELDS = {
+    "employment_status": "account.user.employmentStatus",
+    "bank_name": "account.user.bankName",
+    "residential_status": "account.user.residentialStatus",
+    "salary_amount": "account.user.salary.amount",
+    "salary_type": "account.user.salary.type",
+    "date_of_birth": "account.user.dateOfBirth",
+    "is_deleted": None,
+}
+
+
+def current_profiles(accounts: DataFrame, through: str | None = None) -> DataFrame:
+    """One row per uuid: the current version's user attributes, as stored.
+
+    Among equally new versions the attributes decide, compared in the order
+    of ``PROFILE_FIELDS``. ``through`` names the last attribute a caller needs;
+    only that prefix is carried through the aggregate, which picks the same
+    values for it as the full comparison would.
+    """
+    names = list(PROFILE_FIELDS)
+    if through is not None:
+        names = names[: names.index(through) + 1]
+    chosen = {
+        name: (F.col("deletedTimestamp").isNotNull() if name == "is_deleted" else PROFILE_FIELDS[name])
+        for name in names
+    }
+    return current_account_rows(accounts, chosen)
 
 
 def with_status(per_user: DataFrame, accounts: DataFrame, user_col: str = "user_uuid") -> DataFrame:
     """Attach ``employment_status``: current status, 'Unknown' if null, 'No account' if none."""
-    profiles = current_profiles(accounts).select(
+    profiles = current_profiles(accounts, through="employment_status").select(
         F.col("uuid").alias(user_col),
         F.coalesce(F.col("employment_status"), F.lit("Unknown")).alias("_status"),
     )
@@ -50,7 +62,7 @@ def with_status(per_user: DataFrame, accounts: DataFrame, user_col: str = "user_
 
 def with_bank(per_user: DataFrame, accounts: DataFrame, user_col: str = "user_uuid") -> DataFrame:
     """Attach normalised ``bank_name``: 'UNKNOWN' if null or blank, 'NO ACCOUNT' if none."""
-    profiles = current_profiles(accounts).select(
+    profiles = current_profiles(accounts, through="bank_name").select(
         F.col("uuid").alias(user_col), normalise_bank("bank_name").alias("_bank")
     )
     joined = per_user.join(profiles, user_col, "left")
