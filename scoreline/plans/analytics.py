@@ -542,3 +542,73 @@ SELECT s.report_id, s.user_uuid, s.pulled_timestamp, s.score, {q.score_number("s
        cur.uuid IS NOT NULL AS has_account, cur.employment_status, cur.bank_name, cur.residential_status
 FROM score_rows s LEFT JOIN cur ON cur.uuid = s.user_uuid WHERE s.user_uuid IS NOT NULL
 """
+
+
+# --- feed health ---------------------------------------------------------------------
+
+
+def report_freshness_by_bureau(spark: SparkSession, source: str, delay_days: int = 30) -> DataFrame:
+    """Per bureau: distinct reports, how many have a readable pull time, and landing delays.
+
+    Each report counts once, at its earliest delivery. The delay is the time
+    from the parsed pull time to landing, in hours; ``late_reports`` counts
+    delays above ``delay_days``. A missing bureau code groups as 'UNKNOWN'.
+    """
+    reports = tables.credit_reports(spark, source)
+    first = reports.groupBy("report_id").agg(
+        F.min(F.struct("received_at", "pulled_timestamp", "bureau_id")).alias("_first")
+    )
+    dated = first.select(
+        F.coalesce(F.col("_first.bureau_id"), F.lit("UNKNOWN")).alias("bureau_id"),
+        (
+            (F.unix_micros("_first.received_at") - F.unix_micros(pulled_at("_first.pulled_timestamp")))
+            / F.lit(3_600_000_000)
+        ).alias("delay_hours"),
+    )
+    return dated.groupBy("bureau_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count("delay_hours").alias("dated_reports"),
+        F.avg("delay_hours").alias("avg_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.count(F.when(F.col("delay_hours") > delay_days * 24, 1)).alias("late_reports"),
+    )
+
+
+def score_name_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Score blocks per pull month and score name: how many, how many readable, their mean.
+
+    Shows scorecard changes that shift averages. Pull times without a
+    ``yyyy-MM`` prefix group as 'unknown'; a missing score name as 'Unknown'.
+    """
+    rows = score_rows(tables.credit_reports(spark, source))
+    return rows.groupBy(
+        F.coalesce(pull_month("pulled_timestamp"), F.lit("unknown")).alias("month"),
+        F.coalesce(F.col("score_name"), F.lit("Unknown")).alias("score_name"),
+    ).agg(
+        F.count(F.lit(1)).alias("score_rows"),
+        F.count(score_number("score")).alias("readable_scores"),
+        F.avg(score_number("score")).alias("average_score"),
+    )
+
+
+REPORT_FRESHNESS_BY_BUREAU_SQL = f"""
+WITH first AS (SELECT * FROM (
+  SELECT report_id, received_at, pulled_timestamp, bureau_id, row_number() OVER (
+    PARTITION BY report_id ORDER BY received_at, pulled_timestamp NULLS FIRST, bureau_id NULLS FIRST) AS rn
+  FROM credit_reports) WHERE rn = 1),
+d AS (SELECT coalesce(bureau_id, 'UNKNOWN') AS bureau_id,
+             (epoch_us(received_at) - epoch_us({q.pulled_at("pulled_timestamp")})) / 3600000000.0 AS delay_hours
+      FROM first)
+SELECT bureau_id, CAST(count(*) AS BIGINT) AS reports, CAST(count(delay_hours) AS BIGINT) AS dated_reports,
+       avg(delay_hours) AS avg_delay_hours, max(delay_hours) AS max_delay_hours,
+       CAST(count(CASE WHEN delay_hours > 720 THEN 1 END) AS BIGINT) AS late_reports
+FROM d GROUP BY bureau_id
+"""
+
+SCORE_NAME_MIX_SQL = f"""
+WITH {q.SCORE_ROWS}
+SELECT coalesce({q.pull_month("pulled_timestamp")}, 'unknown') AS month, coalesce(score_name, 'Unknown') AS score_name,
+       CAST(count(*) AS BIGINT) AS score_rows, CAST(count({_NUM}) AS BIGINT) AS readable_scores,
+       avg({_NUM}) AS average_score
+FROM score_rows GROUP BY 1, 2
+"""
