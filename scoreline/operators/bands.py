@@ -60,11 +60,14 @@ def zero_fill_bands(counts: DataFrame, group_by: list[str] | None = None) -> Dat
     group_by = group_by or []
     bins = score_bins(counts.sparkSession).select(BAND, "bin_name")
     if group_by:
-        # Every group gets all fourteen band numbers, then the labels by an equi-join.
-        grid = counts.select(*group_by).distinct().select(
-            *group_by, F.explode(F.sequence(F.lit(0), F.lit(BAND_COUNT - 1))).alias(BAND)
+        # One pass over the counts: each group gathers its (at most fourteen)
+        # band counts, then every band number is looked up in that map.
+        per_group = counts.groupBy(*group_by).agg(
+            F.map_from_entries(F.collect_list(F.struct(BAND, "measure"))).alias("_m")
         )
-        filled = grid.join(F.broadcast(bins), BAND).join(counts, [*group_by, BAND], "left")
+        filled = per_group.select(
+            *group_by, "_m", F.explode(F.sequence(F.lit(0), F.lit(BAND_COUNT - 1))).alias(BAND)
+        ).withColumn("measure", F.element_at("_m", F.col(BAND))).join(F.broadcast(bins), BAND)
     else:
         filled = bins.join(F.broadcast(counts), BAND, "left")
     return filled.select(

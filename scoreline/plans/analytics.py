@@ -184,22 +184,22 @@ def band_transitions(spark: SparkSession, source: str) -> DataFrame:
 def score_anomalies(spark: SparkSession, source: str, threshold: float = 150.0) -> DataFrame:
     """Users whose latest score is more than ``threshold`` from the mean of their earlier scores.
 
-    Per-pull sums are joined back to each user's greatest pull time on
-    (user, pull time), a key with no heavy values, instead of windowing a
-    user's whole history in one task.
+    Scores are first summed per (user, pull time); one more aggregate per
+    user then takes the latest pull's sums as the greatest struct, combined
+    map-side, instead of windowing a user's whole history in one task.
     """
     per_pull = _scores_per_pull(tables.credit_reports(spark, source), in_range=True)
+    # One row per (user, pull time): the greatest struct is the latest pull's sums.
     per_user = per_pull.groupBy("user_uuid").agg(
-        F.max("pulled_timestamp").alias("pulled_timestamp"),
+        F.max(F.struct("pulled_timestamp", "_sum", "_n")).alias("_latest"),
         F.sum("_sum").alias("_tsum"),
         F.sum("_n").alias("_tn"),
     )
-    latest = per_user.join(per_pull, ["user_uuid", "pulled_timestamp"])
-    out = latest.select(
+    out = per_user.select(
         "user_uuid",
-        (F.col("_sum") / F.col("_n")).alias("latest_score"),
-        ((F.col("_tsum") - F.col("_sum")) / (F.col("_tn") - F.col("_n"))).alias("earlier_mean"),
-        (F.col("_tn") - F.col("_n")).alias("earlier_values"),
+        (F.col("_latest._sum") / F.col("_latest._n")).alias("latest_score"),
+        ((F.col("_tsum") - F.col("_latest._sum")) / (F.col("_tn") - F.col("_latest._n"))).alias("earlier_mean"),
+        (F.col("_tn") - F.col("_latest._n")).alias("earlier_values"),
     )
     return out.where(
         (F.col("earlier_values") >= 2)
@@ -224,27 +224,18 @@ def reports_per_user_distribution(spark: SparkSession, source: str) -> DataFrame
 def top_users_by_reports(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Users ranked in the top ``k`` by distinct reports, ties at the boundary included.
 
-    The k-th largest count comes from a distributed top-k; at most k distinct
-    counts lie at or above it, so ranking those counts is a tiny step, and the
-    ranks reach the users through a broadcast of at most k rows.
+    A distributed top-k gives the k largest counts. Every user with more
+    reports than the k-th largest count is among them, so the rank of each
+    count at or above it follows from those k rows alone; that small table
+    (at most k rows) reaches the users through a broadcast join.
     """
     per_user = _reports_per_user(tables.credit_reports(spark, source))
-    kth = per_user.orderBy(F.desc("reports")).limit(k).agg(F.min("reports")).scalar()
-    top = per_user.where(F.col("reports") >= kth)
-    by_count = top.groupBy("reports").agg(F.count(F.lit(1)).alias("_users"))
-    ranked = by_count.withColumn(
-        "rank",
-        (
-            F.coalesce(
-                F.sum("_users").over(
-                    Window.orderBy(F.desc("reports")).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-            + 1
-        ).cast("int"),
-    )
-    return top.join(F.broadcast(ranked.select("reports", "rank")), "reports").select(
+    top = [r.reports for r in per_user.orderBy(F.desc("reports")).limit(k).collect()]
+    if not top:
+        return spark.createDataFrame([], "user_uuid string, reports bigint, rank int")
+    ranks = [(v, 1 + sum(1 for t in top if t > v)) for v in sorted(set(top))]
+    ranked = spark.createDataFrame(ranks, "reports bigint, rank int")
+    return per_user.where(F.col("reports") >= min(top)).join(F.broadcast(ranked), "reports").select(
         "user_uuid", "reports", "rank"
     )
 
