@@ -67,7 +67,7 @@ def zero_fill_bands(counts: DataFrame, group_by: list[str] | None = None) -> Dat
         )
         filled = per_group.select(
             *group_by, "_m", F.explode(F.sequence(F.lit(0), F.lit(BAND_COUNT - 1))).alias(BAND)
-        ).withColumn("measure", F.element_at("_m", F.col(BAND))).join(F.broadcast(bins), BAND)
+        ).withColumn("measure", F.try_element_at("_m", F.col(BAND))).join(F.broadcast(bins), BAND)
     else:
         filled = bins.join(F.broadcast(counts), BAND, "left")
     return filled.select(

@@ -96,7 +96,7 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
 
     def predict_with(model, df: DataFrame) -> DataFrame:
         labels = model.stages[-2].labelsArray[0]
-        to_band = F.element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
+        to_band = F.try_element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
         return model.transform(df).withColumn("predicted_band", to_band)
 
     def majority_of(df: DataFrame):

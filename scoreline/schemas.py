@@ -112,7 +112,7 @@ def __getattr__(name: str):
     raise AttributeError(name)
 
 
-# --- report outputs: column order is part of each report's contract ---------
+# --- report outputs: column order is part of each report's layout -----------
 
 AVERAGE_SCORE_REPORT = "batch_timestamp timestamp, average_credit_score double"
 EMPLOYMENT_STATUS_REPORT = "batch_timestamp timestamp, employment_status string, user_count bigint"

@@ -240,7 +240,7 @@ def start_stream_daily_report_counts(
     """
     reports = stream_table(spark, source, "credit_reports", max_files_per_trigger)
     dated = reports.where(pulled_at("pulled_timestamp").isNotNull()).select(
-        F.to_date(F.substring("pulled_timestamp", 1, 10)).alias("day"), "report_id"
+        F.try_to_date(F.substring("pulled_timestamp", 1, 10), "yyyy-MM-dd").alias("day"), "report_id"
     )
     counts = dated.dropDuplicates(["day", "report_id"]).groupBy("day").agg(
         F.count(F.lit(1)).alias("reports")
