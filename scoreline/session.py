@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet nested-field pruning keeps wide report structs from being read in full.
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+    # Input splits and post-shuffle partitions of about 256 MB keep tasks short
+    # and within executor memory; adaptive execution merges smaller ones.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 

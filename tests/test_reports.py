@@ -117,3 +117,41 @@ def test_reports_on_dirty_tables_match_their_parts(spark, data_dir, tmp_path):
     assert sum(dist.values()) == banded.count()
     all_history = {r.bin_name: r.measure for r in analytics.score_bin_counts_all_history(spark, src).collect()}
     assert all(all_history[k] >= dist[k] for k in dist)
+
+
+def test_mean_of_inline_scores(spark, tmp_path):
+    """One user, five made-up reports with one score each: the mean is 208.6."""
+    from tests.fixtures import _report
+
+    rows = [_report(f"r{t}", "u", str(t), [s], "1", "1") for t, s in
+            [(1, "700"), (2, "23"), (3, "200"), (5, "0"), (4, "120")]]
+    src = write_source(spark, str(tmp_path / "src"), [], rows)
+    got = reports.report_average_score(spark, src, str(tmp_path / "out"), BATCH).first()
+    assert got.average_credit_score == pytest.approx(208.6)
+
+
+def test_three_accounts_give_three_statuses_one_unknown(spark, tmp_path):
+    from tests.fixtures import _account
+
+    src = write_source(spark, str(tmp_path / "src"), [
+        _account("u1", "FT_EMPLOYED", "B"), _account("u2", "UNEMPLOYED", "B"), _account("u3", None, "B"),
+    ], [])
+    rows = reports.report_employment_status(spark, src, str(tmp_path / "out"), BATCH).collect()
+    assert len(rows) == 3
+    assert [r.employment_status for r in rows].count("Unknown") == 1
+
+
+def test_totals_reconcile_on_clean_data(spark, tmp_path):
+    """With one status per user and one readable latest score per user, both totals reconcile."""
+    from scoreline.plans import quality
+    from tests.fixtures import _account, _report
+
+    accounts = [_account(f"u{i}", ["FT_EMPLOYED", "STUDENT", None][i % 3], "B") for i in range(30)]
+    reps = [_report(f"r{i}-{t}", f"u{i}", f"2021-0{t}", [str((i * 37 + t) % 701)], "1", "1")
+            for i in range(30) for t in (1, 2)]
+    src = write_source(spark, str(tmp_path / "src"), accounts, reps)
+    for job in (quality.reconcile_score_distribution, quality.reconcile_employment_status):
+        row = job(spark, src).first()
+        assert row.ok and row.expected == row.actual == 30
+    cover = quality.enrichment_key_coverage(spark, src).first()
+    assert cover.ok and cover.account_users == cover.report_users == 30
