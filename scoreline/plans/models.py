@@ -52,10 +52,11 @@ def user_features(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(classifier) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL
-    ]
+def _feature_pipeline() -> Pipeline:
+    """Index and one-hot encode the categorical attributes, then assemble all features."""
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
         handleInvalid="keep",
@@ -63,8 +64,7 @@ def _pipeline(classifier) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features"
     )
-    label = StringIndexer(inputCol="actual_band", outputCol="label", handleInvalid="keep")
-    return Pipeline(stages=[*indexers, encoder, assembler, label, classifier])
+    return Pipeline(stages=[indexer, encoder, assembler])
 
 
 def _accuracy(predicted: DataFrame) -> float:
@@ -78,8 +78,9 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
     compared, by three-fold validation on the other users, with predicting
     the most common training band; it is used only when its mean gain exceeds
     two standard errors, so weak attributes fall back to the majority band
-    instead of making predictions worse. The per-user table is persisted for
-    the several passes training makes over it.
+    instead of making predictions worse. Features are encoded once (the
+    encoding uses attributes only, never labels) and the encoded per-user
+    table is persisted for the passes training makes over it.
     """
     scores = _latest_mean_scores(tables.credit_reports(spark, source))
     users = (
@@ -88,16 +89,21 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     held_out = F.substring("user_uuid", -1, 1).isin("0", "1")
-    train = users.where(~held_out)
-    test = users.where(held_out)
-
-    def tree() -> Pipeline:
-        return _pipeline(DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED))
+    encoded = (
+        _feature_pipeline().fit(users).transform(users)
+        .select("user_uuid", "actual_band", "features", held_out.alias("_held_out"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    train = encoded.where(~F.col("_held_out"))
+    test = encoded.where(F.col("_held_out"))
+    labels = StringIndexer(inputCol="actual_band", outputCol="label", handleInvalid="keep").fit(train)
+    train = labels.transform(train)
+    to_band = F.try_element_at(
+        F.array(*[F.lit(b) for b in labels.labels]), F.col("prediction").cast("int") + 1
+    )
 
-    def predict_with(model, df: DataFrame) -> DataFrame:
-        labels = model.stages[-2].labelsArray[0]
-        to_band = F.try_element_at(F.array(*[F.lit(b) for b in labels]), F.col("prediction").cast("int") + 1)
-        return model.transform(df).withColumn("predicted_band", to_band)
+    def fit(df: DataFrame):
+        return DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED).fit(df)
 
     def majority_of(df: DataFrame):
         top = (
@@ -110,7 +116,7 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
     # k-fold comparison with the majority band: the tree must gain more than
     # two standard errors of the validation accuracy to be kept.
     folds = train.randomSplit([1.0] * FOLDS, seed=SEED)
-    gains, checked = [], 0
+    gain, checked = 0.0, 0
     for i, fold in enumerate(folds):
         rest = None
         for j, other in enumerate(folds):
@@ -119,17 +125,17 @@ def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
         n = fold.count()
         if n == 0:
             continue
-        tree_acc = _accuracy(predict_with(tree().fit(rest), fold)) or 0.0
+        tree_acc = _accuracy(fit(rest).transform(fold).withColumn("predicted_band", to_band)) or 0.0
         base_acc = _accuracy(fold.withColumn("predicted_band", majority_of(rest))) or 0.0
-        gains.append((tree_acc - base_acc) * n)
+        gain += (tree_acc - base_acc) * n
         checked += n
-    mean_gain = sum(gains) / checked if checked else 0.0
-    base_rate = 0.5
-    stderr = (base_rate * (1 - base_rate) / checked) ** 0.5 if checked else 1.0
+    mean_gain = gain / checked if checked else 0.0
+    stderr = (0.25 / checked) ** 0.5 if checked else 1.0
     if mean_gain > 2 * stderr:
-        predicted = predict_with(tree().fit(train), test)
+        predicted = fit(train).transform(test).withColumn("predicted_band", to_band)
     else:
         predicted = test.withColumn("predicted_band", majority_of(train))
+    encoded.unpersist()
     users.unpersist()
     return predicted.select("user_uuid", "actual_band", "predicted_band")
 
