@@ -22,6 +22,7 @@ from scoreline import schemas
 from scoreline.functions.scores import score_band_value, score_number
 from scoreline.operators.bands import count_by_band
 from scoreline.operators.reshape import conform, fill_unknown, stamp_batch
+from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import (
     DELPHI,
     bank_columns,
@@ -216,3 +217,35 @@ def run_all_reports(
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# --- reference SQL (DuckDB over the stored tables): each report without its batch time ---
+
+
+AVERAGE_SCORE_REPORT_SQL = f"""
+WITH {q.SCORE_ROWS}
+SELECT avg({q.score_number("score")}) AS average_credit_score FROM score_rows
+"""
+
+EMPLOYMENT_STATUS_REPORT_SQL = """
+SELECT coalesce(employment_status, 'Unknown') AS employment_status, user_count FROM (
+  SELECT account."user".employmentStatus AS employment_status, CAST(count(DISTINCT uuid) AS BIGINT) AS user_count
+  FROM accounts GROUP BY 1)
+"""
+
+SCORE_DISTRIBUTION_REPORT_SQL = f"""
+WITH {q.SCORE_ROWS}, {q.LATEST_SCORE_ROWS}, {q.BINS},
+c AS (SELECT {q.band_index(q.band_value("score"))} AS k, count(user_uuid) AS n FROM latest_score_rows GROUP BY 1)
+SELECT bins.bin_name, CAST(coalesce(c.n, 0) AS BIGINT) AS measure, 'count(''user-uuid)' AS measure_label
+FROM bins LEFT JOIN c ON c.k = bins.k
+"""
+
+BANK_ENRICHMENT_REPORT_SQL = f"""
+WITH {q.BANK_ROWS},
+latest AS (SELECT b.* FROM bank_rows b JOIN (SELECT user_uuid, max(pulled_timestamp) AS mx FROM bank_rows GROUP BY 1) m
+           ON b.user_uuid IS NOT DISTINCT FROM m.user_uuid AND b.pulled_timestamp = m.mx)
+SELECT a.uuid AS user_uuid, coalesce(a.account."user".employmentStatus, 'Unknown') AS employment_status,
+       coalesce(a.account."user".bankName, 'Unknown') AS bank_name,
+       l.active_accounts AS number_of_active_bank_accounts, l.outstanding_balance AS total_outstanding_balance
+FROM accounts a LEFT JOIN latest l ON l.user_uuid = a.uuid
+"""

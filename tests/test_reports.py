@@ -155,3 +155,35 @@ def test_totals_reconcile_on_clean_data(spark, tmp_path):
         assert row.ok and row.expected == row.actual == 30
     cover = quality.enrichment_key_coverage(spark, src).first()
     assert cover.ok and cover.account_users == cover.report_users == 30
+
+
+REPORT_SQL = {
+    "report_average_score": (reports.report_average_score, reports.AVERAGE_SCORE_REPORT_SQL),
+    "report_employment_status": (reports.report_employment_status, reports.EMPLOYMENT_STATUS_REPORT_SQL),
+    "report_score_distribution": (reports.report_score_distribution, reports.SCORE_DISTRIBUTION_REPORT_SQL),
+    "report_bank_enrichment": (reports.report_bank_enrichment, reports.BANK_ENRICHMENT_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_its_sql_and_carries_the_batch_time(spark, data_dir, tmp_path, name, folder):
+    from tests.compare import assert_same_rows, duck
+
+    job, sql = REPORT_SQL[name]
+    source = f"{data_dir}/{folder}"
+    report = job(spark, source, str(tmp_path), BATCH)
+    assert {r[0] for r in report.select("batch_timestamp").distinct().collect()} == {_naive(BATCH)}
+    assert_same_rows(report.drop("batch_timestamp"), duck(source), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_all_reports_counts_match_the_sql(spark, data_dir, tmp_path, folder):
+    from tests.compare import duck
+
+    source = f"{data_dir}/{folder}"
+    con = duck(source)
+    counts = {r.report: r.row_count for r in reports.run_all_reports(spark, source, str(tmp_path), BATCH).collect()}
+    assert counts == {
+        name: con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0] for name, (_, sql) in REPORT_SQL.items()
+    }
