@@ -164,3 +164,39 @@ def test_risk_segments_cover_users_with_all_three_figures(spark, data_dir):
     rows = out.collect()
     assert rows and len({r.user_uuid for r in rows}) == len(rows)
     assert {r.segment for r in rows} <= set(range(4))
+
+
+def test_risk_segment_features_match_sql(spark, data_dir):
+    """The clustering input per user is exact even though the segment labels are not fixed."""
+    from scoreline.plans import sql_fragments as q
+
+    src = f"{data_dir}/sf0.01"
+    active = q.trim_ws("active_accounts")
+    balance = q.trim_ws("outstanding_balance")
+    sql = f"""
+      WITH {q.SCORE_ROWS}, {q.LATEST_SCORE_ROWS}, {q.LATEST_REPORTS},
+      s AS (SELECT user_uuid, avg({q.score_number('score')}) AS latest_score FROM latest_score_rows
+            WHERE user_uuid IS NOT NULL GROUP BY 1),
+      b AS (SELECT user_uuid,
+                   avg(CASE WHEN regexp_matches({active}, '^[0-9]+$') THEN TRY_CAST({active} AS DOUBLE) END)
+                     AS active_accounts,
+                   avg(CASE WHEN regexp_matches({balance}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                            THEN TRY_CAST({balance} AS DOUBLE) END) AS outstanding_balance
+            FROM latest_reports WHERE user_uuid IS NOT NULL GROUP BY 1)
+      SELECT s.user_uuid, s.latest_score, b.active_accounts, b.outstanding_balance FROM s JOIN b USING (user_uuid)
+      WHERE s.latest_score IS NOT NULL AND b.active_accounts IS NOT NULL AND b.outstanding_balance IS NOT NULL
+    """
+    out = models.user_risk_segments(spark, src).drop("segment")
+    assert_same_rows(out, duck(src), sql)
+
+
+def test_escaped_and_raw_unicode_read_alike(spark):
+    from scoreline.plans.ingest import parsed_account_feed
+
+    # Made-up feed lines: the same bank name written raw and escaped.
+    uid = "3c0fd0df-0e25-4ef3-a775-1f27e168f0a7"
+    raw = '{"uuid": "%s", "updatedTimestamp": 1, "account": {"user": {"bankName": "Østerfjell"}}}' % uid
+    escaped = '{"uuid": "%s", "updatedTimestamp": 1, "account": {"user": {"bankName": "\\u00d8sterfjell"}}}' % uid
+    lines = spark.createDataFrame([(1, raw), (2, escaped)], "feed_offset bigint, body string")
+    got = [r.b for r in parsed_account_feed(lines).select(F.col("doc.account.user.bankName").alias("b")).collect()]
+    assert got == ["Østerfjell", "Østerfjell"]
