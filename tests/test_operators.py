@@ -168,3 +168,12 @@ def test_checks(spark):
     other = spark.createDataFrame([("a",), ("c",)], "k string")
     cov = key_coverage(df, "k", other, "k").first()
     assert (cov.a_keys, cov.b_keys, cov.missing, cov.extra, cov.ok) == (3, 2, 2, 1, False)
+
+
+def test_recommended_settings_apply_to_a_session(spark):
+    from scoreline.session import RECOMMENDED_CONF, apply_recommended_conf, checkpoint_dir
+
+    assert apply_recommended_conf(spark) is spark
+    for key, value in RECOMMENDED_CONF.items():
+        assert spark.conf.get(key) == value
+    assert checkpoint_dir(spark)
