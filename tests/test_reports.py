@@ -187,3 +187,15 @@ def test_run_all_reports_counts_match_the_sql(spark, data_dir, tmp_path, folder)
     assert counts == {
         name: con.execute(f"SELECT count(*) FROM ({sql})").fetchall()[0][0] for name, (_, sql) in REPORT_SQL.items()
     }
+
+
+def test_command_line_runs_all_reports(spark, edge, tmp_path, capsys):
+    from scoreline.__main__ import main
+
+    target = str(tmp_path / "cli")
+    assert main(["run_all_reports", "--source", edge, "--target", target,
+                 "--batch-timestamp", "2024-05-06T07:08:09+00:00"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed == {"report_average_score": "1", "report_employment_status": "4",
+                       "report_score_distribution": "14", "report_bank_enrichment": "8"}
+    assert sorted(os.listdir(target)) == sorted(printed)
