@@ -22,6 +22,7 @@ from scoreline.functions.scores import (
 from scoreline.functions.text import normalise_bank, normalise_status, strip_ws
 from scoreline.functions.times import pull_month, pulled_at
 from scoreline.operators.bands import BAND, band_join, count_by_band, zero_fill_bands
+from scoreline.operators.quantiles import exact_median
 from scoreline.operators.skew import lookup_join
 from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import latest_reports_of, latest_score_rows_of, score_rows
@@ -324,18 +325,26 @@ def signups_per_month(spark: SparkSession, source: str) -> DataFrame:
 
 
 def salary_by_status(spark: SparkSession, source: str) -> DataFrame:
-    """Salary count, mean and exact median per status and salary period (current versions)."""
+    """Salary count, mean and exact median per status and salary period (current versions).
+
+    The median is exact but never orders a whole group in one task (see
+    ``scoreline.operators.quantiles``).
+    """
     profiles = current_profiles(tables.accounts(spark, source), through="salary_type").where(
         F.col("salary_amount").isNotNull()
-    )
-    return profiles.groupBy(
+    ).select(
         F.coalesce(F.col("employment_status"), F.lit("Unknown")).alias("employment_status"),
         F.coalesce(F.col("salary_type"), F.lit("Unknown")).alias("salary_type"),
-    ).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.avg("salary_amount").alias("mean_amount"),
-        F.percentile(F.col("salary_amount").cast("double"), F.lit(0.5)).alias("median_amount"),
+        "salary_amount",
+    )
+    groups = ["employment_status", "salary_type"]
+    stats = profiles.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("users"), F.avg("salary_amount").alias("mean_amount")
+    )
+    medians = exact_median(profiles, groups, "salary_amount").select(
+        *groups, F.col("median").alias("median_amount")
     )
+    return stats.join(medians, groups).select(*groups, "users", "mean_amount", "median_amount")
 
 
 def enriched_score_facts(spark: SparkSession, source: str) -> DataFrame:

@@ -177,3 +177,29 @@ def test_recommended_settings_apply_to_a_session(spark):
     for key, value in RECOMMENDED_CONF.items():
         assert spark.conf.get(key) == value
     assert checkpoint_dir(spark)
+
+
+def _median(xs):
+    xs = sorted(xs)
+    n = len(xs)
+    return (xs[(n - 1) // 2] + xs[n // 2]) / 2
+
+
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_exact_median_matches_brute_force_with_ties_and_small_groups(spark, accuracy):
+    import random
+
+    rng = random.Random(5)
+    rows = [("one", 7.0)] + [("two", 1.0), ("two", 4.0)]
+    rows += [("ties", 3.0)] * 500 + [("ties", float(i)) for i in range(300)]
+    rows += [("wide", float(rng.randint(-1000, 1000))) for _ in range(3001)]
+    rows += [("even", float(rng.random())) for _ in range(2000)] + [("nulls", None), ("nulls", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    from scoreline.operators.quantiles import exact_median
+
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", accuracy).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: (len(xs), pytest.approx(_median(xs))) for g, xs in groups.items()}
