@@ -8,7 +8,7 @@ from scoreline.sources.json_docs import (
     read_report_json,
     report_json_to_stored,
 )
-from scoreline.sources.report_sink import write_report_csv
+from scoreline.sources.report_sink import read_report_csv, write_report_csv
 
 __all__ = [
     "read_table",
@@ -18,5 +18,6 @@ __all__ = [
     "read_account_json",
     "read_report_json",
     "report_json_to_stored",
+    "read_report_csv",
     "write_report_csv",
 ]

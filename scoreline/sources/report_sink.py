@@ -51,3 +51,17 @@ def write_report_csv(
     # failed before it committed.
     out.write.mode("overwrite").option("header", True).csv(folder)
     return folder
+
+
+def read_report_csv(spark: SparkSession, folder: str, layout_ddl: str) -> DataFrame:
+    """Read every batch of a report folder with its declared layout, plus the ``batch`` column.
+
+    CSV keeps no difference between an empty text and a missing one: both
+    read back as null.
+    """
+    return (
+        spark.read.schema(f"{layout_ddl}, {BATCH_COLUMN} string")
+        .option("header", True)
+        .option("multiLine", True)
+        .csv(folder)
+    )

@@ -199,3 +199,16 @@ def test_command_line_runs_all_reports(spark, edge, tmp_path, capsys):
     assert printed == {"report_average_score": "1", "report_employment_status": "4",
                        "report_score_distribution": "14", "report_bank_enrichment": "8"}
     assert sorted(os.listdir(target)) == sorted(printed)
+
+
+def test_written_reports_read_back_with_their_layouts(spark, data_dir, tmp_path):
+    from scoreline import schemas
+    from scoreline.sources import read_report_csv
+
+    src = f"{data_dir}/sf0.01"
+    target = str(tmp_path)
+    computed = reports.report_score_distribution(spark, src, target, BATCH)
+    back = read_report_csv(spark, os.path.join(target, "report_score_distribution"), schemas.SCORE_DISTRIBUTION_REPORT)
+    assert back.columns == computed.columns + ["batch"]
+    assert sorted(back.drop("batch").collect()) == sorted(computed.collect())
+    assert {r.batch for r in back.select("batch").distinct().collect()} == {"20240506T070809123Z"}
