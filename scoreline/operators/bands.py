@@ -29,6 +29,11 @@ def score_bins(spark: SparkSession) -> DataFrame:
     )
 
 
+def count_label(column_name: str) -> str:
+    """Text naming a band count of ``column_name``, as the score distribution labels its measure."""
+    return f"count('{column_name})"
+
+
 def count_by_band(
     rows: DataFrame,
     value: Column | str,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scoreline import schemas
 from scoreline.functions.scores import score_band_value, score_number
-from scoreline.operators.bands import count_by_band
+from scoreline.operators.bands import count_by_band, count_label
 from scoreline.operators.reshape import conform, fill_unknown, stamp_batch
 from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import (
@@ -34,8 +34,9 @@ from scoreline.session import output_root
 from scoreline.sources import tables
 from scoreline.sources.report_sink import batch_committed, batch_id, write_report_csv
 
-# The measure label of the score distribution: the counted expression as text.
-SCORE_DISTRIBUTION_LABEL = "count('user-uuid)"
+# The measure label of the score distribution names the counted field by its
+# delivered key, user-uuid.
+SCORE_DISTRIBUTION_LABEL = count_label("user-uuid")
 
 REPORT_NAMES = [
     "report_average_score",

@@ -49,7 +49,14 @@ def write_report_csv(
     out = report.repartition(1) if single_file else report
     # Only this batch's own folder is replaced, which clears a write that
     # failed before it committed.
-    out.write.mode("overwrite").option("header", True).csv(folder)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        # Keep text exactly as computed: ' FT_EMPLOYED ' and 'FT_EMPLOYED' are different groups.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return folder
 
 
@@ -63,5 +70,7 @@ def read_report_csv(spark: SparkSession, folder: str, layout_ddl: str) -> DataFr
         spark.read.schema(f"{layout_ddl}, {BATCH_COLUMN} string")
         .option("header", True)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )

@@ -212,3 +212,17 @@ def test_written_reports_read_back_with_their_layouts(spark, data_dir, tmp_path)
     assert back.columns == computed.columns + ["batch"]
     assert sorted(back.drop("batch").collect()) == sorted(computed.collect())
     assert {r.batch for r in back.select("batch").distinct().collect()} == {"20240506T070809123Z"}
+
+
+def test_csv_keeps_padded_and_cased_statuses_apart(spark, tmp_path):
+    from scoreline import schemas
+    from scoreline.sources import read_report_csv
+    from tests.fixtures import _account
+
+    src = write_source(spark, str(tmp_path / "src"), [
+        _account("u1", "FT_EMPLOYED", "B"), _account("u2", " FT_EMPLOYED ", "B"), _account("u3", "ft_employed", "B"),
+    ], [])
+    target = str(tmp_path / "out")
+    reports.report_employment_status(spark, src, target, BATCH)
+    back = read_report_csv(spark, os.path.join(target, "report_employment_status"), schemas.EMPLOYMENT_STATUS_REPORT)
+    assert sorted(r.employment_status for r in back.collect()) == [" FT_EMPLOYED ", "FT_EMPLOYED", "ft_employed"]
