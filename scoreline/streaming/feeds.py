@@ -118,14 +118,18 @@ def start_stream_account_upserts(
 
     The table holds the winning version of every uuid, deleted winners
     included so that a stale line can never bring a deleted user back. It is
-    seeded once from the stored accounts; each micro-batch then merges its
-    accepted lines into the buckets it touches. Rejects go to
-    ``output/quarantine``.
+    seeded once from the stored accounts (``output/seeded`` marks a finished
+    seed); each micro-batch then merges its accepted lines into the buckets it
+    touches. Rejects go to ``output/quarantine``.
     """
     table = f"{output}/accounts"
-    if not table_exists(spark, table):
+    seeded = f"{output}/seeded"
+    if not table_exists(spark, seeded):
+        # The seed is an ordinary idempotent merge, so repeating it after a
+        # failure part-way through is harmless; the marker is written last.
         seed = account_winners(account_candidates(tables.accounts(spark, source), None))
-        merge_into_buckets(spark, seed, table, "uuid", lambda c: c, buckets)
+        merge_into_buckets(spark, seed, table, "uuid", account_winners, buckets)
+        spark.range(1).write.mode("overwrite").parquet(seeded)
     feed = stream_table(spark, source, "account_feed", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

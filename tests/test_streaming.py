@@ -95,3 +95,17 @@ def test_replaying_a_batch_adds_nothing(spark, data_dir, tmp_path):
     first = sorted(feeds.report_ingest_result(spark, out).collect())
     feeds.start_stream_report_ingest(spark, source, out, str(tmp_path / "ck2"), available_now=True)
     assert sorted(feeds.report_ingest_result(spark, out).collect()) == first
+
+
+def test_an_interrupted_seed_is_completed_on_restart(spark, data_dir, tmp_path):
+    """A table holding only part of the seed (as after a failed first start) is completed."""
+    from scoreline.plans.ingest import account_candidates, account_winners
+    from scoreline.streaming.common import merge_into_buckets
+
+    source = f"{data_dir}/odd"
+    out = str(tmp_path / "out")
+    stored = spark.read.parquet(f"{source}/accounts.parquet")
+    partial = account_winners(account_candidates(stored.where("uuid < '8'"), None))
+    merge_into_buckets(spark, partial, f"{out}/accounts", "uuid", account_winners)
+    feeds.start_stream_account_upserts(spark, source, out, str(tmp_path / "ck"), available_now=True)
+    assert_same_rows(feeds.account_upserts_result(spark, out), duck(source), feeds.STREAM_ACCOUNT_UPSERTS_SQL)
