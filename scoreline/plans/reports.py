@@ -7,7 +7,8 @@
 
 Each report is stamped with one batch time and written as CSV with a header
 to its own folder under ``target`` (one sub-folder per batch; see
-``scoreline.sources.report_sink``). The job returns the report's rows.
+``scoreline.sources.report_sink``). The job computes the report once into the
+checkpoint folder, writes the CSV from it and returns those rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from scoreline.plans.extracts import (
     latest_score_rows_of,
     score_rows,
 )
-from scoreline.session import output_root
+from scoreline.session import checkpoint_dir, output_root
 from scoreline.sources import tables
 from scoreline.sources.report_sink import batch_committed, batch_id, write_report_csv
 
@@ -114,13 +115,23 @@ def _folder(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{root}/{name}"
 
 
+def _materialise(report: DataFrame) -> DataFrame:
+    """Compute a report once into the shared checkpoint folder.
+
+    The CSV is written from the checkpoint and the same rows are returned, so
+    using the returned frame never runs the report's pipeline a second time.
+    """
+    checkpoint_dir(report.sparkSession)
+    return report.checkpoint(eager=True)
+
+
 def report_average_score(
     spark: SparkSession, source: str, target: str | None = None,
     batch_timestamp: datetime | None = None,
 ) -> DataFrame:
     """Average credit score over all score blocks, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = average_score_report(tables.credit_reports(spark, source), ts)
+    report = _materialise(average_score_report(tables.credit_reports(spark, source), ts))
     write_report_csv(report, _folder(spark, target, "report_average_score"), ts)
     return report
 
@@ -131,7 +142,7 @@ def report_employment_status(
 ) -> DataFrame:
     """Distinct users per raw employment status, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = employment_status_report(tables.accounts(spark, source), ts)
+    report = _materialise(employment_status_report(tables.accounts(spark, source), ts))
     write_report_csv(report, _folder(spark, target, "report_employment_status"), ts)
     return report
 
@@ -142,7 +153,7 @@ def report_score_distribution(
 ) -> DataFrame:
     """Latest-score band histogram, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = score_distribution_report(tables.credit_reports(spark, source), ts)
+    report = _materialise(score_distribution_report(tables.credit_reports(spark, source), ts))
     write_report_csv(report, _folder(spark, target, "report_score_distribution"), ts)
     return report
 
@@ -153,9 +164,9 @@ def report_bank_enrichment(
 ) -> DataFrame:
     """Accounts with their latest bank figures, written as CSV (parallel part files)."""
     ts = resolve_batch(batch_timestamp)
-    report = bank_enrichment_report(
+    report = _materialise(bank_enrichment_report(
         tables.accounts(spark, source), tables.credit_reports(spark, source), ts
-    )
+    ))
     write_report_csv(report, _folder(spark, target, "report_bank_enrichment"), ts, single_file=False)
     return report
 
