@@ -612,3 +612,61 @@ SELECT coalesce({q.pull_month("pulled_timestamp")}, 'unknown') AS month, coalesc
        avg({_NUM}) AS average_score
 FROM score_rows GROUP BY 1, 2
 """
+
+
+def account_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Per user, the account versions where employment status or bank changed.
+
+    Versions are ordered by ``updatedTimestamp`` (null first); versions equal
+    in time are ordered by status and bank. Repeated documents collapse into
+    one version first (a partial aggregate), so the per-user window sees
+    distinct versions only. ``change`` is 'first' for a user's first version,
+    then 'status', 'bank' or 'both'; versions changing neither are left out.
+    """
+    accounts = tables.accounts(spark, source)
+    versions = accounts.groupBy(
+        "uuid",
+        F.col("updatedTimestamp").alias("updated_timestamp"),
+        F.col("account.user.employmentStatus").alias("employment_status"),
+        F.col("account.user.bankName").alias("bank_name"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("uuid").orderBy(
+        F.col("updated_timestamp").asc_nulls_first(),
+        F.col("employment_status").asc_nulls_first(),
+        F.col("bank_name").asc_nulls_first(),
+    )
+    first = F.row_number().over(order) == 1
+    previous_status = F.lag("employment_status").over(order)
+    previous_bank = F.lag("bank_name").over(order)
+    status_changed = ~F.col("employment_status").eqNullSafe(F.col("previous_status"))
+    bank_changed = ~F.col("bank_name").eqNullSafe(F.col("previous_bank"))
+    marked = versions.select(
+        "uuid", "updated_timestamp", "employment_status", "bank_name",
+        previous_status.alias("previous_status"), previous_bank.alias("previous_bank"),
+        first.alias("_first"),
+    )
+    change = (
+        F.when(F.col("_first"), "first")
+        .when(status_changed & bank_changed, "both")
+        .when(status_changed, "status")
+        .when(bank_changed, "bank")
+    )
+    return marked.withColumn("change", change).where(F.col("change").isNotNull()).drop("_first")
+
+
+ACCOUNT_STATUS_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT uuid, updatedTimestamp AS updated_timestamp,
+                  account."user".employmentStatus AS employment_status, account."user".bankName AS bank_name
+           FROM accounts),
+m AS (SELECT *, lag(employment_status) OVER w AS previous_status, lag(bank_name) OVER w AS previous_bank,
+             row_number() OVER w = 1 AS first_version
+      FROM v WINDOW w AS (PARTITION BY uuid ORDER BY updated_timestamp ASC NULLS FIRST,
+                          employment_status ASC NULLS FIRST, bank_name ASC NULLS FIRST)),
+c AS (SELECT *, CASE WHEN first_version THEN 'first'
+                     WHEN employment_status IS DISTINCT FROM previous_status
+                      AND bank_name IS DISTINCT FROM previous_bank THEN 'both'
+                     WHEN employment_status IS DISTINCT FROM previous_status THEN 'status'
+                     WHEN bank_name IS DISTINCT FROM previous_bank THEN 'bank' END AS change FROM m)
+SELECT uuid, updated_timestamp, employment_status, bank_name, previous_status, previous_bank, change
+FROM c WHERE change IS NOT NULL
+"""
