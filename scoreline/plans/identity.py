@@ -70,3 +70,21 @@ WITH pairs AS (SELECT DISTINCT d.value AS doc_value, uuid
 SELECT doc_value, CAST(count(*) AS BIGINT) AS users, list_sort(list(uuid)) AS uuids
 FROM pairs GROUP BY doc_value HAVING count(*) >= 2
 """
+
+# Transitive closure of shared values; quadratic in a cluster's size, which is
+# fine for checking and is why the job itself propagates labels instead.
+IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE
+docs AS (SELECT DISTINCT uuid, 'doc:' || d.value AS v
+         FROM (SELECT uuid, unnest(account."user".idDocuments) AS d FROM accounts)
+         WHERE d.value IS NOT NULL AND d.value <> ''),
+mails AS (SELECT DISTINCT uuid, 'mail:' || a AS v
+          FROM (SELECT uuid, lower(regexp_replace(e.address, '^\s+|\s+$', '', 'g')) AS a
+                FROM (SELECT uuid, unnest(account.emails) AS e FROM accounts))
+          WHERE a IS NOT NULL AND a <> ''),
+pairs AS (SELECT * FROM docs UNION SELECT * FROM mails),
+links AS (SELECT DISTINCT p.uuid AS x, o.uuid AS y FROM pairs p JOIN pairs o ON p.v = o.v AND p.uuid <> o.uuid),
+reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x)
+SELECT x AS uuid, min(y) AS cluster_id, CAST(count(DISTINCT y) AS BIGINT) AS cluster_size
+FROM reach GROUP BY x
+"""

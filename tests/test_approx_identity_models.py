@@ -200,3 +200,9 @@ def test_escaped_and_raw_unicode_read_alike(spark):
     lines = spark.createDataFrame([(1, raw), (2, escaped)], "feed_offset bigint, body string")
     got = [r.b for r in parsed_account_feed(lines).select(F.col("doc.account.user.bankName").alias("b")).collect()]
     assert got == ["Østerfjell", "Østerfjell"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_identity_clusters_match_sql(spark, data_dir, folder):
+    src = f"{data_dir}/{folder}"
+    assert_same_rows(identity.identity_clusters(spark, src), duck(src), identity.IDENTITY_CLUSTERS_SQL)
