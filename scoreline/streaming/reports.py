@@ -1,8 +1,8 @@
 """Report figures kept current while credit reports stream in.
 
 * ``stream_average_score``: running sum and count of readable scores.
-* ``stream_score_distribution``: per-user latest-score state; emits band
-  count changes, whose running sum is the latest-score histogram.
+* ``stream_score_distribution``: a keyed table of each user's band counts at
+  the newest pull time; their sum is the latest-score histogram.
 * ``stream_latest_bank_per_user``: each user's latest bank rows as a keyed
   table; older reports arriving late never replace newer ones.
 * ``stream_daily_report_counts``: distinct reports per pull day, by event
@@ -14,13 +14,10 @@ of the arrival order, because every state update is a commutative merge.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from scoreline.functions.scores import BAND_COUNT, band_index, score_band_value, score_number
+from scoreline.functions.scores import band_index, score_band_value, score_number
 from scoreline.functions.times import pulled_at
 from scoreline.operators.bands import BAND, zero_fill_bands
 from scoreline.operators.latest import latest_per_key
@@ -83,87 +80,63 @@ def stream_average_score(
 
 # --- latest-score histogram ----------------------------------------------------------
 
-DELTA_SCHEMA = "band int, delta bigint"
-USER_STATE_SCHEMA = "latest string, counts array<bigint>"
+LATEST_BAND_COLUMNS = ["user_uuid", "pulled_timestamp", "batch_id", "band", "rows"]
 
 
-def latest_bands_function():
-    """The per-user state function of the histogram stream.
+def merge_latest_bands(candidates: DataFrame) -> DataFrame:
+    """Per user, the band counts at the greatest pull time seen; idempotent and order-free.
 
-    Built inside a factory so that it is shipped to the Python workers by
-    value and needs nothing of this package installed there.
+    Counts arrive per (user, pull time, batch, band). Rows older than the
+    user's greatest pull time are dropped, equal ones kept, and a batch seen
+    twice (a replay) contributes once, because its rows are identical.
     """
-    bands = BAND_COUNT
-
-    def latest_bands(key, batches, state: GroupState):
-        """Per user: keep the greatest pull time and the band counts of its score rows.
-
-        Emits the change of each band count; summing all emitted changes gives
-        the current counts. A row older than the kept pull time changes nothing,
-        an equal one adds to the counts, a newer one replaces them.
-        """
-        if state.exists:
-            latest, counts = state.get
-            counts = list(counts)
-        else:
-            latest, counts = None, [0] * bands
-        before = list(counts)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            newest = pdf["pulled_timestamp"].max()
-            if latest is None or newest > latest:
-                latest, counts = newest, [0] * bands
-            if newest == latest:
-                at_latest = pdf.loc[(pdf["pulled_timestamp"] == latest) & pdf["band"].notna(), "band"]
-                for band, n in at_latest.astype(int).value_counts().items():
-                    counts[band] += int(n)
-        state.update((latest, counts))
-        changes = [(b, counts[b] - before[b]) for b in range(bands) if counts[b] != before[b]]
-        yield pd.DataFrame(changes, columns=["band", "delta"]).astype({"band": "int32", "delta": "int64"})
-
-    return latest_bands
+    kept = latest_per_key(candidates, "user_uuid", "pulled_timestamp")
+    return kept.groupBy("user_uuid", "pulled_timestamp", "batch_id", "band").agg(
+        F.max("rows").alias("rows")
+    )
 
 
 def start_stream_score_distribution(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False,
+    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
 ):
-    """Append band-count changes to ``output`` (Parquet file sink, exactly once)."""
+    """Keep per-user latest band counts in the keyed table ``output`` (hash buckets of users).
+
+    Each micro-batch reduces its score rows to counts per (user, pull time,
+    band) at the user's newest pull time within the batch, tags them with the
+    batch id, and merges them into the buckets of the users it touches; a
+    newer pull time replaces a user's counts, an equal one adds to them, an
+    older one changes nothing. Everything runs in the JVM.
+    """
     reports = stream_table(spark, source, "credit_reports", max_files_per_trigger)
     rows = score_rows(reports).where(
         F.col("user_uuid").isNotNull() & F.col("pulled_timestamp").isNotNull()
     ).select("user_uuid", "pulled_timestamp", band_index(score_band_value("score")).alias("band"))
-    changes = rows.groupBy("user_uuid").applyInPandasWithState(
-        latest_bands_function(), DELTA_SCHEMA, USER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        changes.writeStream.outputMode("append").format("parquet")
-        .option("path", output).option("checkpointLocation", checkpoint)
-    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("user_uuid", "pulled_timestamp", "band").agg(
+            F.count(F.lit(1)).alias("rows")
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        merge_into_buckets(
+            spark, counts.select(*LATEST_BAND_COLUMNS), output, "user_uuid", merge_latest_bands, buckets
+        )
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
         return run_available(writer)
     return writer.start()
 
 
 def score_distribution_result(spark: SparkSession, output: str) -> DataFrame:
-    """Fourteen rows: the summed band-count changes, zero-filled."""
-    if _has_files(spark, output):
-        changes = spark.read.schema(DELTA_SCHEMA).parquet(output)
-        counts = changes.groupBy(F.col("band").alias(BAND)).agg(F.sum("delta").alias("measure"))
+    """Fourteen rows: the kept band counts of all users, zero-filled."""
+    if table_exists(spark, output):
+        kept = spark.read.parquet(output).where(F.col("band").isNotNull())
+        counts = kept.groupBy(F.col("band").alias(BAND)).agg(F.sum("rows").alias("measure"))
     else:
         counts = spark.createDataFrame([], f"{BAND} int, measure bigint")
     return zero_fill_bands(counts)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(DELTA_SCHEMA).parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def stream_score_distribution(
     spark: SparkSession, source: str, output: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
