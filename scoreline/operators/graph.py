@@ -51,21 +51,27 @@ def connected_components(
         offered = lookup_join(
             edges, value_labels, "v", "inner", hot=None if hot_values is None else hot_values.select("v")
         ).groupBy("n").agg(F.min("vlabel").alias("offer"))
-        propagated = labels.join(offered, "n", "left").select(
+        proposed = labels.join(offered, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             F.col("label").alias("_before"),
         )
-        # Pointer jumping: take the label of one's label, which is never larger
-        # and lies in the same component, so long chains need fewer rounds.
-        targets = propagated.select(F.col("n").alias("label"), F.col("label").alias("_jump"))
-        jumped = lookup_join(propagated, targets, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
-            (F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))) < F.col("_before")).alias(
-                "_changed"
-            ),
+        # Pointer jumping: take the (previous) label of one's label, which is
+        # never larger and lies in the same component, so long chains need
+        # fewer rounds. Hot labels (a giant component) come from the
+        # checkpointed previous labels, a cheap read.
+        hot_labels = hot_keys(labels, ["label"], hot_min_rows, hot_max_keys)
+        targets = labels.select(F.col("n").alias("label"), F.col("label").alias("_jump"))
+        jumped = lookup_join(
+            proposed, targets, "label", "left", hot=None if hot_labels is None else hot_labels.select("label")
+        )
+        new_label = F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label")))
+        updated = jumped.select(
+            "n", new_label.alias("label"), (new_label < F.col("_before")).alias("_changed")
         ).checkpoint(eager=True)
-        changed = jumped.where("_changed").count()
-        labels = jumped.drop("_changed")
+        changed = updated.where("_changed").count()
+        labels = updated.drop("_changed")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
