@@ -261,14 +261,17 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     return merged.select(*upsert_columns())
 
 
-def new_report_documents(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def new_report_documents(stored: DataFrame | list[DataFrame], accepted: DataFrame) -> DataFrame:
     """Accepted feed reports whose id is not stored yet, the lowest feed offset per id.
 
-    The stored ids are deduplicated before the anti-join, and the first line
-    per id is a ``min`` over a struct led by the feed offset.
+    ``stored`` is one table of known report ids or several; each is
+    anti-joined on its own, so a large id set that is already hash-partitioned
+    by ``report_id`` (and persisted) is not shuffled again. The first line per
+    id is a ``min`` over a struct led by the feed offset.
     """
-    stored_ids = stored.select("report_id").distinct()
-    fresh = accepted.join(stored_ids, "report_id", "left_anti")
+    fresh = accepted
+    for known in stored if isinstance(stored, list) else [stored]:
+        fresh = fresh.join(known.select("report_id"), "report_id", "left_anti")
     cols = [c for c in fresh.columns if c not in ("report_id", "feed_offset")]
     first = fresh.groupBy("report_id").agg(
         F.min(F.struct("feed_offset", *cols)).alias("_first")
@@ -288,7 +291,9 @@ def append_new_reports(spark: SparkSession, source: str, table: str | None = Non
     stored = (
         spark.read.schema(schemas.CREDIT_REPORTS).parquet(table) if table else tables.credit_reports(spark, source)
     )
-    fresh = new_report_documents(stored, accepted_report_documents(tables.report_feed(spark, source)))
+    fresh = new_report_documents(
+        stored.select("report_id").distinct(), accepted_report_documents(tables.report_feed(spark, source))
+    )
     if table:
         checkpoint_dir(spark)
         fresh = fresh.checkpoint(eager=True)

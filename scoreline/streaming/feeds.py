@@ -58,7 +58,9 @@ def start_stream_report_ingest(
     lines whose id is neither stored in ``credit_reports`` nor appended by an
     earlier batch keep their lowest feed offset and are written as this
     batch's partition. Reading earlier batches only (``batch_id < n``) keeps
-    a replayed batch from hiding its own rows.
+    a replayed batch from hiding its own rows. The stored ids are
+    deduplicated, hash-partitioned by report id and persisted once per start,
+    so each micro-batch shuffles only its own lines against them.
     """
     feed = stream_table(spark, source, "report_feed", max_files_per_trigger)
     stored_ids = (
@@ -70,10 +72,9 @@ def start_stream_report_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_report_feed(batch)
         overwrite_partition(rejected_lines(batch, parsed, "report_feed"), f"{output}/quarantine", BATCH, batch_id)
-        known = stored_ids
+        known = [stored_ids]
         if table_exists(spark, reports_path):
-            earlier = spark.read.parquet(reports_path).where(F.col(BATCH) < batch_id).select("report_id")
-            known = known.unionByName(earlier)
+            known.append(spark.read.parquet(reports_path).where(F.col(BATCH) < batch_id).select("report_id"))
         fresh = new_report_documents(known, accepted_report_documents(batch))
         overwrite_partition(fresh.drop("score_block_count"), reports_path, BATCH, batch_id)
 
