@@ -109,3 +109,26 @@ def test_an_interrupted_seed_is_completed_on_restart(spark, data_dir, tmp_path):
     merge_into_buckets(spark, partial, f"{out}/accounts", "uuid", account_winners)
     feeds.start_stream_account_upserts(spark, source, out, str(tmp_path / "ck"), available_now=True)
     assert_same_rows(feeds.account_upserts_result(spark, out), duck(source), feeds.STREAM_ACCOUNT_UPSERTS_SQL)
+
+
+def test_bucket_merge_is_idempotent_and_order_free(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from scoreline.streaming.common import merge_into_buckets
+
+    def keep_max(c):
+        return c.groupBy("k").agg(F.max("v").alias("v"))
+
+    a = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v long")
+    b = spark.createDataFrame([(f"k{i}", 100 - i) for i in range(0, 50, 5)] + [("new", 7)], "k string, v long")
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    for batch in (a, b, b):
+        merge_into_buckets(spark, batch, one, "k", keep_max, buckets=8)
+    for batch in (b, a):
+        merge_into_buckets(spark, batch, two, "k", keep_max, buckets=8)
+    got_one = sorted(spark.read.parquet(one).select("k", "v").collect())
+    got_two = sorted(spark.read.parquet(two).select("k", "v").collect())
+    assert got_one == got_two
+    expected = {f"k{i}": max(i, 100 - i) if i % 5 == 0 else i for i in range(50)}
+    expected["new"] = 7
+    assert dict((r.k, r.v) for r in got_one) == expected
