@@ -16,12 +16,12 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline import schemas
 from scoreline.functions.text import is_lower_uuid
 from scoreline.functions.times import pull_month, pulled_at
 from scoreline.operators.latest import current_version, latest_per_key
 from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import bank_columns
-from scoreline import schemas
 from scoreline.session import checkpoint_dir, output_root
 from scoreline.sources import tables
 from scoreline.sources.json_docs import (
@@ -113,7 +113,7 @@ def accepted_report_documents(feed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(feed: DataFrame, parsed: DataFrame, name: str) -> DataFrame:
+def rejected_lines(parsed: DataFrame, name: str) -> DataFrame:
     """Quarantine rows: feed name, position, landing time, reason and raw text."""
     return parsed.where(~F.col("accepted")).select(
         F.lit(name).alias("feed"), "feed_offset", "landed_at", "reason", "body"
@@ -136,7 +136,7 @@ def ingest_account_feed(spark: SparkSession, source: str, target: str | None = N
         accepted_account_documents(feed).select(*schemas.ACCOUNTS.fieldNames()).write.mode(
             "overwrite"
         ).parquet(f"{target}/accounts")
-        _write_quarantine(rejected_lines(feed, parsed, "account_feed"), f"{target}/quarantine/account_feed")
+        _write_quarantine(rejected_lines(parsed, "account_feed"), f"{target}/quarantine/account_feed")
     return parsed.where("accepted").select(
         "feed_offset", "landed_at",
         F.col("doc.uuid").alias("uuid"),
@@ -160,7 +160,7 @@ def ingest_report_feed(spark: SparkSession, source: str, target: str | None = No
         accepted_report_documents(feed).select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode(
             "overwrite"
         ).parquet(f"{target}/credit_reports")
-        _write_quarantine(rejected_lines(feed, parsed, "report_feed"), f"{target}/quarantine/report_feed")
+        _write_quarantine(rejected_lines(parsed, "report_feed"), f"{target}/quarantine/report_feed")
     return parsed.where("accepted").select(
         "feed_offset", "landed_at",
         F.col("doc.`report-id`").alias("report_id"),
@@ -175,8 +175,8 @@ def feed_rejects(spark: SparkSession, source: str) -> DataFrame:
     """The quarantine of both feeds: every line that fails validation."""
     af = tables.account_feed(spark, source)
     rf = tables.report_feed(spark, source)
-    return rejected_lines(af, parsed_account_feed(af), "account_feed").unionByName(
-        rejected_lines(rf, parsed_report_feed(rf), "report_feed")
+    return rejected_lines(parsed_account_feed(af), "account_feed").unionByName(
+        rejected_lines(parsed_report_feed(rf), "report_feed")
     )
 
 

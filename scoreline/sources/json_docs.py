@@ -20,21 +20,22 @@ from scoreline import schemas
 PERMISSIVE = {"mode": "PERMISSIVE"}
 
 
-def _parse(body: Column, schema) -> Column:
-    ok = is_one_json_object(body)
-    return F.when(ok, F.from_json(body, schema, PERMISSIVE))
+def _parse_lines(lines: DataFrame, body: str, schema) -> DataFrame:
+    malformed = ~is_one_json_object(F.col(body))
+    flagged = lines.withColumn("malformed", malformed)
+    return flagged.withColumn(
+        "doc", F.when(~F.col("malformed"), F.from_json(F.col(body), schema, PERMISSIVE))
+    )
 
 
 def parse_account_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed account document) and ``malformed`` to raw lines."""
-    ok = is_one_json_object(F.col(body))
-    return lines.withColumn("malformed", ~ok).withColumn("doc", _parse(F.col(body), schemas.ACCOUNTS))
+    return _parse_lines(lines, body, schemas.ACCOUNTS)
 
 
 def parse_report_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed report, source keys) and ``malformed`` to raw lines."""
-    ok = is_one_json_object(F.col(body))
-    return lines.withColumn("malformed", ~ok).withColumn("doc", _parse(F.col(body), schemas.REPORT_JSON))
+    return _parse_lines(lines, body, schemas.REPORT_JSON)
 
 
 def report_json_to_stored(doc: Column) -> Column:

@@ -71,7 +71,7 @@ def start_stream_report_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_report_feed(batch)
-        overwrite_partition(rejected_lines(batch, parsed, "report_feed"), f"{output}/quarantine", BATCH, batch_id)
+        overwrite_partition(rejected_lines(parsed, "report_feed"), f"{output}/quarantine", BATCH, batch_id)
         known = [stored_ids]
         if table_exists(spark, reports_path):
             known.append(spark.read.parquet(reports_path).where(F.col(BATCH) < batch_id).select("report_id"))
@@ -135,7 +135,7 @@ def start_stream_account_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_account_feed(batch)
-        overwrite_partition(rejected_lines(batch, parsed, "account_feed"), f"{output}/quarantine", BATCH, batch_id)
+        overwrite_partition(rejected_lines(parsed, "account_feed"), f"{output}/quarantine", BATCH, batch_id)
         updates = account_winners(account_candidates(None, accepted_account_documents(batch)))
         merge_into_buckets(spark, updates, table, "uuid", account_winners, buckets)
 
