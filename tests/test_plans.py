@@ -65,3 +65,15 @@ def test_reads_prune_nested_columns(spark, sf001):
     # Only the fields the report uses are read from the wide nested documents.
     assert "score_block" not in plan
     assert "addressHistory" not in plan
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    plan = _plan(ingest.accounts_as_of(spark, sf001, as_of=1_600_000_000_000))
+    assert "PushedFilters: [IsNotNull(updatedTimestamp), LessThanOrEqual(updatedTimestamp,1600000000000)]" in plan
+    plan = _plan(quality.orphan_reports(spark, sf001))
+    assert "PushedFilters: [IsNotNull(user_uuid)]" in plan
+
+
+def test_scans_read_only_the_needed_columns(spark, sf001):
+    plan = _plan(analytics.signups_per_month(spark, sf001))
+    assert "ReadSchema: struct<uuid:string,createdTimestamp:bigint>" in plan
