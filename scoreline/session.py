@@ -26,10 +26,28 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the recommended runtime options on an existing session."""
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions so that each holds about ``partition_bytes`` of the input.
+
+    Adaptive execution merges partitions that turn out smaller, so sizing for
+    the full input keeps every reducer within memory without many tiny tasks.
+    """
+    return max(1, -(-int(input_bytes) // partition_bytes))
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Set the recommended runtime options on an existing session.
+
+    With ``input_bytes`` (the size of the tables a run reads), the initial
+    number of shuffle partitions is sized from it as well.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
     return spark
 
 

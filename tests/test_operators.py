@@ -203,3 +203,12 @@ def test_exact_median_matches_brute_force_with_ties_and_small_groups(spark, accu
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == {g: (len(xs), pytest.approx(_median(xs))) for g, xs in groups.items()}
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from scoreline.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(256 * 1024 * 1024) == 1
+    assert shuffle_partitions_for(256 * 1024 * 1024 + 1) == 2
+    assert shuffle_partitions_for(100 * 1024**4) == 409_600
