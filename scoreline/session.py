@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
 
 
 PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
@@ -34,8 +35,10 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BY
 
     Adaptive execution merges partitions that turn out smaller, so sizing for
     the full input keeps every reducer within memory without many tiny tasks.
+    The count is capped: beyond it the number of shuffle blocks (map tasks
+    times partitions) costs more than the larger, spillable partitions do.
     """
-    return max(1, -(-int(input_bytes) // partition_bytes))
+    return min(MAX_SHUFFLE_PARTITIONS, max(1, -(-int(input_bytes) // partition_bytes)))
 
 
 def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:

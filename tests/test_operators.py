@@ -211,4 +211,5 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(0) == 1
     assert shuffle_partitions_for(256 * 1024 * 1024) == 1
     assert shuffle_partitions_for(256 * 1024 * 1024 + 1) == 2
-    assert shuffle_partitions_for(100 * 1024**4) == 409_600
+    assert shuffle_partitions_for(10 * 1024**4) == 40_960
+    assert shuffle_partitions_for(100 * 1024**4) == 100_000
