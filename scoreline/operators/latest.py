@@ -33,6 +33,21 @@ def latest_per_key(
     max_keys: int | None = None,
 ) -> DataFrame:
     """Rows whose ``order_by`` equals the greatest value for their ``key``."""
+    return latest_with_hot_keys(df, key, order_by, min_rows, max_keys)[0]
+
+
+def latest_with_hot_keys(
+    df: DataFrame,
+    key: str,
+    order_by: str,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """``latest_per_key`` plus the bounded set of hot keys it found (or ``None``).
+
+    Only a hot key can have a large number of latest rows, so callers joining
+    the result can route exactly those keys around the shuffle.
+    """
     candidates = df.where(F.col(order_by).isNotNull())
     window = Window.partitionBy(key).orderBy(F.col(order_by).desc())
 
@@ -44,7 +59,7 @@ def latest_per_key(
     )
     hot = hot_keys(candidates, [key], min_rows, max_keys, counts=stats)
     if hot is None:
-        return ranked(candidates)
+        return ranked(candidates), None
     _, cold_rows = split_hot(candidates, key, hot)
     # A row of a hot key is kept exactly when it carries that key's maximum.
     leaders = F.broadcast(hot.select(F.col(key).alias("_hot_key"), "_latest"))
@@ -53,7 +68,7 @@ def latest_per_key(
         candidates[key].eqNullSafe(leaders["_hot_key"]) & (candidates[order_by] == leaders["_latest"]),
         "left_semi",
     )
-    return hot_latest.unionByName(ranked(cold_rows))
+    return hot_latest.unionByName(ranked(cold_rows)), hot.select(key)
 
 
 def current_version(

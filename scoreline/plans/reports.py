@@ -24,13 +24,9 @@ from scoreline.functions.scores import score_band_value, score_number
 from scoreline.operators.bands import count_by_band, count_label
 from scoreline.operators.reshape import conform, fill_unknown, stamp_batch
 from scoreline.plans import sql_fragments as q
-from scoreline.plans.extracts import (
-    DELPHI,
-    bank_columns,
-    latest_per_key,
-    latest_score_rows_of,
-    score_rows,
-)
+from scoreline.operators.latest import latest_with_hot_keys
+from scoreline.operators.skew import left_join_hot_right
+from scoreline.plans.extracts import DELPHI, bank_columns, latest_score_rows_of, score_rows
 from scoreline.session import checkpoint_dir, output_root
 from scoreline.sources import tables
 from scoreline.sources.report_sink import batch_committed, batch_id, write_report_csv
@@ -98,12 +94,14 @@ def bank_enrichment_report(
         F.col("account.user.bankName").alias("bank_name"),
     )
     bank = reports.select("user_uuid", "pulled_timestamp", *bank_columns())
-    latest = latest_per_key(bank, "user_uuid", "pulled_timestamp").select(
+    latest, hot = latest_with_hot_keys(bank, "user_uuid", "pulled_timestamp")
+    latest = latest.select(
         "user_uuid",
         F.col("active_accounts").alias("number_of_active_bank_accounts"),
         F.col("outstanding_balance").alias("total_outstanding_balance"),
     )
-    joined = account_rows.join(latest, "user_uuid", "left")
+    # Heavy users can have many tied latest rows; they skip the shuffle.
+    joined = left_join_hot_right(account_rows, latest, "user_uuid", hot)
     filled = fill_unknown(joined, ["employment_status", "bank_name"])
     return conform(stamp_batch(filled, batch_timestamp), schemas.BANK_ENRICHMENT_REPORT)
 

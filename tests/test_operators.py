@@ -213,3 +213,20 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(256 * 1024 * 1024 + 1) == 2
     assert shuffle_partitions_for(10 * 1024**4) == 40_960
     assert shuffle_partitions_for(100 * 1024**4) == 100_000
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_left_join_with_hot_right_keys_matches_a_plain_join(spark, limit):
+    from scoreline.operators.skew import left_join_hot_right
+
+    left = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("cold", 3), ("lonely", 4), (None, 5), ("hot2", 6)], "k string, a int"
+    )
+    right = spark.createDataFrame(
+        [("hot", "x")] * 30 + [("cold", "y"), ("cold", "z"), (None, "n"), ("orphan", "o")], "k string, b string"
+    )
+    hot = spark.createDataFrame([("hot",), ("hot2",), (None,)], "k string")
+    got = left_join_hot_right(left, right, "k", hot, max_broadcast_rows=limit)
+    want = left.join(right, "k", "left").select("k", "a", "b")
+    assert got.columns == ["k", "a", "b"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

@@ -226,3 +226,13 @@ def test_csv_keeps_padded_and_cased_statuses_apart(spark, tmp_path):
     reports.report_employment_status(spark, src, target, BATCH)
     back = read_report_csv(spark, os.path.join(target, "report_employment_status"), schemas.EMPLOYMENT_STATUS_REPORT)
     assert sorted(r.employment_status for r in back.collect()) == [" FT_EMPLOYED ", "FT_EMPLOYED", "ft_employed"]
+
+
+def test_bank_enrichment_on_the_hot_key_path_matches_sql(spark, data_dir, tmp_path, monkeypatch):
+    from scoreline.operators import skew
+    from tests.compare import assert_same_rows, duck
+
+    monkeypatch.setattr(skew, "DEFAULT_MIN_ROWS", 20)
+    source = f"{data_dir}/sf0.01"
+    report = reports.report_bank_enrichment(spark, source, str(tmp_path), BATCH)
+    assert_same_rows(report.drop("batch_timestamp"), duck(source), reports.BANK_ENRICHMENT_REPORT_SQL)
