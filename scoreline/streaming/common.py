@@ -78,8 +78,8 @@ def merge_into_buckets(
 ) -> None:
     """Upsert ``updates`` into a Parquet table kept as hash buckets of ``key``.
 
-    Only the buckets the updates touch are read (partition pruning through a
-    broadcast of at most ``buckets`` ids), merged with the updates by
+    Only the buckets the updates touch are read (their ids, at most
+    ``buckets``, become a partition filter on the scan), merged with the updates by
     ``merge`` (candidate rows in, merged rows out, both in the table layout),
     materialised to the checkpoint folder, and written back with dynamic
     partition overwrite. ``merge`` must be idempotent and order-independent,
@@ -88,8 +88,9 @@ def merge_into_buckets(
     staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     candidates = staged
     if table_exists(spark, table):
-        touched = staged.select(BUCKET).distinct()
-        existing = spark.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` ids: a literal filter lets the scan prune partitions.
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        existing = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         candidates = existing.unionByName(staged)
     checkpoint_dir(spark)
     merged = merge(candidates.drop(BUCKET))
