@@ -30,10 +30,12 @@ def exact_median(
 
     # Sketch bounds: the band holds the ranks 0.5n -/+ 2n/accuracy, more than the
     # sketch's worst-case error, so both middle values lie inside it.
+    # A coarse sketch simply widens the band, up to the whole range of values.
     width = 4.0 / accuracy
+    low, high = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
     bounds = keyed.groupBy(key).agg(
         F.count("_v").alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(0.5 - width), F.lit(0.5 + width)), accuracy).alias("_q"),
+        F.percentile_approx("_v", F.array(F.lit(low), F.lit(high)), accuracy).alias("_q"),
     ).select(key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
 
     distinct = keyed.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
