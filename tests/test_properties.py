@@ -65,3 +65,94 @@ def test_band_counts_equal_brute_force(spark, rows):
         lo, hi = (0 if k == 0 else 50 * k + 1), 50 * k + 50
         expected[f"{lo:03d}-{hi:03d}"] = sum(1 for v, u in rows if v is not None and u is not None and lo <= v <= hi)
     assert got == expected
+
+
+join_keys = st.sampled_from(["a", "b", "c", "hot", None])
+
+
+@SETTINGS
+@given(
+    facts=st.lists(st.tuples(join_keys, st.integers(0, 9)), max_size=60),
+    lookup_keys=st.sets(st.sampled_from(["a", "b", "hot", "zz"])),
+    min_rows=st.sampled_from([1, 3, 1000]),
+    how=st.sampled_from(["left", "inner"]),
+)
+def test_lookup_join_equals_plain_join(spark, facts, lookup_keys, min_rows, how):
+    from scoreline.operators.skew import lookup_join
+
+    f = spark.createDataFrame(facts, "k string, x int")
+    lk = spark.createDataFrame([(k, k.upper()) for k in sorted(lookup_keys)], "k string, name string")
+    got = lookup_join(f, lk, "k", how, min_rows=min_rows, max_keys=2).select("k", "x", "name")
+    want = f.join(lk, "k", how).select("k", "x", "name")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+@SETTINGS
+@given(
+    left=st.lists(st.tuples(join_keys, st.integers(0, 9)), max_size=30),
+    right=st.lists(st.tuples(join_keys, st.integers(0, 9)), max_size=60),
+    hot=st.sets(join_keys),
+    limit=st.sampled_from([0, 100]),
+)
+def test_left_join_hot_right_equals_plain_join(spark, left, right, hot, limit):
+    from scoreline.operators.skew import left_join_hot_right
+
+    lf = spark.createDataFrame(left, "k string, a int")
+    rf = spark.createDataFrame(right, "k string, b int")
+    hf = spark.createDataFrame([(k,) for k in hot], "k string") if hot else None
+    got = left_join_hot_right(lf, rf, "k", hf, max_broadcast_rows=limit)
+    want = lf.join(rf, "k", "left").select("k", "a", "b")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.one_of(st.none(), st.integers(0, 3)),
+                               st.one_of(st.none(), st.sampled_from(["x", "y"]))), max_size=40))
+def test_current_version_equals_brute_force(spark, rows):
+    from scoreline.operators.latest import current_version
+
+    df = spark.createDataFrame(rows, "k string, t long, v string")
+    got = {r.k: (r.t, r.v, r.versions) for r in current_version(df, "k", "t", {"t": "t", "v": "v"}).collect()}
+
+    def order(row):  # null lowest, compared field by field
+        return tuple((x is not None, x if x is not None else 0 if i == 0 else "") for i, x in enumerate(row[1:]))
+
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        best = max(mine, key=order)
+        expected[k] = (best[1], best[2], len(mine))
+    assert got == expected
+
+
+@SETTINGS
+@given(links=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 6)), max_size=40))
+def test_components_equal_union_find(spark, links):
+    from scoreline.operators.graph import connected_components
+
+    rows = [(f"n{a:02d}", f"v{b}") for a, b in links]
+    df = spark.createDataFrame(rows, "node string, value string")
+    got = {r.node: r.component for r in connected_components(df, hot_min_rows=2, hot_max_keys=2).collect()}
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_value = {}
+    for n, v in rows:
+        by_value.setdefault(v, set()).add(n)
+    linked = set()
+    for nodes in by_value.values():
+        if len(nodes) > 1:
+            nodes = sorted(nodes)
+            linked.update(nodes)
+            for other in nodes[1:]:
+                a, b = find(nodes[0]), find(other)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    expected = {n: find(n) for n in linked}
+    assert got == expected
