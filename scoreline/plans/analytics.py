@@ -670,3 +670,38 @@ c AS (SELECT *, CASE WHEN first_version THEN 'first'
 SELECT uuid, updated_timestamp, employment_status, bank_name, previous_status, previous_bank, change
 FROM c WHERE change IS NOT NULL
 """
+
+
+def bank_switch_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Moves between normalised banks across consecutive account versions.
+
+    Versions are the distinct (updatedTimestamp, bank) states of each user,
+    ordered by time (null first) and then bank; repeated documents collapse
+    first. Each change of normalised bank from one version to the next is a
+    move; ``moves`` counts them and ``users`` the distinct users making them.
+    """
+    accounts = tables.accounts(spark, source)
+    versions = accounts.select(
+        "uuid",
+        F.col("updatedTimestamp").alias("updated_timestamp"),
+        normalise_bank("account.user.bankName").alias("bank"),
+    ).distinct()
+    order = Window.partitionBy("uuid").orderBy(
+        F.col("updated_timestamp").asc_nulls_first(), F.col("bank").asc()
+    )
+    moves = versions.select(
+        "uuid", F.lag("bank").over(order).alias("from_bank"), F.col("bank").alias("to_bank")
+    ).where(F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
+    return moves.groupBy("from_bank", "to_bank").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("uuid").alias("users")
+    )
+
+
+BANK_SWITCH_FLOWS_SQL = f"""
+WITH v AS (SELECT DISTINCT uuid, updatedTimestamp AS updated_timestamp,
+                  {q.normalise_bank('account."user".bankName')} AS bank FROM accounts),
+m AS (SELECT uuid, lag(bank) OVER (PARTITION BY uuid ORDER BY updated_timestamp ASC NULLS FIRST, bank ASC)
+             AS from_bank, bank AS to_bank FROM v)
+SELECT from_bank, to_bank, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT uuid) AS BIGINT) AS users
+FROM m WHERE from_bank IS NOT NULL AND from_bank <> to_bank GROUP BY 1, 2
+"""
