@@ -344,3 +344,35 @@ FROM credit_reports r
 WHERE user_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.uuid = r.user_uuid)
 GROUP BY user_uuid
 """
+
+
+def report_delivery_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per UTC landing day: deliveries, exact repeats and later redeliveries of a report.
+
+    Rows equal in report id and landing time are copies of one delivery, so
+    deliveries are first counted per (report id, landing time), combining
+    copies map-side; a delivery is a redelivery when the same report id landed
+    earlier. ``exact_repeats`` counts the copies beyond the first of a
+    delivery, ``redeliveries`` the rows of deliveries after a report's first.
+    """
+    reports = tables.credit_reports(spark, source)
+    deliveries = reports.groupBy("report_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
+    first = deliveries.groupBy("report_id").agg(F.min("received_at").alias("_first"))
+    marked = deliveries.join(first, "report_id")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    return marked.groupBy(day.alias("day")).agg(
+        F.sum("_copies").cast("bigint").alias("deliveries"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("exact_repeats"),
+        F.coalesce(F.sum(F.when(F.col("received_at") > F.col("_first"), F.col("_copies"))), F.lit(0))
+        .cast("bigint").alias("redeliveries"),
+    )
+
+
+REPORT_DELIVERY_DUPLICATES_SQL = """
+WITH d AS (SELECT report_id, received_at, count(*) AS copies FROM credit_reports GROUP BY 1, 2),
+f AS (SELECT report_id, min(received_at) AS first_at FROM d GROUP BY 1)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(d.received_at) / 86400000000) AS INTEGER) AS DATE) AS day,
+       CAST(sum(copies) AS BIGINT) AS deliveries, CAST(sum(copies - 1) AS BIGINT) AS exact_repeats,
+       CAST(coalesce(sum(CASE WHEN d.received_at > f.first_at THEN copies END), 0) AS BIGINT) AS redeliveries
+FROM d JOIN f USING (report_id) GROUP BY 1
+"""

@@ -21,6 +21,7 @@ BATCH_JOBS = [
     quality.enrichment_key_coverage, quality.report_field_completeness,
     quality.account_field_completeness, quality.score_quality_summary,
     quality.duplicate_account_documents, quality.accounts_without_reports, quality.orphan_reports,
+    quality.report_delivery_duplicates,
     ingest.read_accounts_json, ingest.read_reports_json, ingest.ingest_account_feed,
     ingest.ingest_report_feed, ingest.feed_rejects, ingest.upsert_accounts, ingest.append_new_reports,
     ingest.dedupe_credit_reports, ingest.current_accounts, ingest.accounts_as_of,
