@@ -80,13 +80,19 @@ def score_distribution_report(reports: DataFrame, batch_timestamp: datetime) ->
 
 
 def bank_enrichment_report(
-    accounts: DataFrame, reports: DataFrame, batch_timestamp: datetime
+    accounts: DataFrame, reports: DataFrame, batch_timestamp: datetime, split_heavy_ties: bool = False
 ) -> DataFrame:
     """Every account row left-joined to its user's latest bank rows.
 
     Reports without an account drop out; accounts without reports keep one
     row with null figures; ties and repeated accounts multiply rows. Status
     and bank name are filled with 'Unknown'; the figures stay uncast text.
+
+    ``split_heavy_ties`` routes heavy users' latest rows around the shuffle
+    (see ``left_join_hot_right``). It costs a second evaluation of the latest
+    rows, so it is worth it only where one user's tied latest reports can be
+    a large share of all rows; by default the plain join runs, and adaptive
+    execution splits a skewed account side.
     """
     account_rows = accounts.select(
         F.col("uuid").alias("user_uuid"),
@@ -100,8 +106,10 @@ def bank_enrichment_report(
         F.col("active_accounts").alias("number_of_active_bank_accounts"),
         F.col("outstanding_balance").alias("total_outstanding_balance"),
     )
-    # Heavy users can have many tied latest rows; they skip the shuffle.
-    joined = left_join_hot_right(account_rows, latest, "user_uuid", hot)
+    if split_heavy_ties:
+        joined = left_join_hot_right(account_rows, latest, "user_uuid", hot)
+    else:
+        joined = account_rows.join(latest, "user_uuid", "left")
     filled = fill_unknown(joined, ["employment_status", "bank_name"])
     return conform(stamp_batch(filled, batch_timestamp), schemas.BANK_ENRICHMENT_REPORT)
 

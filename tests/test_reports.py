@@ -234,5 +234,9 @@ def test_bank_enrichment_on_the_hot_key_path_matches_sql(spark, data_dir, tmp_pa
 
     monkeypatch.setattr(skew, "DEFAULT_MIN_ROWS", 20)
     source = f"{data_dir}/sf0.01"
-    report = reports.report_bank_enrichment(spark, source, str(tmp_path), BATCH)
+    from scoreline.sources import tables
+
+    report = reports.bank_enrichment_report(
+        tables.accounts(spark, source), tables.credit_reports(spark, source), BATCH, split_heavy_ties=True
+    )
     assert_same_rows(report.drop("batch_timestamp"), duck(source), reports.BANK_ENRICHMENT_REPORT_SQL)
