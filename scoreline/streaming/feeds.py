@@ -1,13 +1,13 @@
 """Continuous ingestion of the raw feeds.
 
 * ``stream_report_ingest``: validates report lines as they arrive, quarantines
-  rejects, and appends each new report id once to an output table.
+  rejects, and adds each new report id once to a keyed output table.
 * ``stream_account_upserts``: validates account lines and upserts them into a
   keyed account table, newest version per user winning.
 
-Both write through ``foreachBatch`` into partitions owned by one micro-batch
-(or by one hash bucket of keys) with dynamic partition overwrite, so a batch
-replayed after a failure rewrites the same rows instead of adding copies.
+Both write through ``foreachBatch``: quarantines into partitions owned by one
+micro-batch, results into keyed tables rewritten per touched hash bucket with
+idempotent merges, so a batch replayed after a failure leaves the same rows.
 """
 
 from __future__ import annotations
@@ -48,19 +48,28 @@ APPENDED_COLUMNS = ["report_id", "user_uuid", "pulled_timestamp", "feed_offset",
 # --- reports ------------------------------------------------------------------------
 
 
+def first_line_per_report(candidates: DataFrame) -> DataFrame:
+    """One row per report id: the line with the lowest feed offset; idempotent and order-free."""
+    rest = [c for c in candidates.columns if c not in ("report_id", "feed_offset")]
+    first = candidates.groupBy("report_id").agg(F.min(F.struct("feed_offset", *rest)).alias("_first"))
+    return first.select("report_id", "_first.*")
+
+
 def start_stream_report_ingest(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False,
+    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
 ):
-    """Append new feed reports to ``output/reports`` once per report id.
-
-    Per micro-batch: rejected lines go to ``output/quarantine``; accepted
-    lines whose id is neither stored in ``credit_reports`` nor appended by an
-    earlier batch keep their lowest feed offset and are written as this
-    batch's partition. Reading earlier batches only (``batch_id < n``) keeps
-    a replayed batch from hiding its own rows. The stored ids are
-    deduplicated, hash-partitioned by report id and persisted once per start,
-    so each micro-batch shuffles only its own lines against them.
+    """Add each new report id once to the keyed table ``output/reports``.
+
+    Per micro-batch: rejected lines go to ``output/quarantine`` (the batch's
+    own partition); accepted lines whose id is not stored in
+    ``credit_reports`` are merged into the reports table by hash bucket of
+    report id, keeping the line with the lowest feed offset per id. The merge
+    is idempotent and does not depend on arrival order, so replays and late
+    or out-of-order files give the same table, and a batch reads only the
+    buckets its ids fall in. The stored ids are deduplicated, hash-partitioned
+    by report id and persisted once per start, so each micro-batch shuffles
+    only its own lines against them.
     """
     feed = stream_table(spark, source, "report_feed", max_files_per_trigger)
     stored_ids = (
@@ -72,11 +81,8 @@ def start_stream_report_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_report_feed(batch)
         overwrite_partition(rejected_lines(parsed, "report_feed"), f"{output}/quarantine", BATCH, batch_id)
-        known = [stored_ids]
-        if table_exists(spark, reports_path):
-            known.append(spark.read.parquet(reports_path).where(F.col(BATCH) < batch_id).select("report_id"))
-        fresh = new_report_documents(known, accepted_report_documents(batch))
-        overwrite_partition(fresh.drop("score_block_count"), reports_path, BATCH, batch_id)
+        fresh = new_report_documents(stored_ids, accepted_report_documents(batch)).drop("score_block_count")
+        merge_into_buckets(spark, fresh, reports_path, "report_id", first_line_per_report, buckets)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     if available_now:

@@ -132,3 +132,15 @@ def test_bucket_merge_is_idempotent_and_order_free(spark, tmp_path):
     expected = {f"k{i}": max(i, 100 - i) if i % 5 == 0 else i for i in range(50)}
     expected["new"] = 7
     assert dict((r.k, r.v) for r in got_one) == expected
+
+
+def test_report_ingest_does_not_depend_on_arrival_order(spark, data_dir, tmp_path):
+    """Feed files delivered newest first still keep the lowest feed offset per report id."""
+    source = f"{data_dir}/odd"
+    dest = str(tmp_path / "src")
+    os.makedirs(dest)
+    files = _prepare(spark, source, dest, "report_feed", "feed_offset", ["credit_reports"])
+    _stage(source, dest, list(reversed(files)), "report_feed")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    feeds.start_stream_report_ingest(spark, dest, out, ck, max_files_per_trigger=1, available_now=True)
+    assert_same_rows(feeds.report_ingest_result(spark, out), duck(source), feeds.STREAM_REPORT_INGEST_SQL)
