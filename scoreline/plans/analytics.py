@@ -372,7 +372,7 @@ def enriched_score_facts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
+# --- expected-result SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
 
 _NUM = q.score_number("score")
 _BANDK = q.band_index(q.band_value("score"))

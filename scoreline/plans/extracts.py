@@ -157,7 +157,7 @@ def latest_reports(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
+# --- expected-result SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
 
 ACCOUNT_USERS_SQL = """
 SELECT uuid, account."user".id AS user_id, account."user".employmentStatus AS employment_status,

@@ -61,7 +61,7 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB over the stored tables), compared with the job by the tests ---
+# --- expected-result SQL (DuckDB over the stored tables), compared with the job by the tests ---
 
 SHARED_IDENTITY_DOCUMENTS_SQL = """
 WITH pairs AS (SELECT DISTINCT d.value AS doc_value, uuid

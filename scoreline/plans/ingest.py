@@ -403,7 +403,7 @@ def partition_reports_by_month(
     )
 
 
-# --- reference SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
+# --- expected-result SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
 
 def _parsed_feed_sql(feed: str) -> str:
     return (

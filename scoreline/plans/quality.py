@@ -222,7 +222,7 @@ def orphan_reports(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
+# --- expected-result SQL (DuckDB over the stored tables), compared with the jobs by the tests ---
 
 REPORT_KEY_COUNTS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT report_id) AS BIGINT) AS distinct_reports,

@@ -237,7 +237,7 @@ def run_all_reports(
     return counts
 
 
-# --- reference SQL (DuckDB over the stored tables): each report without its batch time ---
+# --- expected-result SQL (DuckDB over the stored tables): each report without its batch time ---
 
 
 AVERAGE_SCORE_REPORT_SQL = f"""

@@ -1,6 +1,6 @@
-"""DuckDB expression fragments for the reference SQL kept beside each job.
+"""DuckDB expression fragments for the expected-result SQL kept beside each job.
 
-The reference SQL states what a job returns over the same tables, registered
+The expected-result SQL states what a job returns over the same tables, registered
 as views under their table names; the tests run both and compare. The
 fragments mirror the column functions in ``scoreline.functions``.
 """

@@ -166,7 +166,7 @@ def stream_account_upserts(
     return account_upserts_result(spark, output)
 
 
-# --- reference SQL: the final table of each stream equals its batch job's result ---
+# --- expected-result SQL: the final table of each stream equals its batch job's result ---
 
 STREAM_REPORT_INGEST_SQL = APPEND_NEW_REPORTS_SQL
 STREAM_ACCOUNT_UPSERTS_SQL = UPSERT_ACCOUNTS_SQL

@@ -244,7 +244,7 @@ def stream_daily_report_counts(
     return daily_counts_result(spark, output)
 
 
-# --- reference SQL (DuckDB over the stored tables): the final state of each stream ---
+# --- expected-result SQL (DuckDB over the stored tables): the final state of each stream ---
 
 STREAM_AVERAGE_SCORE_SQL = f"""
 WITH {q.SCORE_ROWS}, v AS (SELECT {q.score_number("score")} AS v FROM score_rows)

@@ -82,7 +82,7 @@ def test_stream_survives_restart_and_matches_batch(spark, data_dir, tmp_path, na
     _stage(source, dest, files[PARTS // 2:], streamed)
     start(spark, dest, out, ck, max_files_per_trigger=1, available_now=True)
 
-    # The reference SQL runs over the original, unsplit tables.
+    # The expected-result SQL runs over the original, unsplit tables.
     assert_same_rows(result(spark, out), duck(source), sql)
 
 
