@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.text import strip_ws
 
+# Patterns end with \z (end of text): in Java's regular expressions ``$`` would
+# also match before a final line break.
 # An optional sign, digits, and optionally a dot followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A decimal number in the wider sense used for averaging: digits on either side of the dot.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 BAND_WIDTH = 50
 BAND_COUNT = 14

@@ -29,8 +29,8 @@ from scoreline.plans.extracts import latest_reports_of, latest_score_rows_of, sc
 from scoreline.plans.profiles import current_profiles, with_bank, with_status
 from scoreline.sources import tables
 
-UNSIGNED_INTEGER = r"^[0-9]+$"
-SIGNED_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+UNSIGNED_INTEGER = r"^[0-9]+\z"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _latest_values(reports: DataFrame) -> DataFrame:

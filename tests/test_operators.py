@@ -28,10 +28,10 @@ def test_score_number_reads_trimmed_decimals_only(spark):
 
 
 def test_band_value_truncates_plain_decimals_and_drops_padding(spark):
-    texts = ["50.9", "700.5", " 60 ", "1e2", ".5", "-0.5", "51", "50.", None, "99999999999999999999"]
+    texts = ["50.9", "700.5", " 60 ", "1e2", ".5", "-0.5", "51", "50.", None, "99999999999999999999", "455\n"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(score_band_value("s")).collect()]
-    assert got == [50, 700, None, None, None, 0, 51, None, None, None]
+    assert got == [50, 700, None, None, None, 0, 51, None, None, None, None]
 
 
 @pytest.mark.parametrize(
@@ -83,9 +83,9 @@ def test_json_lines_must_be_exactly_one_object(spark):
 
 def test_lower_uuid_rule(spark):
     ids = ["3c0fd0df-0e25-4ef3-a775-1f27e168f0a7", "3C0FD0DF-0E25-4EF3-A775-1F27E168F0A7", "12345", None,
-           " 3c0fd0df-0e25-4ef3-a775-1f27e168f0a7"]
+           " 3c0fd0df-0e25-4ef3-a775-1f27e168f0a7", "3c0fd0df-0e25-4ef3-a775-1f27e168f0a7\n"]
     df = spark.createDataFrame([(i,) for i in ids], "u string")
-    assert [r[0] for r in df.select(is_lower_uuid("u")).collect()] == [True, False, False, False, False]
+    assert [r[0] for r in df.select(is_lower_uuid("u")).collect()] == [True, False, False, False, False, False]
 
 
 def _latest_brute(rows):

@@ -156,3 +156,35 @@ def test_components_equal_union_find(spark, links):
                     parent[max(a, b)] = min(a, b)
     expected = {n: find(n) for n in linked}
     assert got == expected
+
+
+score_texts = st.one_of(st.none(), st.text(alphabet="0123456789+-. \t\nxN/A", max_size=8))
+
+
+def _strip(text: str) -> str:
+    return text.strip(" \t\n\r\f\x0b")
+
+
+@SETTINGS
+@given(texts=st.lists(score_texts, max_size=40))
+def test_score_readings_follow_their_rules(spark, texts):
+    import re
+
+    from scoreline.functions import score_band_value, score_number
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [(r.n, r.b) for r in df.select(score_number("s").alias("n"), score_band_value("s").alias("b")).collect()]
+
+    def number(t):
+        if t is None:
+            return None
+        s = _strip(t)
+        return float(s) if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", s) else None
+
+    def band_value(t):
+        if t is None:
+            return None
+        m = re.fullmatch(r"([+-]?[0-9]+)([.][0-9]+)?", t)
+        return int(m.group(1)) if m and abs(int(m.group(1))) < 2**63 else None
+
+    assert got == [(number(t), band_value(t)) for t in texts]
