@@ -23,6 +23,7 @@ from scoreline.functions.text import normalise_bank, normalise_status, strip_ws
 from scoreline.functions.times import pull_month, pulled_at
 from scoreline.operators.bands import BAND, band_join, count_by_band, zero_fill_bands
 from scoreline.operators.quantiles import exact_median
+from scoreline.operators.sequence import with_previous
 from scoreline.operators.skew import lookup_join
 from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import latest_reports_of, latest_score_rows_of, score_rows
@@ -705,3 +706,33 @@ m AS (SELECT uuid, lag(bank) OVER (PARTITION BY uuid ORDER BY updated_timestamp
 SELECT from_bank, to_bank, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT uuid) AS BIGINT) AS users
 FROM m WHERE from_bank IS NOT NULL AND from_bank <> to_bank GROUP BY 1, 2
 """
+
+
+def user_report_gaps(spark: SparkSession, source: str, gap_days: float = 90.0) -> DataFrame:
+    """Gaps longer than ``gap_days`` between a user's consecutive credit-report pulls.
+
+    Pull times are parsed (UTC) and deduplicated per user, so repeated
+    deliveries and same-time reports count once. One row per gap: the pull
+    before it, the pull after it and the length in days. The previous pull
+    comes from ``with_previous``, so a user with a very long history is
+    processed in range slices instead of one task.
+    """
+    reports = tables.credit_reports(spark, source).where(F.col("user_uuid").isNotNull())
+    pulls = reports.select("user_uuid", pulled_at("pulled_timestamp").alias("pulled_at")).where(
+        F.col("pulled_at").isNotNull()
+    ).distinct()
+    ordered = with_previous(pulls, "user_uuid", "pulled_at", "gap_start")
+    length = (F.unix_micros("pulled_at") - F.unix_micros("gap_start")) / F.lit(86_400_000_000)
+    return ordered.where(length > F.lit(gap_days)).select(
+        "user_uuid", "gap_start", F.col("pulled_at").alias("gap_end"), length.alias("gap_days")
+    )
+
+
+USER_REPORT_GAPS_SQL = f"""
+WITH p AS (SELECT DISTINCT user_uuid, {q.pulled_at("pulled_timestamp")} AS pulled_at
+           FROM credit_reports WHERE user_uuid IS NOT NULL),
+s AS (SELECT user_uuid, lag(pulled_at) OVER (PARTITION BY user_uuid ORDER BY pulled_at) AS gap_start,
+             pulled_at AS gap_end FROM p WHERE pulled_at IS NOT NULL)
+SELECT user_uuid, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000.0 AS gap_days
+FROM s WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000.0 > 90
+"""

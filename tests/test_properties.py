@@ -188,3 +188,23 @@ def test_score_readings_follow_their_rules(spark, texts):
         return int(m.group(1)) if m and abs(int(m.group(1))) < 2**63 else None
 
     assert got == [(number(t), band_value(t)) for t in texts]
+
+
+@SETTINGS
+@given(
+    rows=st.sets(st.tuples(st.sampled_from(["a", "b", "heavy"]), st.integers(0, 200)), max_size=80),
+    partitions=st.sampled_from([1, 3, 7]),
+    min_rows=st.sampled_from([1, 10, 1000]),
+)
+def test_previous_value_equals_brute_force(spark, rows, partitions, min_rows):
+    from scoreline.operators.sequence import with_previous
+
+    df = spark.createDataFrame(sorted(rows), "k string, t int")
+    got = {(r.k, r.t): r.previous for r in with_previous(df, "k", "t", partitions=partitions,
+                                                        min_rows=min_rows, max_keys=2).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        ts = sorted(t for kk, t in rows if kk == k)
+        for i, t in enumerate(ts):
+            expected[(k, t)] = ts[i - 1] if i else None
+    assert got == expected
