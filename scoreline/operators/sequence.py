@@ -22,33 +22,36 @@ def with_previous(
     key: str,
     order_by: str,
     previous: str = "previous",
+    value: str | None = None,
     partitions: int | None = None,
     min_rows: int | None = None,
     max_keys: int | None = None,
 ) -> DataFrame:
-    """Add ``previous``: the preceding ``order_by`` value of the same key (null for the first).
+    """Add ``previous``: ``value`` (default ``order_by``) of the preceding row of the same key.
 
-    Rows should be distinct on (key, order_by) and ``order_by`` not null;
-    ties would make "previous" ambiguous.
+    The first row of a key gets null. Rows should be distinct on (key,
+    order_by) and ``order_by`` not null; ties would make "preceding"
+    ambiguous. ``order_by`` may be a struct column to order by several fields.
     """
+    value = value or order_by
     window = Window.partitionBy(key).orderBy(order_by)
     hot = hot_keys(df, [key], min_rows, max_keys)
     if hot is None:
-        return df.withColumn(previous, F.lag(order_by).over(window))
+        return df.withColumn(previous, F.lag(value).over(window))
     hot_rows, cold_rows = split_hot(df, key, hot.select(key))
-    cold = cold_rows.withColumn(previous, F.lag(order_by).over(window))
+    cold = cold_rows.withColumn(previous, F.lag(value).over(window))
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = hot_rows.repartitionByRange(n, key, order_by).withColumn("_slice", F.spark_partition_id())
     local = sliced.withColumn(
-        "_local", F.lag(order_by).over(Window.partitionBy(key, "_slice").orderBy(order_by))
-    )
-    ends = sliced.groupBy(key, "_slice").agg(F.max(order_by).alias("_end"))
+        "_local", F.lag(value).over(Window.partitionBy(key, "_slice").orderBy(order_by))
+    ).withColumn("_first_in_slice", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(order_by)) == 1)
+    ends = sliced.groupBy(key, "_slice").agg(F.max_by(value, order_by).alias("_end"))
     carried = ends.withColumn(
         "_carry", F.lag("_end").over(Window.partitionBy(key).orderBy("_slice"))
     ).select(key, "_slice", "_carry")
     joined = local.join(F.broadcast(carried), [key, "_slice"], "left")
-    hot_out = joined.withColumn(previous, F.coalesce(F.col("_local"), F.col("_carry"))).select(
-        *df.columns, previous
-    )
+    hot_out = joined.withColumn(
+        previous, F.when(F.col("_first_in_slice"), F.col("_carry")).otherwise(F.col("_local"))
+    ).select(*df.columns, previous)
     return hot_out.unionByName(cold)

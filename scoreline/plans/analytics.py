@@ -620,39 +620,38 @@ def account_status_history(spark: SparkSession, source: str) -> DataFrame:
 
     Versions are ordered by ``updatedTimestamp`` (null first); versions equal
     in time are ordered by status and bank. Repeated documents collapse into
-    one version first (a partial aggregate), so the per-user window sees
-    distinct versions only. ``change`` is 'first' for a user's first version,
-    then 'status', 'bank' or 'both'; versions changing neither are left out.
+    one version first (a partial aggregate), and the previous version comes
+    from ``with_previous``, so even a user with a vast number of versions is
+    handled in bounded slices. ``change`` is 'first' for a user's first
+    version, then 'status', 'bank' or 'both'; versions changing neither are
+    left out.
     """
     accounts = tables.accounts(spark, source)
-    versions = accounts.groupBy(
+    versions = accounts.select(
         "uuid",
         F.col("updatedTimestamp").alias("updated_timestamp"),
         F.col("account.user.employmentStatus").alias("employment_status"),
         F.col("account.user.bankName").alias("bank_name"),
-    ).agg(F.count(F.lit(1)).alias("copies"))
-    order = Window.partitionBy("uuid").orderBy(
-        F.col("updated_timestamp").asc_nulls_first(),
-        F.col("employment_status").asc_nulls_first(),
-        F.col("bank_name").asc_nulls_first(),
-    )
-    first = F.row_number().over(order) == 1
-    previous_status = F.lag("employment_status").over(order)
-    previous_bank = F.lag("bank_name").over(order)
-    status_changed = ~F.col("employment_status").eqNullSafe(F.col("previous_status"))
-    bank_changed = ~F.col("bank_name").eqNullSafe(F.col("previous_bank"))
-    marked = versions.select(
-        "uuid", "updated_timestamp", "employment_status", "bank_name",
-        previous_status.alias("previous_status"), previous_bank.alias("previous_bank"),
-        first.alias("_first"),
-    )
+    ).distinct()
+    # Struct ordering puts nulls first, field by field.
+    keyed = versions.withColumn(
+        "_order", F.struct("updated_timestamp", "employment_status", "bank_name")
+    ).withColumn("_state", F.struct("employment_status", "bank_name"))
+    ordered = with_previous(keyed, "uuid", "_order", "_before", value="_state")
+    status_changed = ~F.col("employment_status").eqNullSafe(F.col("_before.employment_status"))
+    bank_changed = ~F.col("bank_name").eqNullSafe(F.col("_before.bank_name"))
     change = (
-        F.when(F.col("_first"), "first")
+        F.when(F.col("_before").isNull(), "first")
         .when(status_changed & bank_changed, "both")
         .when(status_changed, "status")
         .when(bank_changed, "bank")
     )
-    return marked.withColumn("change", change).where(F.col("change").isNotNull()).drop("_first")
+    return ordered.select(
+        "uuid", "updated_timestamp", "employment_status", "bank_name",
+        F.col("_before.employment_status").alias("previous_status"),
+        F.col("_before.bank_name").alias("previous_bank"),
+        change.alias("change"),
+    ).where(F.col("change").isNotNull())
 
 
 ACCOUNT_STATUS_HISTORY_SQL = """

@@ -208,3 +208,23 @@ def test_previous_value_equals_brute_force(spark, rows, partitions, min_rows):
         for i, t in enumerate(ts):
             expected[(k, t)] = ts[i - 1] if i else None
     assert got == expected
+
+
+@SETTINGS
+@given(
+    rows=st.sets(st.tuples(st.sampled_from(["a", "heavy"]), st.integers(0, 100)), max_size=60),
+    partitions=st.sampled_from([1, 4]),
+)
+def test_previous_carries_values_including_nulls(spark, rows, partitions):
+    from scoreline.operators.sequence import with_previous
+
+    data = [(k, t, None if t % 3 == 0 else f"v{t}") for k, t in sorted(rows)]
+    df = spark.createDataFrame(data, "k string, t int, v string")
+    out = with_previous(df, "k", "t", "p", value="v", partitions=partitions, min_rows=1, max_keys=1)
+    got = {(r.k, r.t): r.p for r in out.collect()}
+    expected = {}
+    for k in {r[0] for r in data}:
+        seq = sorted((t, v) for kk, t, v in data if kk == k)
+        for i, (t, _) in enumerate(seq):
+            expected[(k, t)] = seq[i - 1][1] if i else None
+    assert got == expected
