@@ -679,6 +679,8 @@ def bank_switch_flows(spark: SparkSession, source: str) -> DataFrame:
     ordered by time (null first) and then bank; repeated documents collapse
     first. Each change of normalised bank from one version to the next is a
     move; ``moves`` counts them and ``users`` the distinct users making them.
+    The previous version comes from ``with_previous`` (bounded slices for
+    users with vast histories).
     """
     accounts = tables.accounts(spark, source)
     versions = accounts.select(
@@ -686,12 +688,11 @@ def bank_switch_flows(spark: SparkSession, source: str) -> DataFrame:
         F.col("updatedTimestamp").alias("updated_timestamp"),
         normalise_bank("account.user.bankName").alias("bank"),
     ).distinct()
-    order = Window.partitionBy("uuid").orderBy(
-        F.col("updated_timestamp").asc_nulls_first(), F.col("bank").asc()
+    keyed = versions.withColumn("_order", F.struct("updated_timestamp", "bank"))
+    ordered = with_previous(keyed, "uuid", "_order", "from_bank", value="bank")
+    moves = ordered.select("uuid", "from_bank", F.col("bank").alias("to_bank")).where(
+        F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank"))
     )
-    moves = versions.select(
-        "uuid", F.lag("bank").over(order).alias("from_bank"), F.col("bank").alias("to_bank")
-    ).where(F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
     return moves.groupBy("from_bank", "to_bank").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("uuid").alias("users")
     )
