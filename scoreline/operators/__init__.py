@@ -9,5 +9,6 @@
 * ``checks``: distinct-key counts, reconciliation and key coverage.
 * ``reshape``: conform to a declared column list, fill, stamp a batch time.
 * ``graph``: connected components over shared values.
-* ``completeness``: missing-value counts per field.
+* ``quantiles``: exact medians per group without ordering a whole group.
+* ``sequence``: the previous value in order per key, heavy keys in range slices.
 """
