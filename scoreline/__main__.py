@@ -31,13 +31,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--source", required=True, help="folder holding the stored tables as Parquet")
     parser.add_argument("--target", required=True, help="folder receiving one sub-folder per report")
+    parser.add_argument(
+        "--layout", choices=["tables", "documents"], default="tables",
+        help="tables: <source>/<table>.parquet; documents: <source>/accounts and <source>/reports/*/*/* JSON",
+    )
     parser.add_argument(
         "--batch-timestamp", type=datetime.fromisoformat, default=None,
         help="ISO time stamped on every row (default: now); a rerun with the same time writes nothing twice",
     )
     args = parser.parse_args(argv)
     spark = apply_recommended_conf(SparkSession.builder.appName(f"scoreline-{args.job}").getOrCreate())
-    result = JOBS[args.job](spark, args.source, args.target, args.batch_timestamp)
+    result = JOBS[args.job](spark, args.source, args.target, args.batch_timestamp, args.layout)
     if args.job == "run_all_reports":
         for row in result.collect():
             print(f"{row.report}\t{row.row_count}")

@@ -5,7 +5,9 @@
 * ``report_score_distribution``: each user's latest scores in fourteen bands.
 * ``report_bank_enrichment``: every account row with its latest bank figures.
 
-Each report is stamped with one batch time and written as CSV with a header
+Every job reads ``source`` either as stored tables (``layout="tables"``) or
+as delivered JSON documents (``layout="documents"``: ``accounts/`` and
+``reports/*/*/*``). Each report is stamped with one batch time and written as CSV with a header
 to its own folder under ``target`` (one sub-folder per batch; see
 ``scoreline.sources.report_sink``). The job computes the report once into the
 checkpoint folder, writes the CSV from it and returns those rows.
@@ -133,45 +135,45 @@ def _materialise(report: DataFrame) -> DataFrame:
 
 def report_average_score(
     spark: SparkSession, source: str, target: str | None = None,
-    batch_timestamp: datetime | None = None,
+    batch_timestamp: datetime | None = None, layout: str = "tables",
 ) -> DataFrame:
     """Average credit score over all score blocks, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = _materialise(average_score_report(tables.credit_reports(spark, source), ts))
+    report = _materialise(average_score_report(tables.source_reports(spark, source, layout), ts))
     write_report_csv(report, _folder(spark, target, "report_average_score"), ts)
     return report
 
 
 def report_employment_status(
     spark: SparkSession, source: str, target: str | None = None,
-    batch_timestamp: datetime | None = None,
+    batch_timestamp: datetime | None = None, layout: str = "tables",
 ) -> DataFrame:
     """Distinct users per raw employment status, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = _materialise(employment_status_report(tables.accounts(spark, source), ts))
+    report = _materialise(employment_status_report(tables.source_accounts(spark, source, layout), ts))
     write_report_csv(report, _folder(spark, target, "report_employment_status"), ts)
     return report
 
 
 def report_score_distribution(
     spark: SparkSession, source: str, target: str | None = None,
-    batch_timestamp: datetime | None = None,
+    batch_timestamp: datetime | None = None, layout: str = "tables",
 ) -> DataFrame:
     """Latest-score band histogram, written as a CSV report."""
     ts = resolve_batch(batch_timestamp)
-    report = _materialise(score_distribution_report(tables.credit_reports(spark, source), ts))
+    report = _materialise(score_distribution_report(tables.source_reports(spark, source, layout), ts))
     write_report_csv(report, _folder(spark, target, "report_score_distribution"), ts)
     return report
 
 
 def report_bank_enrichment(
     spark: SparkSession, source: str, target: str | None = None,
-    batch_timestamp: datetime | None = None,
+    batch_timestamp: datetime | None = None, layout: str = "tables",
 ) -> DataFrame:
     """Accounts with their latest bank figures, written as CSV (parallel part files)."""
     ts = resolve_batch(batch_timestamp)
     report = _materialise(bank_enrichment_report(
-        tables.accounts(spark, source), tables.credit_reports(spark, source), ts
+        tables.source_accounts(spark, source, layout), tables.source_reports(spark, source, layout), ts
     ))
     write_report_csv(report, _folder(spark, target, "report_bank_enrichment"), ts, single_file=False)
     return report
@@ -179,7 +181,7 @@ def report_bank_enrichment(
 
 def run_all_reports(
     spark: SparkSession, source: str, target: str | None = None,
-    batch_timestamp: datetime | None = None,
+    batch_timestamp: datetime | None = None, layout: str = "tables",
 ) -> DataFrame:
     """Produce all four reports from one read of each source, with one batch time.
 
@@ -191,7 +193,7 @@ def run_all_reports(
     from the written files.
     """
     ts = resolve_batch(batch_timestamp)
-    accounts = tables.accounts(spark, source).select(
+    accounts = tables.source_accounts(spark, source, layout).select(
         "uuid",
         F.struct(
             F.struct(
@@ -201,7 +203,7 @@ def run_all_reports(
         ).alias("account"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     bank = F.col("report.summary.payment_profiles.cpa.bank")
-    reports = tables.credit_reports(spark, source).select(
+    reports = tables.source_reports(spark, source, layout).select(
         "report_id", "user_uuid", "pulled_timestamp",
         F.struct(
             F.struct(F.col(DELPHI).alias("delphi")).alias("score_block"),

@@ -240,3 +240,34 @@ def test_bank_enrichment_on_the_hot_key_path_matches_sql(spark, data_dir, tmp_pa
         tables.accounts(spark, source), tables.credit_reports(spark, source), BATCH, split_heavy_ties=True
     )
     assert_same_rows(report.drop("batch_timestamp"), duck(source), reports.BANK_ENRICHMENT_REPORT_SQL)
+
+
+def test_reports_read_delivered_documents_alike(spark, data_dir, tmp_path):
+    """The same reports come out of the stored tables and of their delivered JSON form."""
+    from pyspark.sql import functions as F
+
+    source = f"{data_dir}/odd"
+    docs = str(tmp_path / "docs")
+    spark.read.parquet(f"{source}/accounts.parquet").write.json(f"{docs}/accounts")
+    raw = spark.read.parquet(f"{source}/credit_reports.parquet")
+    delivered = raw.select(
+        F.col("report_id").alias("report-id"), F.col("user_uuid").alias("user-uuid"),
+        F.col("pulled_timestamp").alias("pulled-timestamp"), F.col("account_id").alias("account-id"),
+        F.col("bureau_id").alias("bureau-id"), F.col("client_ref").alias("client-ref"),
+        F.col("report").cast(
+            "struct<ScoreBlock: struct<Delphi: array<struct<ReasonCode: string, RequestID: string, "
+            "Score: string, ScoreName: string, Scorecard_Identifier: string>>>, Summary: struct<"
+            "Payment_Profiles: struct<CPA: struct<Bank: struct<Total_number_of_Bank_Active_accounts_: string, "
+            "Total_outstanding_balance_on_Bank_active_accounts: string>>>>>"
+        ).alias("report"),
+        F.date_format("received_at", "yyyy").alias("y"), F.date_format("received_at", "MM").alias("m"),
+        F.date_format("received_at", "dd").alias("d"),
+    )
+    delivered.repartition("y", "m").write.partitionBy("y", "m", "d").json(f"{docs}/reports")
+    from_tables = reports.run_all_reports(spark, source, str(tmp_path / "t"), BATCH).collect()
+    from_docs = reports.run_all_reports(spark, docs, str(tmp_path / "d"), BATCH, layout="documents").collect()
+    assert sorted(from_docs) == sorted(from_tables)
+    for name in ("report_score_distribution", "report_employment_status"):
+        a = spark.read.option("header", True).csv(str(tmp_path / "t" / name)).drop("batch").collect()
+        b = spark.read.option("header", True).csv(str(tmp_path / "d" / name)).drop("batch").collect()
+        assert sorted(a) == sorted(b)
