@@ -736,3 +736,52 @@ s AS (SELECT user_uuid, lag(pulled_at) OVER (PARTITION BY user_uuid ORDER BY pul
 SELECT user_uuid, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000.0 AS gap_days
 FROM s WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000.0 > 90
 """
+
+
+def score_volatility_by_status(spark: SparkSession, source: str, window_days: int = 365) -> DataFrame:
+    """How much users' scores move, per current employment status.
+
+    For each known user: the readable scores of score blocks whose parsed pull
+    time lies within ``window_days`` before (or at) the user's latest parsed
+    pull; users with two or more such values get their sample standard
+    deviation. Per status (as in ``average_latest_score_by_status``):
+    ``users``, and the mean and greatest of those deviations. The score rows
+    meet each user's latest pull time through ``lookup_join``, so a heavy
+    user's rows are not gathered in one task.
+    """
+    rows = score_rows(tables.credit_reports(spark, source)).where(F.col("user_uuid").isNotNull())
+    values = rows.select(
+        "user_uuid", pulled_at("pulled_timestamp").alias("pulled_at"), score_number("score").alias("v")
+    ).where(F.col("pulled_at").isNotNull())
+    newest = values.groupBy("user_uuid").agg(F.max("pulled_at").alias("_newest"))
+    placed = lookup_join(values.where(F.col("v").isNotNull()), newest, "user_uuid", "inner")
+    recent = placed.where(
+        F.unix_micros("pulled_at") >= F.unix_micros("_newest") - F.lit(window_days * 86_400_000_000)
+    )
+    per_user = recent.groupBy("user_uuid").agg(
+        F.count("v").alias("_n"), F.stddev_samp("v").alias("_sd")
+    ).where(F.col("_n") >= 2)
+    return (
+        with_status(per_user, tables.accounts(spark, source))
+        .groupBy("employment_status")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.avg("_sd").alias("avg_stddev"),
+            F.max("_sd").alias("max_stddev"),
+        )
+    )
+
+
+SCORE_VOLATILITY_BY_STATUS_SQL = f"""
+WITH {q.SCORE_ROWS}, {q.CURRENT_PROFILES},
+v AS (SELECT user_uuid, {q.pulled_at("pulled_timestamp")} AS pulled_at, {_NUM} AS v
+      FROM score_rows WHERE user_uuid IS NOT NULL),
+d AS (SELECT * FROM v WHERE pulled_at IS NOT NULL),
+n AS (SELECT user_uuid, max(pulled_at) AS newest FROM d GROUP BY 1),
+r AS (SELECT d.user_uuid, d.v FROM d JOIN n USING (user_uuid)
+      WHERE d.v IS NOT NULL AND epoch_us(d.pulled_at) >= epoch_us(n.newest) - 365 * 86400000000),
+u AS (SELECT user_uuid, count(v) AS c, stddev_samp(v) AS sd FROM r GROUP BY 1 HAVING count(v) >= 2)
+SELECT {q.STATUS_OF} AS employment_status, CAST(count(*) AS BIGINT) AS users,
+       avg(sd) AS avg_stddev, max(sd) AS max_stddev
+FROM u LEFT JOIN cur ON cur.uuid = u.user_uuid GROUP BY 1
+"""

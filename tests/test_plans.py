@@ -16,7 +16,8 @@ BATCH_JOBS = [
     analytics.score_anomalies, analytics.reports_per_user_distribution, analytics.top_users_by_reports,
     analytics.late_report_arrivals, analytics.score_bin_counts_all_history, analytics.band_join_scores,
     analytics.users_by_bank, analytics.employment_by_residence, analytics.signups_per_month,
-    analytics.salary_by_status, analytics.enriched_score_facts, analytics.account_status_history, analytics.bank_switch_flows, analytics.user_report_gaps, quality.report_key_counts,
+    analytics.salary_by_status, analytics.enriched_score_facts, analytics.account_status_history, analytics.bank_switch_flows, analytics.user_report_gaps,
+    analytics.score_volatility_by_status, quality.report_key_counts,
     quality.reconcile_score_distribution, quality.reconcile_employment_status,
     quality.enrichment_key_coverage, quality.report_field_completeness,
     quality.account_field_completeness, quality.score_quality_summary,
