@@ -31,7 +31,9 @@ from scoreline.llm.text_arrays import mix, read_documents, split_words
 from scoreline.llm.toxicity import fold
 
 #: Text of a group; a longer text is a group of its own or shares one.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 6 << 20
+#: Groups for each key range.
+GROUPS_PER_RANGE = 3
 #: Weight of the root's probabilities in each state, in tokens.
 PRIOR_TOKENS = 200.0
 
@@ -98,15 +100,16 @@ def score_texts(
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(size // group_bytes) + 1
+    n_ranges = n // GROUPS_PER_RANGE + 1
     groups = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int"))
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = read_tokens(pa.array(rows["text"], pa.string()))
         learned = np.repeat(rows["learn"].to_numpy(np.uint64), np.diff(tokens.starts, append=len(tokens.words)))
-        columns: dict[str, list] = {"part": [int(rows["part"].iloc[0])] * n, "key_range": list(range(n))}
+        columns: dict[str, list] = {"part": [int(rows["part"].iloc[0])] * n_ranges, "key_range": list(range(n_ranges))}
         for name, keys in (("word", tokens.words), ("arc", tokens.arcs)):
             found, counts = distinct_counts(keys, learned)
-            cuts = _ranges(found, n)
+            cuts = _ranges(found, n_ranges)
             columns[f"{name}_keys"] = [
                 pack(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)
             ]

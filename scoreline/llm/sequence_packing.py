@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -41,42 +43,66 @@ END_ID = 0
 LONG_FIRST = 1.03
 
 #: Words whose ids a Python worker remembers, and the longest of them in bytes.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 40
 
+#: ASCII marks that are tokenised apart from the letters before them: all but the apostrophe.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+#: Byte-level vocabularies write each byte as a letter: visible Latin-1 characters
+#: stand for themselves, the other bytes for the letters from U+0100 on, in order.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
 
 class WordEncoder:
     """Token ids of texts, encoding each frequent word only once.
 
-    For vocabularies that drop white space and never join words across it, so
-    a text's ids are those of its words one after the other.
+    For byte-level vocabularies whose pre-tokeniser drops white space and parts
+    letters from punctuation, so a text's ids are those of its words one after
+    the other. Only A-Z is lower-cased beforehand, which such a vocabulary does anyway.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(path)
+        self.normalise = tokenizer.normalizer.normalize_str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenize = tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        split = [text.lower().split() for text in texts]
+        if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-            new = list(set().union(*split))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         ids = self.known
-        for word, found in zip(new, encoded, strict=True):
-            ids[word] = np.asarray(found.ids, "<u4").tobytes()
+        new = set().union(*split) - ids.keys()
+        for word in new:
+            self.remember(word)
         result = [b"".join(map(ids.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > REMEMBERED_BYTES:
                 del ids[word]
         return result
 
+    def encode_word(self, data: bytes) -> bytes:
+        """Ids of one word. Letters with marks after them, the usual case, are encoded apart and remembered."""
+        letters = data.rstrip(MARKS)
+        if letters and len(letters) < len(data) and (letters.isalpha() or letters.decode().isalpha()):
+            return b"".join(self.known.get(part) or self.remember(part) for part in (letters, data[len(letters) :]))
+        text = data.decode()
+        if data.isalpha() or (text.isalpha() and text.islower() and is_normalized("NFC", text)):
+            pieces = [data.decode("latin-1").translate(BYTE_LETTERS)]
+        else:
+            pieces = [piece for piece, _ in self.split(self.normalise(text))]
+        return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
+
+    def remember(self, part: bytes) -> bytes:
+        ids = self.known[part] = self.encode_word(part)
+        return ids
+
 
 _encoders: dict[str, WordEncoder] = {}
 
