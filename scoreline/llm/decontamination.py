@@ -144,7 +144,7 @@ class PassageIndex:
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         number = np.arange(len(words))
         starts = number[(number - bounds[text]) % self.stride == 0]
-        keys = probe_keys(words, starts).reshape(-1, len(starts))
+        keys = probe_keys(words, starts).reshape(len(SPANS) * WALKS * SAMPLES, len(starts))
         bits = np.uint64(64 - (len(self.present).bit_length() - 1))
         found = []
         for row in keys:
