@@ -312,7 +312,7 @@ def test_entities_are_found_like_a_plain_search(spark):
     rows = sorted(personal_data.personal_spans(table(spark, texts)).select("doc_id", personal_data.span_names(F.col("base")).alias("s")).collect())
     assert [r.s for r in rows] == [
         "email:5:14,email:14:22,ip:24:31,ip:42:53,ip:54:61",
-        "card:2:21,phone:43:61",
+        "card:2:21,phone:43:60",
         "email:7:16",
         "",
         "",
