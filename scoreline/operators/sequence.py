@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.skew import hot_keys, split_hot
+from scoreline.session import checkpoint_dir
 
 
 def with_previous(
@@ -42,7 +43,11 @@ def with_previous(
     cold = cold_rows.withColumn(previous, F.lag(value).over(window))
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = hot_rows.repartitionByRange(n, key, order_by).withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from a sample, so the slices are stored: both uses below must see the same ones.
+    checkpoint_dir(df.sparkSession)
+    sliced = (
+        hot_rows.repartitionByRange(n, key, order_by).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    )
     local = sliced.withColumn(
         "_local", F.lag(value).over(Window.partitionBy(key, "_slice").orderBy(order_by))
     ).withColumn("_first_in_slice", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(order_by)) == 1)
