@@ -5,12 +5,12 @@ one of its key: ties and repeated rows all stay, rows with a null ordering
 value never qualify, and a null key forms one group. Other columns pass
 through, so it works on any record layout.
 
-Plan: most keys go through ``rank() == 1`` over a window, which Spark plans
-with a partial ``WindowGroupLimit`` before the shuffle, so only each map
-task's local leaders are shuffled. The largest keys (see ``skew``) instead get
-their maximum from a partial aggregate and keep their rows with a broadcast
-join, so no single task receives a hot key's rows, nor the copies of its
-latest row. When no key is hot, only the window path runs.
+Plan: ``rank() == 1`` over a window, which Spark plans with a partial
+``WindowGroupLimit`` before the shuffle, so only each map task's local leaders
+are shuffled. The largest keys (see ``skew``) get their maximum from a partial
+aggregate first; their older rows are dropped by a broadcast join and the
+latest, which may be many ties, are dealt to several windows. The rows
+themselves are read once.
 
 ``current_version`` picks one row per key with the greatest ordering value
 (null lowest) as an aggregate over a struct, which Spark also combines
@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import ROWS, hot_keys, split_hot
+from scoreline.operators.skew import ROWS, hot_keys
+
+#: Windows that share the tied latest rows of one heavy key.
+PARTS = 64
 
 
 def latest_per_key(
@@ -33,42 +36,19 @@ def latest_per_key(
     max_keys: int | None = None,
 ) -> DataFrame:
     """Rows whose ``order_by`` equals the greatest value for their ``key``."""
-    return latest_with_hot_keys(df, key, order_by, min_rows, max_keys)[0]
-
-
-def latest_with_hot_keys(
-    df: DataFrame,
-    key: str,
-    order_by: str,
-    min_rows: int | None = None,
-    max_keys: int | None = None,
-) -> tuple[DataFrame, DataFrame | None]:
-    """``latest_per_key`` plus the bounded set of hot keys it found (or ``None``).
-
-    Only a hot key can have a large number of latest rows, so callers joining
-    the result can route exactly those keys around the shuffle.
-    """
     candidates = df.where(F.col(order_by).isNotNull())
-    window = Window.partitionBy(key).orderBy(F.col(order_by).desc())
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
-
-    stats = candidates.groupBy(key).agg(
-        F.count(F.lit(1)).alias(ROWS), F.max(order_by).alias("_latest")
-    )
+    stats = candidates.groupBy(key).agg(F.count(F.lit(1)).alias(ROWS), F.max(order_by).alias("_latest"))
     hot = hot_keys(candidates, [key], min_rows, max_keys, counts=stats)
-    if hot is None:
-        return ranked(candidates), None
-    _, cold_rows = split_hot(candidates, key, hot)
-    # A row of a hot key is kept exactly when it carries that key's maximum.
-    leaders = F.broadcast(hot.select(F.col(key).alias("_hot_key"), "_latest"))
-    hot_latest = candidates.join(
-        leaders,
-        candidates[key].eqNullSafe(leaders["_hot_key"]) & (candidates[order_by] == leaders["_latest"]),
-        "left_semi",
-    )
-    return hot_latest.unionByName(ranked(cold_rows)), hot.select(key)
+    groups = [key]
+    if hot is not None:
+        leaders = F.broadcast(hot.select(F.col(key).alias("_hot_key"), "_latest"))
+        known = candidates.join(leaders, candidates[key].eqNullSafe(leaders["_hot_key"]), "left")
+        candidates = known.where(F.col("_latest").isNull() | (F.col(order_by) == F.col("_latest"))).withColumn(
+            "_part", F.when(F.col("_latest").isNotNull(), F.monotonically_increasing_id() % PARTS)
+        )
+        groups.append("_part")
+    window = Window.partitionBy(*groups).orderBy(F.col(order_by).desc())
+    return candidates.withColumn("_rank", F.rank().over(window)).where("_rank = 1").select(*df.columns)
 
 
 def current_version(

@@ -106,42 +106,3 @@ def lookup_join(
         *facts.columns, *[F.lit(None).cast(lookup_types[c]).alias(c) for c in payload]
     )
     return joined.unionByName(padded)
-
-
-MAX_BROADCAST_ROWS = 5_000_000
-
-
-def left_join_hot_right(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot: DataFrame | None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` on ``key`` when ``right`` may hold very many rows for the ``hot`` keys.
-
-    For hot keys the right rows stay where they are and meet a broadcast of
-    the left rows of those keys, after a count proves that broadcast holds at
-    most ``max_broadcast_rows`` rows; otherwise, and for all other keys, the
-    ordinary shuffle join runs. Output columns: ``left``'s, then ``right``'s
-    other columns.
-    """
-    payload = [c for c in right.columns if c != key]
-    cols = [*left.columns, *payload]
-    if hot is None:
-        return left.join(right, key, "left").select(*cols)
-    hot_ids = F.broadcast(hot.select(key).where(F.col(key).isNotNull()))
-    left_hot = left.join(hot_ids, key, "left_semi")
-    if left_hot.count() > max_broadcast_rows:
-        return left.join(right, key, "left").select(*cols)
-    right_hot = right.join(hot_ids, key, "left_semi")
-    matched = right_hot.join(F.broadcast(left_hot), key, "inner").select(*cols)
-    right_hot_keys = F.broadcast(right_hot.select(key).distinct())
-    types = dict(right.dtypes)
-    unmatched = left_hot.join(right_hot_keys, key, "left_anti").select(
-        *left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in payload]
-    )
-    cold = left.join(hot_ids, key, "left_anti").join(
-        right.join(hot_ids, key, "left_anti"), key, "left"
-    ).select(*cols)
-    return matched.unionByName(unmatched).unionByName(cold)
