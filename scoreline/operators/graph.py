@@ -28,7 +28,6 @@ def connected_components(
     links: DataFrame,
     node: str = "node",
     value: str = "value",
-    max_rounds: int = 1000,
     hot_min_rows: int | None = None,
     hot_max_keys: int | None = None,
 ) -> DataFrame:
@@ -46,7 +45,8 @@ def connected_components(
 
     hot_values = hot_keys(edges, ["v"], hot_min_rows, hot_max_keys)
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         value_labels = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         offered = lookup_join(
             edges, value_labels, "v", "inner", hot=None if hot_values is None else hot_values.select("v")
@@ -70,8 +70,4 @@ def connected_components(
         ).checkpoint(eager=True)
         changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

@@ -1,12 +1,9 @@
 """Exact medians per group without gathering a group in one place.
 
-Spark's exact ``percentile`` merges every group's distinct values in a single
-task. Here a quantile sketch per group (``percentile_approx``, rank error at
-most n / accuracy) first brackets the middle ranks in a narrow value band.
-The rows below the band are only counted; the distinct values inside it,
-with their multiplicities, are few (about 4n / accuracy), and only they are
-ordered to find the exact middle values. Repeated values are counted, never
-listed, so a value held by a third of all rows costs one row.
+Rows are first counted per group and value, which Spark combines before the
+shuffle. Only the distinct values of a group are then ordered, and a running
+sum of their counts tells where its middle lies. A value held by a third of
+all rows costs one row.
 """
 
 from __future__ import annotations
@@ -14,49 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.skew import lookup_join
 
-DEFAULT_ACCURACY = 10_000
-
-
-def exact_median(
-    df: DataFrame, group_by: list[str], value: Column | str, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def exact_median(df: DataFrame, group_by: list[str], value: Column | str) -> DataFrame:
     """Per group: ``n`` (non-null values) and ``median`` (mean of the two middle values when n is even)."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    values = df.select(*group_by, v.alias("_v")).where(F.col("_v").isNotNull())
-    key = "_group"
-    keyed = values.withColumn(key, F.struct(*group_by) if group_by else F.lit(0))
-
-    # Sketch bounds: the band holds the ranks 0.5n -/+ 2n/accuracy, more than the
-    # sketch's worst-case error, so both middle values lie inside it.
-    # A coarse sketch simply widens the band, up to the whole range of values.
-    width = 4.0 / accuracy
-    low, high = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
-    bounds = keyed.groupBy(key).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(low), F.lit(high)), accuracy).alias("_q"),
-    ).select(key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-
-    distinct = keyed.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    placed = lookup_join(distinct, bounds, key, "inner")
-    below = placed.where(F.col("_v") < F.col("_lo")).groupBy(key).agg(F.sum("_c").alias("_below"))
-    band = placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-
-    running = Window.partitionBy(key).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        band.join(below, key, "left")
-        .withColumn("_upto", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(running))
-        .withColumn("_r1", F.floor((F.col("_n") + 1) / 2))
-        .withColumn("_r2", F.floor(F.col("_n") / 2) + 1)
+    group = F.struct(*group_by) if group_by else F.lit(0)
+    counts = (
+        df.select(group.alias("_group"), v.alias("_v")).where(F.col("_v").isNotNull())
+        .groupBy("_group", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    whole = Window.partitionBy("_group")
+    placed = counts.select(
+        "_group", "_v", F.sum("_c").over(whole).alias("n"), F.sum("_c").over(whole.orderBy("_v")).alias("_upto")
     )
-    middle = ranked.groupBy(key, "_n").agg(
-        F.min(F.when(F.col("_upto") >= F.col("_r1"), F.col("_v"))).alias("_m1"),
-        F.min(F.when(F.col("_upto") >= F.col("_r2"), F.col("_v"))).alias("_m2"),
+    middle = placed.groupBy("_group").agg(
+        F.first("n").alias("n"),
+        F.min(F.when(2 * F.col("_upto") >= F.col("n"), F.col("_v"))).alias("_low"),
+        F.min(F.when(2 * F.col("_upto") > F.col("n"), F.col("_v"))).alias("_high"),
     )
-    out = middle.select(
-        *[F.col(f"{key}.{g}").alias(g) for g in group_by],
-        F.col("_n").alias("n"),
-        ((F.col("_m1") + F.col("_m2")) / 2).alias("median"),
+    return middle.select(
+        *[F.col(f"_group.{g}").alias(g) for g in group_by], "n", ((F.col("_low") + F.col("_high")) / 2).alias("median")
     )
-    return out
