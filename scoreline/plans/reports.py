@@ -26,8 +26,7 @@ from scoreline.functions.scores import score_band_value, score_number
 from scoreline.operators.bands import count_by_band, count_label
 from scoreline.operators.reshape import conform, fill_unknown, stamp_batch
 from scoreline.plans import sql_fragments as q
-from scoreline.operators.latest import latest_with_hot_keys
-from scoreline.operators.skew import left_join_hot_right
+from scoreline.operators.latest import latest_per_key
 from scoreline.plans.extracts import DELPHI, bank_columns, latest_score_rows_of, score_rows
 from scoreline.session import checkpoint_dir, output_root
 from scoreline.sources import tables
@@ -46,11 +45,11 @@ REPORT_NAMES = [
 
 
 def resolve_batch(batch_timestamp: datetime | None) -> datetime:
-    """The given batch time, or now (UTC), at millisecond precision as CSV keeps it."""
+    """The given batch time, or now (UTC)."""
     ts = batch_timestamp or datetime.now(timezone.utc)
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
-    return ts.replace(microsecond=ts.microsecond // 1000 * 1000)
+    return ts
 
 
 # --- report bodies (DataFrame -> DataFrame) ----------------------------------
@@ -81,20 +80,15 @@ def score_distribution_report(reports: DataFrame, batch_timestamp: datetime) ->
     return conform(out, schemas.SCORE_DISTRIBUTION_REPORT)
 
 
-def bank_enrichment_report(
-    accounts: DataFrame, reports: DataFrame, batch_timestamp: datetime, split_heavy_ties: bool = False
-) -> DataFrame:
+def bank_enrichment_report(accounts: DataFrame, reports: DataFrame, batch_timestamp: datetime) -> DataFrame:
     """Every account row left-joined to its user's latest bank rows.
 
     Reports without an account drop out; accounts without reports keep one
     row with null figures; ties and repeated accounts multiply rows. Status
     and bank name are filled with 'Unknown'; the figures stay uncast text.
 
-    ``split_heavy_ties`` routes heavy users' latest rows around the shuffle
-    (see ``left_join_hot_right``). It costs a second evaluation of the latest
-    rows, so it is worth it only where one user's tied latest reports can be
-    a large share of all rows; by default the plain join runs, and adaptive
-    execution splits a skewed account side.
+    A user's equal latest figures are counted before the join and repeated
+    after it, so many tied reports cross the shuffle as one row.
     """
     account_rows = accounts.select(
         F.col("uuid").alias("user_uuid"),
@@ -102,16 +96,18 @@ def bank_enrichment_report(
         F.col("account.user.bankName").alias("bank_name"),
     )
     bank = reports.select("user_uuid", "pulled_timestamp", *bank_columns())
-    latest, hot = latest_with_hot_keys(bank, "user_uuid", "pulled_timestamp")
-    latest = latest.select(
-        "user_uuid",
-        F.col("active_accounts").alias("number_of_active_bank_accounts"),
-        F.col("outstanding_balance").alias("total_outstanding_balance"),
+    latest = (
+        latest_per_key(bank, "user_uuid", "pulled_timestamp")
+        .groupBy(
+            "user_uuid",
+            F.col("active_accounts").alias("number_of_active_bank_accounts"),
+            F.col("outstanding_balance").alias("total_outstanding_balance"),
+        )
+        .agg(F.count(F.lit(1)).alias("_ties"))
+    )
+    joined = account_rows.join(latest, "user_uuid", "left").withColumn(
+        "_tie", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("_ties", F.lit(1).cast("long"))))
     )
-    if split_heavy_ties:
-        joined = left_join_hot_right(account_rows, latest, "user_uuid", hot)
-    else:
-        joined = account_rows.join(latest, "user_uuid", "left")
     filled = fill_unknown(joined, ["employment_status", "bank_name"])
     return conform(stamp_batch(filled, batch_timestamp), schemas.BANK_ENRICHMENT_REPORT)
 

@@ -1,7 +1,7 @@
 """CSV report output.
 
 Each report has its own folder; every run adds one CSV file with a header in
-a sub-folder named for its batch time (``batch=<yyyyMMddTHHmmssSSSZ>``). A
+a sub-folder named for its batch time (``batch=<yyyyMMddTHHmmssSSSSSSZ>``). A
 committed batch is never written again, so re-running a batch appends
 nothing, and the files of other runs are kept. Reading the report folder as CSV gives every batch,
 with ``batch`` as a partition column.
@@ -13,12 +13,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch"
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def batch_id(batch_timestamp: datetime) -> str:
-    """Folder-safe id of a batch time, in UTC with millisecond precision."""
+    """Folder-safe id of a batch time, in UTC with microseconds."""
     ts = batch_timestamp.astimezone(timezone.utc)
-    return ts.strftime("%Y%m%dT%H%M%S") + f"{ts.microsecond // 1000:03d}Z"
+    return ts.strftime("%Y%m%dT%H%M%S") + f"{ts.microsecond:06d}Z"
 
 
 def batch_committed(spark: SparkSession, folder: str) -> bool:
@@ -52,6 +53,8 @@ def write_report_csv(
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("timestampFormat", f"{EXACT_TIME}XXX")
+        .option("timestampNTZFormat", EXACT_TIME)
         # Keep text exactly as computed: ' FT_EMPLOYED ' and 'FT_EMPLOYED' are different groups.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -70,6 +73,8 @@ def read_report_csv(spark: SparkSession, folder: str, layout_ddl: str) -> DataFr
         spark.read.schema(f"{layout_ddl}, {BATCH_COLUMN} string")
         .option("header", True)
         .option("multiLine", True)
+        .option("timestampFormat", f"{EXACT_TIME}XXX")
+        .option("timestampNTZFormat", EXACT_TIME)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
