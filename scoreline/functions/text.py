@@ -24,7 +24,7 @@ def normalise_bank(c: Column | str, missing: str = "UNKNOWN") -> Column:
     Inner spaces and accents are kept, so 'Østerfjell Bank ' and
     'ØSTERFJELL BANK' group together.
     """
-    name = F.upper(strip_ws(_col(c)))
+    name = F.upper(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))  # non-breaking spaces too
     return F.when(name.isNull() | (name == ""), F.lit(missing)).otherwise(name)
 
 

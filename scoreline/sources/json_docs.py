@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.functions.json_lines import is_one_json_object
+from scoreline.functions.json_lines import STRICT, is_one_json_object
 from scoreline import schemas
 
 PERMISSIVE = {"mode": "PERMISSIVE"}
@@ -24,7 +24,7 @@ def _parse_lines(lines: DataFrame, body: str, schema) -> DataFrame:
     malformed = ~is_one_json_object(F.col(body))
     flagged = lines.withColumn("malformed", malformed)
     return flagged.withColumn(
-        "doc", F.when(~F.col("malformed"), F.from_json(F.col(body), schema, PERMISSIVE))
+        "doc", F.when(~F.col("malformed"), F.from_json(F.col(body), schema, {**PERMISSIVE, **STRICT}))
     )
 
 
@@ -52,6 +52,15 @@ def read_account_json(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**{**PERMISSIVE, **options}).schema(schemas.ACCOUNTS).json(path)
 
 
+def read_json_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Scan JSON documents with the layout found in them, which reads them twice.
+
+    Columns answer to their names in any case, as everywhere in Spark, so keys
+    whose case differs from the declared layout are found as well.
+    """
+    return spark.read.options(**{**PERMISSIVE, **options}).json(path)
+
+
 def read_report_json(spark: SparkSession, path: str, **options) -> DataFrame:
     """Scan credit-report JSON documents and return them in the stored layout.
 
