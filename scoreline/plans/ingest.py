@@ -11,12 +11,14 @@ overwrite what they own, so running a job twice gives the same table.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline import schemas
+from scoreline.functions.json_lines import is_json_string
 from scoreline.functions.text import is_lower_uuid
 from scoreline.functions.times import pull_month, pulled_at
 from scoreline.operators.latest import current_version, latest_per_key
@@ -47,7 +49,7 @@ def parsed_report_feed(feed: DataFrame) -> DataFrame:
     """Report feed lines with ``doc`` (source keys), ``malformed``, ``accepted``, ``reason``."""
     parsed = parse_report_lines(feed)
     user = F.col("doc.`user-uuid`")
-    key_ok = is_lower_uuid(F.col("doc.`report-id`")) & user.isNotNull() & (user != "")
+    key_ok = is_lower_uuid(F.col("doc.`report-id`")) & user.isNotNull() & (user != "") & is_json_string("body", "user-uuid")
     return parsed.withColumn("accepted", ~F.col("malformed") & key_ok).withColumn(
         "reason",
         F.when(F.col("malformed"), "malformed").when(~F.col("accepted"), "invalid_key"),
@@ -124,19 +126,24 @@ def _write_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("overwrite").parquet(path)
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one call of a job that was given no target."""
+    return f"{output_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
 def ingest_account_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Accepted account feed lines; with ``target``, also write documents and quarantine.
+    """Accepted account feed lines; documents and quarantine are written to ``target`` or a new folder.
 
     Writes ``<target>/accounts`` (accepted documents, accounts layout) and
     ``<target>/quarantine/account_feed``, both overwritten per drop.
     """
     feed = tables.account_feed(spark, source)
     parsed = parsed_account_feed(feed)
-    if target:
-        accepted_account_documents(feed).select(*schemas.ACCOUNTS.fieldNames()).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/accounts")
-        _write_quarantine(rejected_lines(parsed, "account_feed"), f"{target}/quarantine/account_feed")
+    target = target or new_folder(spark, "ingest_account_feed")
+    accepted_account_documents(feed).select(*schemas.ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(
+        f"{target}/accounts"
+    )
+    _write_quarantine(rejected_lines(parsed, "account_feed"), f"{target}/quarantine/account_feed")
     return parsed.where("accepted").select(
         "feed_offset", "landed_at",
         F.col("doc.uuid").alias("uuid"),
@@ -149,18 +156,18 @@ def ingest_account_feed(spark: SparkSession, source: str, target: str | None = N
 
 
 def ingest_report_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Accepted report feed lines; with ``target``, also write documents and quarantine.
+    """Accepted report feed lines; documents and quarantine are written to ``target`` or a new folder.
 
     Writes ``<target>/credit_reports`` (credit_reports layout, received_at set
     to landed_at) and ``<target>/quarantine/report_feed``.
     """
     feed = tables.report_feed(spark, source)
     parsed = parsed_report_feed(feed)
-    if target:
-        accepted_report_documents(feed).select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/credit_reports")
-        _write_quarantine(rejected_lines(parsed, "report_feed"), f"{target}/quarantine/report_feed")
+    target = target or new_folder(spark, "ingest_report_feed")
+    accepted_report_documents(feed).select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode("overwrite").parquet(
+        f"{target}/credit_reports"
+    )
+    _write_quarantine(rejected_lines(parsed, "report_feed"), f"{target}/quarantine/report_feed")
     return parsed.where("accepted").select(
         "feed_offset", "landed_at",
         F.col("doc.`report-id`").alias("report_id"),
@@ -248,7 +255,7 @@ def upsert_columns() -> list:
 
 
 def upsert_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Accounts merged with the accepted account feed; with ``target``, write the table.
+    """Accounts merged with the accepted account feed, written to ``target`` or a new folder.
 
     ``target`` must differ from ``source``: the merged table is written with
     overwrite, so a rerun on the same inputs gives the same table.
@@ -256,8 +263,10 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     merged = merge_account_versions(
         tables.accounts(spark, source), accepted_account_documents(tables.account_feed(spark, source))
     )
-    if target:
-        merged.select(*schemas.ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(target)
+    checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    target = target or new_folder(spark, "upsert_accounts")
+    merged.select(*schemas.ACCOUNTS.fieldNames()).write.mode("overwrite").parquet(target)
     return merged.select(*upsert_columns())
 
 
@@ -279,25 +288,28 @@ def new_report_documents(stored: DataFrame | list[DataFrame], accepted: DataFram
     return first.select("report_id", "_first.*")
 
 
-def append_new_reports(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+def append_new_reports(
+    spark: SparkSession, source: str, table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """New feed reports, appended once each to the credit report table.
 
-    Without ``table`` the new reports are computed against the source's
-    ``credit_reports`` and returned. With ``table`` (a credit_reports-layout
-    Parquet folder) they are computed against it, materialised to the
-    checkpoint folder, then appended; a second run finds them stored and adds
-    nothing.
+    With ``table`` (a credit_reports-layout Parquet folder) they are computed
+    against it, materialised to the checkpoint folder, then appended; a second
+    run finds them stored and adds nothing. Without it they are computed
+    against the source's ``credit_reports``, which stays as it is, and written to
+    ``reports`` in a new folder. Rejected lines go to ``quarantine``, by default
+    in a new folder.
     """
     stored = (
         spark.read.schema(schemas.CREDIT_REPORTS).parquet(table) if table else tables.credit_reports(spark, source)
     )
-    fresh = new_report_documents(
-        stored.select("report_id").distinct(), accepted_report_documents(tables.report_feed(spark, source))
-    )
-    if table:
-        checkpoint_dir(spark)
-        fresh = fresh.checkpoint(eager=True)
-        fresh.select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode("append").parquet(table)
+    feed = tables.report_feed(spark, source)
+    fresh = new_report_documents(stored.select("report_id").distinct(), accepted_report_documents(feed))
+    checkpoint_dir(spark)
+    fresh = fresh.checkpoint(eager=True)
+    folder = new_folder(spark, "append_new_reports")
+    fresh.select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode("append").parquet(table or f"{folder}/reports")
+    _write_quarantine(rejected_lines(parsed_report_feed(feed), "report_feed"), quarantine or f"{folder}/quarantine")
     return fresh.select("report_id", "user_uuid", "pulled_timestamp", "feed_offset", "landed_at")
 
 
@@ -306,16 +318,18 @@ def dedupe_credit_reports(spark: SparkSession, source: str, target: str | None =
 
     The earliest delivery is a ``min`` over a struct led by ``received_at``
     (rows equal in report id and received_at are identical), combined
-    map-side. With ``target`` the deduplicated table is written in the
-    credit_reports layout.
+    map-side. The deduplicated table is written in the credit_reports layout to
+    ``target`` or a new folder.
     """
     reports = tables.credit_reports(spark, source)
     rest = [c for c in schemas.CREDIT_REPORTS.fieldNames() if c not in ("report_id", "received_at")]
     kept = reports.groupBy("report_id").agg(
         F.min(F.struct("received_at", *rest)).alias("_first"), F.count(F.lit(1)).alias("copies")
     ).select("report_id", "_first.*", "copies")
-    if target:
-        kept.select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode("overwrite").parquet(target)
+    checkpoint_dir(spark)
+    kept = kept.checkpoint(eager=True)
+    target = target or new_folder(spark, "dedupe_credit_reports")
+    kept.select(*schemas.CREDIT_REPORTS.fieldNames()).write.mode("overwrite").parquet(target)
     return kept.select("report_id", "user_uuid", "pulled_timestamp", "received_at", "copies")
 
 
@@ -383,8 +397,8 @@ def partition_reports_by_month(
 
     Every row is written once, unchanged. The write uses dynamic partition
     overwrite: a rerun replaces the partitions it writes instead of appending.
-    Rows are sorted by month within each input partition, so every task
-    writes one file per month it holds and the rewrite needs no shuffle.
+    Rows are dealt by month into tasks of even size, large months to several,
+    so each month gets few files of a good size.
     """
     out = (target or output_root(spark) + "/credit_reports_by_month").rstrip("/")
     reports = tables.credit_reports(spark, source)
@@ -392,7 +406,7 @@ def partition_reports_by_month(
         "month", F.coalesce(pull_month("pulled_timestamp"), F.lit(UNKNOWN_MONTH))
     )
     (
-        with_month.sortWithinPartitions("month")
+        with_month.hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
