@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from scoreline import schemas
 from scoreline.session import checkpoint_dir, scratch_path
 
-BUCKET = "_bucket"
+BATCH = "batch_id"
 
 
 def stream_table(
@@ -68,37 +68,21 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value) -> None:
     )
 
 
-def merge_into_buckets(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    key: str,
-    merge: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Upsert ``updates`` into a Parquet table kept as hash buckets of ``key``.
-
-    Only the buckets the updates touch are read (their ids, at most
-    ``buckets``, become a partition filter on the scan), merged with the updates by
-    ``merge`` (candidate rows in, merged rows out, both in the table layout),
-    materialised to the checkpoint folder, and written back with dynamic
-    partition overwrite. ``merge`` must be idempotent and order-independent,
-    so replaying a micro-batch after a failure leaves the same table.
+def write_batch(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as its own partition of ``table``.
+
+    Only a replay of the same batch replaces that partition, so a write cut
+    short loses nothing: the restarted stream repeats the batch. Readers merge
+    the batches, which every keyed table here can do in any order.
     """
-    staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    candidates = staged
-    if table_exists(spark, table):
-        # At most ``buckets`` ids: a literal filter lets the scan prune partitions.
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-        existing = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        candidates = existing.unionByName(staged)
-    checkpoint_dir(spark)
-    merged = merge(candidates.drop(BUCKET))
-    merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+    overwrite_partition(updates, table, BATCH, batch_id)
+
+
+def compact(spark: SparkSession, table: str, target: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the merged batches of ``table`` as a single batch of the new table ``target``.
+
+    For a stopped stream. ``table`` stays as it is; restart the stream with ``target`` once this returns.
+    """
+    batches = spark.read.parquet(table)
+    last = batches.agg(F.max(BATCH)).first()[0]
+    write_batch(merge(batches.drop(BATCH)), target, last)

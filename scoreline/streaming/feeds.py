@@ -6,8 +6,8 @@
   keyed account table, newest version per user winning.
 
 Both write through ``foreachBatch``: quarantines into partitions owned by one
-micro-batch, results into keyed tables rewritten per touched hash bucket with
-idempotent merges, so a batch replayed after a failure leaves the same rows.
+micro-batch, and so are the results, whose batches are merged on reading. A batch
+replayed after a failure replaces its own partitions only.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline import schemas
 from scoreline.plans.ingest import (
     APPEND_NEW_REPORTS_SQL,
     UPSERT_ACCOUNTS_SQL,
@@ -33,15 +34,15 @@ from scoreline.plans.ingest import (
 )
 from scoreline.sources import tables
 from scoreline.streaming.common import (
+    BATCH,
     locations,
-    merge_into_buckets,
     overwrite_partition,
     run_available,
     stream_table,
     table_exists,
+    write_batch,
 )
 
-BATCH = "batch_id"
 APPENDED_COLUMNS = ["report_id", "user_uuid", "pulled_timestamp", "feed_offset", "landed_at"]
 
 
@@ -57,17 +58,15 @@ def first_line_per_report(candidates: DataFrame) -> DataFrame:
 
 def start_stream_report_ingest(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
+    max_files_per_trigger: int | None = None, available_now: bool = False,
 ):
-    """Add each new report id once to the keyed table ``output/reports``.
+    """Append new reports to ``output/reports``, in the credit_reports layout with the feed position added.
 
     Per micro-batch: rejected lines go to ``output/quarantine`` (the batch's
     own partition); accepted lines whose id is not stored in
-    ``credit_reports`` are merged into the reports table by hash bucket of
-    report id, keeping the line with the lowest feed offset per id. The merge
-    is idempotent and does not depend on arrival order, so replays and late
-    or out-of-order files give the same table, and a batch reads only the
-    buckets its ids fall in. The stored ids are deduplicated, hash-partitioned
+    ``credit_reports`` are stored as the batch's own partition, the first line per
+    id. ``ingested_reports`` keeps the first line of all batches, so replays and late
+    or out-of-order files give the same reports. The stored ids are deduplicated, hash-partitioned
     by report id and persisted once per start, so each micro-batch shuffles
     only its own lines against them.
     """
@@ -82,7 +81,7 @@ def start_stream_report_ingest(
         parsed = parsed_report_feed(batch)
         overwrite_partition(rejected_lines(parsed, "report_feed"), f"{output}/quarantine", BATCH, batch_id)
         fresh = new_report_documents(stored_ids, accepted_report_documents(batch)).drop("score_block_count")
-        merge_into_buckets(spark, fresh, reports_path, "report_id", first_line_per_report, buckets)
+        write_batch(fresh.select(*schemas.CREDIT_REPORTS.fieldNames(), "feed_offset", "landed_at"), reports_path, batch_id)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     if available_now:
@@ -93,10 +92,14 @@ def start_stream_report_ingest(
     return writer.start()
 
 
+def ingested_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The reports that the stream has added, once each, with their feed position."""
+    return first_line_per_report(spark.read.parquet(f"{output}/reports").drop(BATCH))
+
+
 def report_ingest_result(spark: SparkSession, output: str) -> DataFrame:
-    path = f"{output}/reports"
     try:
-        return spark.read.parquet(path).select(*APPENDED_COLUMNS)
+        return ingested_reports(spark, output).select(*APPENDED_COLUMNS)
     except AnalysisException:
         return spark.createDataFrame(
             [], "report_id string, user_uuid string, pulled_timestamp string, "
@@ -119,23 +122,22 @@ def stream_report_ingest(
 
 def start_stream_account_upserts(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
+    max_files_per_trigger: int | None = None, available_now: bool = False,
 ):
     """Upsert accepted account lines into the keyed table ``output/accounts``.
 
-    The table holds the winning version of every uuid, deleted winners
-    included so that a stale line can never bring a deleted user back. It is
-    seeded once from the stored accounts (``output/seeded`` marks a finished
-    seed); each micro-batch then merges its accepted lines into the buckets it
-    touches. Rejects go to ``output/quarantine``.
+    The table holds each batch's winning version of a uuid, deleted winners
+    included so that a stale line can never bring a deleted user back; the
+    winner over all batches is found on reading. The stored accounts are the
+    batch before the first (``output/seeded`` marks its end). Rejects go to
+    ``output/quarantine``.
     """
     table = f"{output}/accounts"
     seeded = f"{output}/seeded"
     if not table_exists(spark, seeded):
-        # The seed is an ordinary idempotent merge, so repeating it after a
-        # failure part-way through is harmless; the marker is written last.
+        # Repeating the seed after a failure part-way through replaces it; the marker is written last.
         seed = account_winners(account_candidates(tables.accounts(spark, source), None))
-        merge_into_buckets(spark, seed, table, "uuid", account_winners, buckets)
+        write_batch(seed, table, -1)
         spark.range(1).write.mode("overwrite").parquet(seeded)
     feed = stream_table(spark, source, "account_feed", max_files_per_trigger)
 
@@ -143,7 +145,7 @@ def start_stream_account_upserts(
         parsed = parsed_account_feed(batch)
         overwrite_partition(rejected_lines(parsed, "account_feed"), f"{output}/quarantine", BATCH, batch_id)
         updates = account_winners(account_candidates(None, accepted_account_documents(batch)))
-        merge_into_buckets(spark, updates, table, "uuid", account_winners, buckets)
+        write_batch(updates, table, batch_id)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
@@ -152,7 +154,7 @@ def start_stream_account_upserts(
 
 
 def account_upserts_result(spark: SparkSession, output: str) -> DataFrame:
-    winners = spark.read.parquet(f"{output}/accounts").drop("_bucket")
+    winners = account_winners(spark.read.parquet(f"{output}/accounts"))
     return live_accounts(winners).select(*upsert_columns())
 
 

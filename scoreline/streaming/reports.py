@@ -25,10 +25,10 @@ from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import bank_columns, score_rows
 from scoreline.streaming.common import (
     locations,
-    merge_into_buckets,
     run_available,
     stream_table,
     table_exists,
+    write_batch,
 )
 
 # --- running average -------------------------------------------------------------
@@ -80,33 +80,26 @@ def stream_average_score(
 
 # --- latest-score histogram ----------------------------------------------------------
 
-LATEST_BAND_COLUMNS = ["user_uuid", "pulled_timestamp", "batch_id", "band", "rows"]
-
-
 def merge_latest_bands(candidates: DataFrame) -> DataFrame:
-    """Per user, the band counts at the greatest pull time seen; idempotent and order-free.
+    """Per user, the band counts at the greatest pull time seen, in whatever order batches came.
 
-    Counts arrive per (user, pull time, batch, band). Rows older than the
-    user's greatest pull time are dropped, equal ones kept, and a batch seen
-    twice (a replay) contributes once, because its rows are identical.
+    Counts arrive per (user, pull time, band) from each batch. Rows older than
+    the user's greatest pull time are dropped, equal ones added up.
     """
     kept = latest_per_key(candidates, "user_uuid", "pulled_timestamp")
-    return kept.groupBy("user_uuid", "pulled_timestamp", "batch_id", "band").agg(
-        F.max("rows").alias("rows")
-    )
+    return kept.groupBy("user_uuid", "pulled_timestamp", "band").agg(F.sum("rows").alias("rows"))
 
 
 def start_stream_score_distribution(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
+    max_files_per_trigger: int | None = None, available_now: bool = False,
 ):
-    """Keep per-user latest band counts in the keyed table ``output`` (hash buckets of users).
+    """Keep per-user latest band counts in the table ``output``, a partition for each batch.
 
     Each micro-batch reduces its score rows to counts per (user, pull time,
-    band) at the user's newest pull time within the batch, tags them with the
-    batch id, and merges them into the buckets of the users it touches; a
-    newer pull time replaces a user's counts, an equal one adds to them, an
-    older one changes nothing. Everything runs in the JVM.
+    band) at the user's newest pull time within the batch. When the batches are
+    merged on reading, a newer pull time replaces a user's counts, an equal one
+    adds to them, an older one changes nothing. Everything runs in the JVM.
     """
     reports = stream_table(spark, source, "credit_reports", max_files_per_trigger)
     rows = score_rows(reports).where(
@@ -114,12 +107,9 @@ def start_stream_score_distribution(
     ).select("user_uuid", "pulled_timestamp", band_index(score_band_value("score")).alias("band"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("user_uuid", "pulled_timestamp", "band").agg(
-            F.count(F.lit(1)).alias("rows")
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        merge_into_buckets(
-            spark, counts.select(*LATEST_BAND_COLUMNS), output, "user_uuid", merge_latest_bands, buckets
-        )
+        newest = latest_per_key(batch, "user_uuid", "pulled_timestamp")
+        counts = newest.groupBy("user_uuid", "pulled_timestamp", "band").agg(F.count(F.lit(1)).alias("rows"))
+        write_batch(counts, output, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
@@ -130,7 +120,7 @@ def start_stream_score_distribution(
 def score_distribution_result(spark: SparkSession, output: str) -> DataFrame:
     """Fourteen rows: the kept band counts of all users, zero-filled."""
     if table_exists(spark, output):
-        kept = spark.read.parquet(output).where(F.col("band").isNotNull())
+        kept = merge_latest_bands(spark.read.parquet(output)).where(F.col("band").isNotNull())
         counts = kept.groupBy(F.col("band").alias(BAND)).agg(F.sum("rows").alias("measure"))
     else:
         counts = spark.createDataFrame([], f"{BAND} int, measure bigint")
@@ -163,16 +153,16 @@ def merge_latest_bank_rows(candidates: DataFrame) -> DataFrame:
 
 def start_stream_latest_bank_per_user(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = False, buckets: int = 64,
+    max_files_per_trigger: int | None = None, available_now: bool = False,
 ):
-    """Upsert each batch's reports into the per-user latest-bank table at ``table``."""
+    """Keep each batch's latest bank rows per user in the table at ``table``, merged on reading."""
     reports = stream_table(spark, source, "credit_reports", max_files_per_trigger)
     rows = reports.where(
         F.col("user_uuid").isNotNull() & F.col("pulled_timestamp").isNotNull()
     ).select("user_uuid", "report_id", "pulled_timestamp", *bank_columns())
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_buckets(spark, batch, table, "user_uuid", merge_latest_bank_rows, buckets)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(merge_latest_bank_rows(batch), table, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
@@ -182,7 +172,7 @@ def start_stream_latest_bank_per_user(
 
 def latest_bank_result(spark: SparkSession, table: str) -> DataFrame:
     if table_exists(spark, table):
-        return spark.read.parquet(table).select(*LATEST_BANK_COLUMNS)
+        return merge_latest_bank_rows(spark.read.parquet(table)).select(*LATEST_BANK_COLUMNS)
     return spark.createDataFrame(
         [], "user_uuid string, report_id string, pulled_timestamp string, "
         "active_accounts string, outstanding_balance string",
@@ -201,6 +191,9 @@ def stream_latest_bank_per_user(
 
 # --- distinct reports per pull day -------------------------------------------------------
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream_daily_report_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -209,7 +202,8 @@ def start_stream_daily_report_counts(
     """Count distinct report ids per UTC pull day; the day table is rewritten per batch.
 
     Deduplication state holds every (day, report id) seen, with no watermark,
-    because reports landing months late must still count in their pull day.
+    because reports landing months late must still count in their pull day. That
+    state lives on the executors' disks (RocksDB), not in their memory.
     """
     reports = stream_table(spark, source, "credit_reports", max_files_per_trigger)
     dated = reports.where(pulled_at("pulled_timestamp").isNotNull()).select(
@@ -223,9 +217,12 @@ def start_stream_daily_report_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(output))
     )
-    if available_now:
-        return run_available(writer)
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the setting that it starts with
+    try:
+        return run_available(writer) if available_now else writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def daily_counts_result(spark: SparkSession, output: str) -> DataFrame:
