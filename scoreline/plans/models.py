@@ -7,11 +7,10 @@ training table grows with the number of users, not with report history.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +19,15 @@ from scoreline.functions.text import normalise_bank, normalise_status, strip_ws
 from scoreline.plans.analytics import SIGNED_DECIMAL, UNSIGNED_INTEGER
 from scoreline.plans.extracts import latest_reports_of, latest_score_rows_of
 from scoreline.plans.profiles import current_profiles
+from scoreline.session import checkpoint_dir
 from scoreline.sources import tables
 
 CATEGORICAL = ["status_f", "residence_f", "salary_type_f", "bank_f"]
 NUMERIC = ["salary_log", "birth_year", "has_salary"]
 SEED = 7
-FOLDS = 3
+HASHED_FEATURES = 1024
+#: Least drop in Gini impurity for a split; chance gives less on any sizeable number of users.
+MIN_GAIN = 0.01
 
 
 def _latest_mean_scores(reports: DataFrame) -> DataFrame:
@@ -52,100 +54,47 @@ def user_features(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _feature_pipeline() -> Pipeline:
-    """Index and one-hot encode the categorical attributes, then assemble all features."""
-    indexer = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features"
-    )
-    return Pipeline(stages=[indexer, encoder, assembler])
-
-
-def _accuracy(predicted: DataFrame) -> float:
-    return predicted.agg(F.avg((F.col("actual_band") == F.col("predicted_band")).cast("double"))).first()[0]
-
-
 def score_band_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Predict the band of each held-out user's latest score from account attributes.
 
-    Users whose uuid ends in '0' or '1' are held out. A decision tree is
-    compared, by three-fold validation on the other users, with predicting
-    the most common training band; it is used only when its mean gain exceeds
-    two standard errors, so weak attributes fall back to the majority band
-    instead of making predictions worse. Features are encoded once (the
-    encoding uses attributes only, never labels) and the encoded per-user
-    table is persisted for the passes training makes over it.
+    Users whose uuid ends in '0' or '1' are held out; a decision tree learns from
+    the others. It splits only where that tells clearly more about the band
+    (``MIN_GAIN``), so attributes without bearing leave it at the most common band.
+    Names are hashed into a fixed number of features.
     """
+    checkpoint_dir(spark)
     scores = _latest_mean_scores(tables.credit_reports(spark, source))
-    users = (
-        user_features(tables.accounts(spark, source)).join(scores, "user_uuid")
-        .withColumn("actual_band", band_of_value("latest_score"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    held_out = F.substring("user_uuid", -1, 1).isin("0", "1")
+    users = user_features(tables.accounts(spark, source)).join(scores, "user_uuid")
     encoded = (
-        _feature_pipeline().fit(users).transform(users)
-        .select("user_uuid", "actual_band", "features", held_out.alias("_held_out"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        FeatureHasher(inputCols=CATEGORICAL + NUMERIC, outputCol="features", numFeatures=HASHED_FEATURES)
+        .transform(users)
+        .select(
+            "user_uuid",
+            band_of_value("latest_score").alias("actual_band"),
+            "features",
+            F.substring("user_uuid", -1, 1).isin("0", "1").alias("_held_out"),
+        )
+        .checkpoint(eager=True)
     )
-    train = encoded.where(~F.col("_held_out"))
-    test = encoded.where(F.col("_held_out"))
-    labels = StringIndexer(inputCol="actual_band", outputCol="label", handleInvalid="keep").fit(train)
-    train = labels.transform(train)
-    to_band = F.try_element_at(
-        F.array(*[F.lit(b) for b in labels.labels]), F.col("prediction").cast("int") + 1
+    test = encoded.where("_held_out")
+    labels = StringIndexer(inputCol="actual_band", outputCol="label", handleInvalid="skip").fit(encoded.where("not _held_out"))
+    if not labels.labels:
+        return test.select("user_uuid", "actual_band", F.lit(None).cast("string").alias("predicted_band"))
+    tree = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=20, minInfoGain=MIN_GAIN, seed=SEED)
+    model = tree.fit(labels.transform(encoded.where("not _held_out")))
+    bands = F.array(*[F.lit(band) for band in labels.labels])
+    return model.transform(test).select(
+        "user_uuid", "actual_band", F.get(bands, F.col("prediction").cast("int")).alias("predicted_band")
     )
 
-    def fit(df: DataFrame):
-        return DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=20, seed=SEED).fit(df)
-
-    def majority_of(df: DataFrame):
-        top = (
-            df.groupBy("actual_band").count()
-            .orderBy(F.desc("count"), F.asc("actual_band")).limit(1)
-            .select("actual_band")
-        )
-        return top.scalar()
-
-    # k-fold comparison with the majority band: the tree must gain more than
-    # two standard errors of the validation accuracy to be kept.
-    folds = train.randomSplit([1.0] * FOLDS, seed=SEED)
-    gain, checked = 0.0, 0
-    for i, fold in enumerate(folds):
-        rest = None
-        for j, other in enumerate(folds):
-            if j != i:
-                rest = other if rest is None else rest.unionByName(other)
-        n = fold.count()
-        if n == 0:
-            continue
-        tree_acc = _accuracy(fit(rest).transform(fold).withColumn("predicted_band", to_band)) or 0.0
-        base_acc = _accuracy(fold.withColumn("predicted_band", majority_of(rest))) or 0.0
-        gain += (tree_acc - base_acc) * n
-        checked += n
-    mean_gain = gain / checked if checked else 0.0
-    stderr = (0.25 / checked) ** 0.5 if checked else 1.0
-    if mean_gain > 2 * stderr:
-        predicted = fit(train).transform(test).withColumn("predicted_band", to_band)
-    else:
-        predicted = test.withColumn("predicted_band", majority_of(train))
-    encoded.unpersist()
-    users.unpersist()
-    return predicted.select("user_uuid", "actual_band", "predicted_band")
-
 
 def user_risk_segments(spark: SparkSession, source: str, k: int = 4) -> DataFrame:
     """K-means segments of users by latest score, active bank accounts and balance.
 
     Per user: mean numeric latest score, and the means of the readable active
     account counts and balances of the latest reports. Users lacking any of
-    the three are left out. Features are standardised before clustering.
+    the three are left out. Features are standardised before clustering. The
+    current employment status is added to describe the segments.
     """
     reports = tables.credit_reports(spark, source)
     scores = _latest_mean_scores(reports)
@@ -161,14 +110,17 @@ def user_risk_segments(spark: SparkSession, source: str, k: int = 4) -> DataFram
     )
     users = scores.join(bank, "user_uuid").dropna(
         subset=["latest_score", "active_accounts", "outstanding_balance"]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    status = user_features(tables.accounts(spark, source)).select("user_uuid", F.col("status_f").alias("employment_status"))
+    checkpoint_dir(spark)
+    users = users.join(status, "user_uuid", "left").checkpoint(eager=True)
     assembler = VectorAssembler(
         inputCols=["latest_score", "active_accounts", "outstanding_balance"], outputCol="raw"
     )
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(users)
-    users.unpersist()
     return model.transform(users).select(
-        "user_uuid", F.col("segment").cast("int"), "latest_score", "active_accounts", "outstanding_balance"
+        "user_uuid", F.col("segment").cast("int"), "latest_score", "active_accounts", "outstanding_balance",
+        "employment_status",
     )

@@ -17,7 +17,7 @@ from scoreline.functions.text import strip_ws
 from scoreline.operators.checks import distinct_with_null, key_coverage
 from scoreline.plans import sql_fragments as q
 from scoreline.plans.extracts import DELPHI, latest_score_rows_of, score_rows
-from scoreline.plans.reports import bank_enrichment_report
+from scoreline.plans.reports import bank_enrichment_report, employment_status_report, score_distribution_report
 from scoreline.sources import tables
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -40,32 +40,25 @@ def report_key_counts(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_score_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Distribution total against distinct users among latest score rows.
 
-    Both numbers come from one pass over the latest score rows: the
-    distribution's total is the number of rows of known users whose score
-    falls in a band, which is what its fourteen measures add up to.
+    The total is the sum of the report's own measures, so a fault in the report shows.
     """
-    latest = latest_score_rows_of(tables.credit_reports(spark, source))
-    banded = band_index(score_band_value("score")).isNotNull() & F.col("user_uuid").isNotNull()
-    totals = latest.agg(
-        F.coalesce(distinct_with_null("user_uuid"), F.lit(0)).cast("bigint").alias("expected"),
-        F.count(F.when(banded, 1)).cast("bigint").alias("actual"),
+    reports = tables.credit_reports(spark, source)
+    expected = latest_score_rows_of(reports).agg(
+        F.coalesce(distinct_with_null("user_uuid"), F.lit(0)).cast("bigint").alias("expected")
     )
+    actual = score_distribution_report(reports, _EPOCH).agg(F.sum("measure").cast("bigint").alias("actual"))
+    totals = expected.withColumn("actual", actual.scalar())
     return totals.withColumn("ok", F.col("expected") == F.col("actual"))
 
 
 def reconcile_employment_status(spark: SparkSession, source: str) -> DataFrame:
-    """Employment-status total against distinct account users, in one pass.
-
-    The status report's total is the number of distinct (status, uuid)
-    pairs, so both numbers are aggregates over those pairs.
-    """
-    pairs = tables.accounts(spark, source).select(
-        F.col("account.user.employmentStatus").alias("status"), "uuid"
-    ).distinct()
-    totals = pairs.agg(
-        F.count_distinct("uuid").cast("bigint").alias("expected"),
-        F.count(F.lit(1)).cast("bigint").alias("actual"),
+    """Employment-status total, summed from the report itself, against distinct account users."""
+    accounts = tables.accounts(spark, source)
+    expected = accounts.agg(F.count_distinct("uuid").cast("bigint").alias("expected"))
+    actual = employment_status_report(accounts, _EPOCH).agg(
+        F.coalesce(F.sum("user_count"), F.lit(0)).cast("bigint").alias("actual")
     )
+    totals = expected.withColumn("actual", actual.scalar())
     return totals.withColumn("ok", F.col("expected") == F.col("actual"))
 
 
