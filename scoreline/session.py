@@ -64,6 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
+        if not sc.master.startswith("local") and not spark.conf.get("spark.scoreline.output.dir", None):
+            raise ValueError("set spark.checkpoint.dir, or spark.scoreline.output.dir, to a folder that all executors share")
         directory = output_root(spark) + "/checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(directory)
