@@ -186,7 +186,7 @@ def test_risk_segment_features_match_sql(spark, data_dir):
       SELECT s.user_uuid, s.latest_score, b.active_accounts, b.outstanding_balance FROM s JOIN b USING (user_uuid)
       WHERE s.latest_score IS NOT NULL AND b.active_accounts IS NOT NULL AND b.outstanding_balance IS NOT NULL
     """
-    out = models.user_risk_segments(spark, src).drop("segment")
+    out = models.user_risk_segments(spark, src).drop("segment", "employment_status")
     assert_same_rows(out, duck(src), sql)
 
 

@@ -112,3 +112,58 @@ def test_month_partitions_are_replaced_on_rerun(spark, data_dir, tmp_path):
     per_month = {r.month: r["count"] for r in written.groupBy("month").count().collect()}
     assert per_month == {r.month: r.rows for r in summary}
     assert "unknown" in per_month
+
+
+def test_jobs_without_a_target_write_to_a_folder_of_their_own(spark, data_dir, tmp_path):
+    source = f"{data_dir}/odd"
+    written = {
+        "ingest_account_feed": ["accounts", "quarantine/account_feed"],
+        "ingest_report_feed": ["credit_reports", "quarantine/report_feed"],
+        "upsert_accounts": ["."],
+        "append_new_reports": ["reports", "quarantine"],
+        "dedupe_credit_reports": ["."],
+    }
+    spark.conf.set("spark.scoreline.output.dir", str(tmp_path))
+    try:
+        for name, parts in written.items():
+            n = getattr(ingest, name)(spark, source).count()
+            assert getattr(ingest, name)(spark, source).count() == n
+            folders = list(tmp_path.glob(f"{name}-*"))
+            assert len(folders) == 2
+            for folder in folders:
+                assert spark.read.parquet(str(folder / parts[0])).count() == n
+                assert all(spark.read.parquet(str(folder / part)).count() > 0 for part in parts)
+    finally:
+        spark.conf.unset("spark.scoreline.output.dir")
+
+
+def test_only_one_strict_json_object_with_a_text_user_is_accepted(spark):
+    """The lines are made up for the test."""
+    from datetime import datetime
+
+    report = '"report-id":"0a000000-0000-4000-8000-000000000001"'
+    lines = {
+        f'{{{report},"user-uuid":"u"}}': None,
+        f'{{{report},"user-uuid":12345}}': "invalid_key",
+        f'{{{report},"user-uuid":true}}': "invalid_key",
+        f'{{{report},"user-uuid":{{"x":1}}}}': "invalid_key",
+        f'{{{report},"user-uuid":""}}': "invalid_key",
+        f'{{{report}}}': "invalid_key",
+        "{'a':1}": "malformed",
+        '{"a":1}],[{"b":2}': "malformed",
+        '{"a":1} x}': "malformed",
+        "": "malformed",
+    }
+    feed = spark.createDataFrame(
+        [(i, "f", datetime(2024, 1, 1), line) for i, line in enumerate(lines)],
+        "feed_offset long, file_path string, landed_at timestamp, body string",
+    )
+    assert {r.body: r.reason for r in ingest.parsed_report_feed(feed).collect()} == lines
+
+
+def test_keys_in_another_case_are_found_when_the_layout_is_inferred(spark, tmp_path):
+    from scoreline.sources.json_docs import read_json_inferred
+
+    (tmp_path / "one.json").write_text('{"Report-ID": "r1", "report": {"scoreblock": {"delphi": [{"score": "5"}]}}}')
+    row = read_json_inferred(spark, str(tmp_path)).select("`report-id`", "report.ScoreBlock.Delphi.Score").first()
+    assert tuple(row) == ("r1", ["5"])

@@ -185,8 +185,7 @@ def _median(xs):
     return (xs[(n - 1) // 2] + xs[n // 2]) / 2
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_exact_median_matches_brute_force_with_ties_and_small_groups(spark, accuracy):
+def test_exact_median_matches_brute_force_with_ties_and_small_groups(spark):
     import random
 
     rng = random.Random(5)
@@ -197,7 +196,7 @@ def test_exact_median_matches_brute_force_with_ties_and_small_groups(spark, accu
     df = spark.createDataFrame(rows, "g string, v double")
     from scoreline.operators.quantiles import exact_median
 
-    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", accuracy).collect()}
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v").collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -215,18 +214,31 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(100 * 1024**4) == 100_000
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_left_join_with_hot_right_keys_matches_a_plain_join(spark, limit):
-    from scoreline.operators.skew import left_join_hot_right
+def test_previous_values_of_a_long_key_equal_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
 
-    left = spark.createDataFrame(
-        [("hot", 1), ("hot", 2), ("cold", 3), ("lonely", 4), (None, 5), ("hot2", 6)], "k string, a int"
-    )
-    right = spark.createDataFrame(
-        [("hot", "x")] * 30 + [("cold", "y"), ("cold", "z"), (None, "n"), ("orphan", "o")], "k string, b string"
-    )
-    hot = spark.createDataFrame([("hot",), ("hot2",), (None,)], "k string")
-    got = left_join_hot_right(left, right, "k", hot, max_broadcast_rows=limit)
-    want = left.join(right, "k", "left").select("k", "a", "b")
-    assert got.columns == ["k", "a", "b"]
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    from scoreline.operators.sequence import with_previous
+
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.lit("one").alias("k"), (F.xxhash64("id") % 1_000_003).alias("x"), "id", F.hash("id").cast("string").alias("other")
+    ).select("k", F.struct("x", "id").alias("at"), "other")
+    got = with_previous(rows, "k", "at", "before", value="other", partitions=8)
+    expected = rows.withColumn("before", F.lag("other").over(Window.partitionBy("k").orderBy("at")))
+    assert got.exceptAll(expected).count() == 0
+    assert got.count() == 200_000
+
+
+def test_latest_rows_of_a_key_with_many_ties(spark):
+    from pyspark.sql import functions as F
+
+    from scoreline.operators.latest import latest_per_key
+
+    rows = spark.range(150_000).select(
+        F.lit("heavy").alias("k"), F.when(F.col("id") < 100_000, "2").otherwise("1").alias("at")
+    ).union(spark.createDataFrame([("light", "1"), ("light", "0"), (None, "5")], "k string, at string"))
+    latest = latest_per_key(rows, "k", "at")
+    assert {(r.k, r.at): r["count"] for r in latest.groupBy("k", "at").count().collect()} == {
+        ("heavy", "2"): 100_000, ("light", "1"): 1, (None, "5"): 1
+    }
+    assert latest.columns == ["k", "at"]

@@ -37,8 +37,8 @@ values = st.lists(st.tuples(st.sampled_from(["g1", "g2"]), st.one_of(st.none(),
 
 
 @SETTINGS
-@given(rows=values, accuracy=st.sampled_from([4, 100, 10_000]))
-def test_exact_median_equals_brute_force(spark, rows, accuracy):
+@given(rows=values)
+def test_exact_median_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, v int")
     groups = {}
     for g, v in rows:
@@ -48,7 +48,7 @@ def test_exact_median_equals_brute_force(spark, rows, accuracy):
     for g, xs in groups.items():
         xs = sorted(xs)
         expected[g] = (len(xs), (xs[(len(xs) - 1) // 2] + xs[len(xs) // 2]) / 2)
-    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", accuracy).collect()}
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v").collect()}
     assert got == expected
 
 
@@ -94,15 +94,6 @@ def test_lookup_join_equals_plain_join(spark, facts, lookup_keys, min_rows, how)
     hot=st.sets(join_keys),
     limit=st.sampled_from([0, 100]),
 )
-def test_left_join_hot_right_equals_plain_join(spark, left, right, hot, limit):
-    from scoreline.operators.skew import left_join_hot_right
-
-    lf = spark.createDataFrame(left, "k string, a int")
-    rf = spark.createDataFrame(right, "k string, b int")
-    hf = spark.createDataFrame([(k,) for k in hot], "k string") if hot else None
-    got = left_join_hot_right(lf, rf, "k", hf, max_broadcast_rows=limit)
-    want = lf.join(rf, "k", "left").select("k", "a", "b")
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
 @SETTINGS

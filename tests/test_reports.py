@@ -72,7 +72,7 @@ def test_csv_reports_append_per_batch_and_rerun_does_not_duplicate(spark, edge,
     folder = os.path.join(target, "report_score_distribution")
     batches = sorted(os.listdir(folder))
     assert [b for b in batches if b.startswith("batch=")] == [
-        "batch=20240506T070809123Z", "batch=20240507T000000000Z"]
+        "batch=20240506T070809123000Z", "batch=20240507T000000000000Z"]
     written = spark.read.option("header", True).csv(folder)
     assert written.count() == 28
     per_batch = written.groupBy("batch").count().collect()
@@ -119,15 +119,32 @@ def test_reports_on_dirty_tables_match_their_parts(spark, data_dir, tmp_path):
     assert all(all_history[k] >= dist[k] for k in dist)
 
 
-def test_mean_of_inline_scores(spark, tmp_path):
-    """One user, five made-up reports with one score each: the mean is 208.6."""
+def test_mean_leaves_out_unreadable_scores(spark, tmp_path):
+    """Made-up reports: several blocks count one by one, text that is no number doesn't count."""
     from tests.fixtures import _report
 
-    rows = [_report(f"r{t}", "u", str(t), [s], "1", "1") for t, s in
-            [(1, "700"), (2, "23"), (3, "200"), (5, "0"), (4, "120")]]
+    rows = [
+        _report("a", "u", "2024-01-05", ["640", "N/A"], "1", "1"),
+        _report("b", "v", "2024-02-07", ["415.5", "", "310"], "1", "1"),
+        _report("c", "w", "2023-11-30", [], "1", "1"),
+    ]
     src = write_source(spark, str(tmp_path / "src"), [], rows)
     got = reports.report_average_score(spark, src, str(tmp_path / "out"), BATCH).first()
-    assert got.average_credit_score == pytest.approx(208.6)
+    assert got.average_credit_score == pytest.approx((640 + 415.5 + 310) / 3)
+
+
+def test_runs_a_microsecond_apart_are_two_batches(spark, edge, tmp_path):
+    from datetime import timedelta
+
+    from scoreline import schemas
+    from scoreline.sources.report_sink import read_report_csv
+
+    first = BATCH.replace(microsecond=123456)
+    for time in (first, first + timedelta(microseconds=1)):
+        got = reports.report_average_score(spark, edge, str(tmp_path), time).first()
+        assert got.batch_timestamp == _naive(time)
+    back = read_report_csv(spark, os.path.join(str(tmp_path), "report_average_score"), schemas.AVERAGE_SCORE_REPORT)
+    assert sorted(r.batch_timestamp for r in back.collect()) == [_naive(first), _naive(first + timedelta(microseconds=1))]
 
 
 def test_three_accounts_give_three_statuses_one_unknown(spark, tmp_path):
@@ -211,7 +228,7 @@ def test_written_reports_read_back_with_their_layouts(spark, data_dir, tmp_path)
     back = read_report_csv(spark, os.path.join(target, "report_score_distribution"), schemas.SCORE_DISTRIBUTION_REPORT)
     assert back.columns == computed.columns + ["batch"]
     assert sorted(back.drop("batch").collect()) == sorted(computed.collect())
-    assert {r.batch for r in back.select("batch").distinct().collect()} == {"20240506T070809123Z"}
+    assert {r.batch for r in back.select("batch").distinct().collect()} == {"20240506T070809123000Z"}
 
 
 def test_csv_keeps_padded_and_cased_statuses_apart(spark, tmp_path):
@@ -237,7 +254,7 @@ def test_bank_enrichment_on_the_hot_key_path_matches_sql(spark, data_dir, tmp_pa
     from scoreline.sources import tables
 
     report = reports.bank_enrichment_report(
-        tables.accounts(spark, source), tables.credit_reports(spark, source), BATCH, split_heavy_ties=True
+        tables.accounts(spark, source), tables.credit_reports(spark, source), BATCH
     )
     assert_same_rows(report.drop("batch_timestamp"), duck(source), reports.BANK_ENRICHMENT_REPORT_SQL)
 

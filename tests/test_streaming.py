@@ -100,38 +100,51 @@ def test_replaying_a_batch_adds_nothing(spark, data_dir, tmp_path):
 def test_an_interrupted_seed_is_completed_on_restart(spark, data_dir, tmp_path):
     """A table holding only part of the seed (as after a failed first start) is completed."""
     from scoreline.plans.ingest import account_candidates, account_winners
-    from scoreline.streaming.common import merge_into_buckets
+    from scoreline.streaming.common import write_batch
 
     source = f"{data_dir}/odd"
     out = str(tmp_path / "out")
     stored = spark.read.parquet(f"{source}/accounts.parquet")
     partial = account_winners(account_candidates(stored.where("uuid < '8'"), None))
-    merge_into_buckets(spark, partial, f"{out}/accounts", "uuid", account_winners)
+    write_batch(partial, f"{out}/accounts", -1)
     feeds.start_stream_account_upserts(spark, source, out, str(tmp_path / "ck"), available_now=True)
     assert_same_rows(feeds.account_upserts_result(spark, out), duck(source), feeds.STREAM_ACCOUNT_UPSERTS_SQL)
 
 
-def test_bucket_merge_is_idempotent_and_order_free(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from scoreline.streaming.common import merge_into_buckets
-
-    def keep_max(c):
-        return c.groupBy("k").agg(F.max("v").alias("v"))
-
-    a = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v long")
-    b = spark.createDataFrame([(f"k{i}", 100 - i) for i in range(0, 50, 5)] + [("new", 7)], "k string, v long")
-    one, two = str(tmp_path / "one"), str(tmp_path / "two")
-    for batch in (a, b, b):
-        merge_into_buckets(spark, batch, one, "k", keep_max, buckets=8)
-    for batch in (b, a):
-        merge_into_buckets(spark, batch, two, "k", keep_max, buckets=8)
-    got_one = sorted(spark.read.parquet(one).select("k", "v").collect())
-    got_two = sorted(spark.read.parquet(two).select("k", "v").collect())
-    assert got_one == got_two
-    expected = {f"k{i}": max(i, 100 - i) if i % 5 == 0 else i for i in range(50)}
-    expected["new"] = 7
-    assert dict((r.k, r.v) for r in got_one) == expected
+@pytest.mark.parametrize("name", ["stream_report_ingest", "stream_account_upserts", "stream_latest_bank_per_user", "stream_score_distribution"])
+def test_a_batch_lost_in_a_stop_is_written_again(spark, data_dir, tmp_path, name):
+    """A stop during the last batch's write: its partition is gone and its commit missing."""
+    start, result, sql, streamed, order, static = CASES[name]
+    source, dest = f"{data_dir}/odd", str(tmp_path / "src")
+    os.makedirs(dest)
+    files = _prepare(spark, source, dest, streamed, order, static)
+    _stage(source, dest, files, streamed)
+    out, ck = tmp_path / "out", tmp_path / "ck"
+    start(spark, dest, str(out), str(ck), max_files_per_trigger=1, available_now=True)
+
+    last = max(int(p.name) for p in (ck / "commits").iterdir() if p.name.isdigit())
+    (ck / "commits" / str(last)).unlink()
+    (ck / "commits" / f".{last}.crc").unlink()
+    lost = list(out.rglob(f"batch_id={last}/*"))
+    assert lost
+    for path in lost:
+        path.unlink()
+    older = {p: p.stat().st_mtime_ns for p in out.rglob("batch_id=*/*.parquet")}
+    start(spark, dest, str(out), str(ck), max_files_per_trigger=1, available_now=True)
+    assert_same_rows(result(spark, str(out)), duck(source), sql)
+    assert all(p.stat().st_mtime_ns == t for p, t in older.items())  # other batches' files are left alone
+
+
+def test_compacted_batches_give_the_same_result(spark, data_dir, tmp_path):
+    from scoreline.streaming.common import compact
+
+    source, dest = f"{data_dir}/odd", str(tmp_path / "src")
+    os.makedirs(dest)
+    start, result, sql, streamed, order, static = CASES["stream_score_distribution"]
+    _stage(source, dest, _prepare(spark, source, dest, streamed, order, static), streamed)
+    start(spark, dest, str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1, available_now=True)
+    compact(spark, str(tmp_path / "out"), str(tmp_path / "small"), reports.merge_latest_bands)
+    assert_same_rows(result(spark, str(tmp_path / "small")), duck(source), sql)
 
 
 def test_report_ingest_does_not_depend_on_arrival_order(spark, data_dir, tmp_path):
