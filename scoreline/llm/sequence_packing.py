@@ -55,8 +55,8 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
-class WordEncoder:
-    """Token ids of texts, encoding each frequent word only once.
+class WordEncoder(dict):
+    """Token ids of texts, encoding each frequent word only once: a word's ids are looked up, or made if missing.
 
     For byte-level vocabularies whose pre-tokeniser drops white space and parts
     letters from punctuation, so a text's ids are those of its words one after
@@ -70,39 +70,38 @@ class WordEncoder:
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
-        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.lower().split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        ids = self.known
-        new = set().union(*split) - ids.keys()
-        for word in new:
-            self.remember(word)
-        result = [b"".join(map(ids.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > REMEMBERED_BYTES:
-                del ids[word]
+        ids_of = self.__getitem__
+        result = []
+        for text in texts:
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+            result.append(b"".join(map(ids_of, text.lower().split())))
         return result
 
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode_word(word)
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
+
     def encode_word(self, data: bytes) -> bytes:
         """Ids of one word. Letters with marks after them, the usual case, are encoded apart and remembered."""
-        letters = data.rstrip(MARKS)
-        if letters and len(letters) < len(data) and (letters.isalpha() or letters.decode().isalpha()):
-            return b"".join(self.known.get(part) or self.remember(part) for part in (letters, data[len(letters) :]))
-        text = data.decode()
-        if data.isalpha() or (text.isalpha() and text.islower() and is_normalized("NFC", text)):
-            pieces = [data.decode("latin-1").translate(BYTE_LETTERS)]
+        if data.isalpha():  # for bytes, ASCII letters only
+            pieces = [data.decode()]
         else:
-            pieces = [piece for piece, _ in self.split(self.normalise(text))]
+            letters = data.rstrip(MARKS)
+            if letters and len(letters) < len(data) and letters.decode().isalpha():
+                return self[letters] + self[data[len(letters) :]]
+            text = data.decode()
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                pieces = [data.decode("latin-1").translate(BYTE_LETTERS)]
+            else:
+                pieces = [piece for piece, _ in self.split(self.normalise(text))]
         return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
 
-    def remember(self, part: bytes) -> bytes:
-        ids = self.known[part] = self.encode_word(part)
-        return ids
-
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -119,7 +118,9 @@ def token_pieces(
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder = _encoders.get(vocabulary) or _encoders.setdefault(vocabulary, WordEncoder(vocabulary))
+        if vocabulary not in _encoders:
+            _encoders[vocabulary] = WordEncoder(vocabulary)
+        encoder = _encoders[vocabulary]
         counts, starts, lengths, sums = [0], [], [], []
         for _, block in blocks(texts):
             data, offsets = text_bytes(block)
