@@ -30,9 +30,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from scoreline.llm.text_arrays import blocks, read_documents, text_bytes
-from scoreline.session import checkpoint_dir
+from scoreline.session import scratch_path
 
 SEQUENCE_LENGTH = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -109,37 +110,53 @@ _encoders: dict[str, WordEncoder] = {}
 def token_pieces(
     docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Pieces of every text: ``doc_id, piece, start, length, ids_crc32``.
+    """Pieces of every text: ``doc_id, piece, start, length, ids``, with the token ids as an array.
 
     ``vocabulary`` is the path of a word-level ``tokenizers`` file, present on
     every executor. A null or empty text is one piece that holds only the end mark.
     """
-    piece = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    schema = StructType([texts.schema["doc_id"]]).add("piece", IntegerType())
 
-    @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches):
         if vocabulary not in _encoders:
             _encoders[vocabulary] = WordEncoder(vocabulary)
         encoder = _encoders[vocabulary]
-        counts, starts, lengths, sums = [0], [], [], []
-        for _, block in blocks(texts):
-            data, offsets = text_bytes(block)
-            raw = data.tobytes()
-            for ids in encoder.encode([raw[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]):
-                ids += END_ID.to_bytes(4, "little")
-                cuts = range(0, len(ids), 4 * length)
-                counts.append(len(cuts))
-                starts += [at // 4 for at in cuts]
-                sums += [zlib.crc32(ids[at : at + 4 * length]) for at in cuts]
-                lengths += [min(length, (len(ids) - at) // 4) for at in cuts]
-        numbers = np.asarray(starts, np.int64) // length
-        values = pa.StructArray.from_arrays(
-            [pa.array(numbers, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
-            fields=list(piece),
-        )
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), values)
-
-    return docs.select(F.col(doc_id).alias("doc_id"), cut(F.col(text)).alias("pieces")).select("doc_id", F.inline("pieces"))
+        for batch in batches:
+            for first, block in blocks(batch.column(1)):
+                data, offsets = text_bytes(block)
+                raw = data.tobytes()
+                encoded = encoder.encode([raw[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+                end = END_ID.to_bytes(4, "little")
+                sizes = [len(ids) // 4 + 1 for ids in encoded]
+                owner, starts, lengths = [], [], []
+                for i, size in enumerate(sizes, first):
+                    for start in range(0, size, length):
+                        owner.append(i)
+                        starts.append(start)
+                        lengths.append(min(length, size - start))
+                ids = pa.array(np.frombuffer(b"".join(part for ids in encoded for part in (ids, end)), "<i4"))
+                bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(owner, pa.int64())),
+                        pa.array(np.asarray(starts, np.int64) // length, pa.int32()),
+                        pa.array(starts, pa.int64()),
+                        pa.array(lengths, pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(bounds), ids),
+                    ],
+                    ["doc_id", "piece", "start", "length", "ids"],
+                )
+
+    schema = schema.add("start", LongType()).add("length", LongType()).add("ids", ArrayType(IntegerType()))
+    return texts.mapInArrow(cut, schema)
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each array of token ids, taken as little-endian 32-bit integers."""
+    data, bounds = memoryview(ids.values.to_numpy().astype("<i4", copy=False)), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
 
 
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of it) in one sequence
@@ -298,16 +315,21 @@ def pack_texts(
 ) -> DataFrame:
     """Tokenise every text and pack the pieces: one row per piece.
 
-    Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Columns: ``doc_id, piece, start, length, ids, sequence_id, offset``. A sequence's
+    tokens are the ``ids`` of its pieces in the order of ``offset``.
     A null or empty text takes one token, its end mark. Repeated rows are
     packed once each. An empty table gives no rows.
     """
-    checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, vocabulary, length, doc_id, text).checkpoint()
-    return place_pieces(pieces, length)
+    path = scratch_path(docs.sparkSession, "pieces")
+    token_pieces(docs, vocabulary, length, doc_id, text).write.parquet(path)
+    return place_pieces(docs.sparkSession.read.parquet(path), length)
 
 
 def pack_documents(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
-    """Pack the ``documents`` table; ``vocabulary`` defaults to the word-level one in ``$TOKENIZER_DIR``."""
+    """Pack the ``documents`` table, with a checksum in place of each piece's ids.
+
+    ``vocabulary`` defaults to the word-level one in ``$TOKENIZER_DIR``.
+    """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_texts(read_documents(spark, source), vocabulary)
+    packed = pack_texts(read_documents(spark, source), vocabulary)
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
