@@ -5,8 +5,9 @@ before it kept, ``source`` the folder with the other tables. All but the last
 return documents with the columns they came with. ``run`` stores each stage's
 result and reads it again, so a lost executor costs no earlier stage.
 
-Documents without an id cannot be referred to: stages that drop documents by
-id keep them.
+Different texts may share an id, as in merged sources, so documents are dropped
+by their id and a hash of their text. Documents without an id cannot be referred
+to: these stages keep them.
 """
 
 from __future__ import annotations
@@ -28,11 +29,21 @@ from scoreline.session import checkpoint_dir, scratch_path
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``ids``."""
+#: Column that tells documents apart while a stage drops some.
+KEY = "_document"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the id and text hash of each document in column ``KEY``; null without an id."""
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.withColumn(KEY, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash"))))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` but for those whose ``KEY`` is in column ``doc_id`` of ``keys``."""
     checkpoint_dir(docs.sparkSession)
-    ids = ids.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_anti").select(*docs.columns)
+    keys = keys.select(F.col("doc_id").alias(KEY)).distinct().checkpoint()
+    return docs.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys, KEY, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -42,17 +53,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, and one row of each id."""
-    groups = near_duplicate_groups(docs)
-    kept = without(docs, groups.where("doc_id <> component_id"))
+    """Keep the document with the least id of each group of near duplicates, and one row of repeated ones."""
+    rows = keyed(docs)
+    groups = near_duplicate_groups(rows, doc_id=KEY)
+    kept = without(rows, groups.where("doc_id <> component_id"))
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return without(kept, repeated).union(again)
+    again = kept.join(repeated.withColumnRenamed("doc_id", KEY), KEY, "left_semi").dropDuplicates([KEY]).select(*kept.columns)
+    return without(kept, repeated).union(again).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that contain a benchmark passage."""
-    return without(docs, find_passages(docs, spark.read.parquet(f"{source.rstrip('/')}/benchmark.parquet")))
+    rows = keyed(docs)
+    found = find_passages(rows, spark.read.parquet(f"{source.rstrip('/')}/benchmark.parquet"), doc_id=KEY)
+    return without(rows, found).select(*docs.columns)
 
 
 def take_out_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

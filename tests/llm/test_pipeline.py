@@ -33,3 +33,16 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert "[EMAIL]" in docs.where("doc_id = 402").first().text
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept["personal_data"]
+
+
+def test_only_copies_and_contaminated_texts_of_a_shared_id_are_dropped(spark, tmp_path):
+    passage = prose(40, 7)
+    first, second, third, leak = prose(200, 1), prose(200, 2), prose(200, 3), f"{prose(50, 4)} {passage} {prose(50, 5)}"
+    rows = [(1, first), (2, first), (2, second), (2, third), (2, third), (2, leak), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table(spark, [passage]).withColumnRenamed("doc_id", "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).checkpoint()
+    expected = {(1, first), (2, second), (2, third), (2, leak), (None, first)}
+    assert single.count() == 5 and {tuple(r) for r in single.collect()} == expected
+    clean = corpus_pipeline.drop_contaminated(spark, single, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == expected - {(2, leak)}
