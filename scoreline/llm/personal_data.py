@@ -98,7 +98,7 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     word = F.explode(F.array_distinct(F.split(F.lower("context"), NOT_WORDS))).alias("term")
     together = (
         mentions.select("entity", "doc_id", "text_hash", F.xxhash64("context").alias("context_hash"), word)
-        .where(F.col("term").rlike(r"^\p{L}{3}") & ~F.contains(F.col("entity"), F.col("term")))
+        .where(F.col("term").rlike(r"^\p{L}{3}"))
         .groupBy("entity", "term")
         .agg(F.countDistinct("context_hash").alias("contexts"), F.countDistinct("doc_id", "text_hash").alias("n_both"))
         .where(F.col("contexts") >= MIN_CONTEXTS)

@@ -330,6 +330,12 @@ def test_a_name_that_gives_an_address_away_is_taken_out(spark):
     assert all(rows[i] == texts[i] for i in range(5, 45))
 
 
+def test_a_name_that_is_also_in_the_address_is_taken_out(spark):
+    texts = [f"{prose(12, i)} Zebulon {WORDS[i]} zebulon@y.org {prose(12, 90 + i)}" for i in range(5)] + [prose(60, 50 + i) for i in range(40)]
+    rows = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert all("Zebulon" not in rows[i] and "[EMAIL]" in rows[i] and WORDS[i] in rows[i] for i in range(5))
+
+
 # --- web responses ---
 
 
