@@ -7,9 +7,8 @@ numbers, found by pattern and checked.
 whose it is. How much a term reveals of an entity is estimated from the whole
 corpus: the pointwise mutual information of the two, as a share of the entity's
 own information content. That share is 1 if the term never occurs without the
-entity. Terms are taken from around the entity's mentions and count only if
-several different contexts show them together, so copies of one text prove
-nothing. In texts that name the entity, terms above one threshold are
+entity. Terms are taken from the whole texts that name the entity and count only
+if several different texts hold both, so copies of one text prove nothing. In texts that name the entity, terms above one threshold are
 generalised to a placeholder that tells their kind, and those above a higher
 one are removed.
 
@@ -36,10 +35,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 JOINT = "\uE000"
 CARD = rf"(?<![0-9{JOINT}])[0-9](?:{JOINT}?[0-9]){{11,18}}(?![0-9{JOINT}])"
 
-#: Characters around a mention whose words are its context.
-CONTEXT_CHARS = 60
-#: Different contexts in which a term must stand beside an entity.
-MIN_CONTEXTS = 3
+#: Different texts that must hold both a term and an entity.
+MIN_TEXTS = 3
 #: Shares of an entity's information from which a term is generalised, and removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 #: Up to so many different terms go to all tasks, so that only those are counted in the corpus.
@@ -88,38 +85,68 @@ def entity_spans(text: Column) -> Column:
     )
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+def words(text: Column | str) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.split(F.lower(text), NOT_WORDS))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with a space for each character of the spans, so that all places stay."""
+
+    def add(done: Column, span: Column) -> Column:
+        gap = F.greatest(span["start"] - done["at"], F.lit(0))
+        stop = F.greatest(done["at"], span["stop"])
+        hidden = F.repeat(F.lit(" "), stop - done["at"] - gap)
+        return F.struct(stop.alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, gap), hidden).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def disclosing_terms(mentions: DataFrame, naming: DataFrame, texts: DataFrame) -> DataFrame:
     """Terms that reveal an entity: ``entity, term, share``, with ``share`` from ``GENERALISE_FROM`` up.
 
-    ``mentions``: ``doc_id, text_hash, entity, context`` for every mention.
+    ``mentions``: ``doc_id, text_hash, entity``, once for each text that names an entity.
+    ``naming``: these texts, once each, as ``doc_id, text_hash, text, hidden``: the text without
+    its entities, and the words that only these hold.
     ``texts``: every text of the corpus, in column ``text``.
     """
     checkpoint_dir(texts.sparkSession)
-    word = F.explode(F.array_distinct(F.split(F.lower("context"), NOT_WORDS))).alias("term")
-    together = (
-        mentions.select("entity", "doc_id", "text_hash", F.xxhash64("context").alias("context_hash"), word)
+    n_texts = texts.count()
+    named = (
+        mentions.groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("n_entity"), F.count_distinct("text_hash").alias("different"))
+        .where((F.col("different") >= MIN_TEXTS) & (F.col("n_entity") < n_texts))
+        # The share is high enough only if n_term <= n_both * (n_texts / n_entity) ** (1 - GENERALISE_FROM).
+        .withColumn("most", F.col("n_entity") * F.pow(n_texts / F.col("n_entity"), F.lit(1 - GENERALISE_FROM)) * (1 + 1e-9))
+        .select("entity", "n_entity", "most")
+        .checkpoint()
+    )
+    most = named.agg(F.max("most")).first()[0] or 0.0
+    pairs = salted_join(mentions, named, ["entity"]).select(F.struct("doc_id", "text_hash").alias("key"), "entity", "n_entity", "most")
+    own = (
+        naming.select(F.struct("doc_id", "text_hash").alias("key"), "text")
+        .join(pairs.select("key").distinct(), "key", "left_semi")
+        .select("key", F.explode(words("text")).alias("term"))
         .where(F.col("term").rlike(r"^\p{L}{3}"))
-        .groupBy("entity", "term")
-        .agg(F.countDistinct("context_hash").alias("contexts"), F.countDistinct("doc_id", "text_hash").alias("n_both"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
         .checkpoint()
     )
-    terms = together.select("term").distinct()
+    terms = own.groupBy("term").count().where(F.col("count").between(MIN_TEXTS, most)).select("term").checkpoint()
     if terms.count() <= MAX_BROADCAST_TERMS:
         terms = F.broadcast(terms)  # else Spark joins the counted words by shuffle
-    counts = (
-        texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORDS))).alias("term"))
-        .join(terms, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n_term"))
+    counted = texts.select(F.explode(words("text")).alias("term"), F.lit(1).alias("n")).union(
+        naming.select(F.explode("hidden"), F.lit(-1))
     )
-    named = mentions.groupBy("entity").agg(F.countDistinct("doc_id", "text_hash").alias("n_entity"))
-    information = F.log(F.lit(float(texts.count())) / F.col("n_entity"))
-    share = 1 + F.log(F.col("n_both") / F.col("n_term")) / information
+    counts = counted.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") <= most)
+    information = F.log(n_texts / F.col("n_entity"))
     return (
-        together.join(counts, "term")
-        .join(named, "entity")
-        .select("entity", "term", F.when(information > 0, share).alias("share"))
+        salted_join(own, counts, ["term"])
+        .join(pairs, "key")
+        .where("n_term <= most")
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count(F.lit(1)).alias("n_both"), F.count_distinct("key.text_hash").alias("different"))
+        .where(F.col("different") >= MIN_TEXTS)
+        .select("entity", "term", (1 + F.log(F.col("n_both") / F.col("n_term")) / information).alias("share"))
         .where(F.col("share") >= GENERALISE_FROM)
     )
 
@@ -133,25 +160,21 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     checkpoint_dir(docs.sparkSession)
     marked = (
         texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.array_sort(entity_spans(F.col("text"))).alias("base"))
-        .withColumn("text", F.when(F.size("base") > 0, F.col("text")))
+        .withColumn("rest", F.when(F.size("base") > 0, masked(F.col("text"), F.col("base"))))
+        .withColumn("hidden", F.when(F.size("base") > 0, F.array_except(words("text"), words("rest"))))
+        .select("doc_id", "text_hash", F.col("rest").alias("text"), "hidden", "base")
         .checkpoint()
     )
     naming = marked.where(F.size("base") > 0).dropDuplicates(["doc_id", "text_hash"])
     span = F.col("span")
-    before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    mentions = naming.select("doc_id", "text_hash", "text", F.explode("base").alias("span")).select(
-        "doc_id",
-        "text_hash",
-        F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
-        F.concat(
-            F.substring("text", before + 1, span["start"] - before),
-            F.lit(" "),
-            F.substring("text", span["stop"] + 1, F.lit(CONTEXT_CHARS)),
-        ).alias("context"),
+    mentions = (
+        naming.select("doc_id", "text_hash", F.explode("base").alias("span"))
+        .select("doc_id", "text_hash", F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"))
+        .distinct()
     )
-    found = disclosing_terms(mentions, texts).groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("terms"))
+    found = disclosing_terms(mentions, naming, texts).groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("terms"))
     revealed = (
-        salted_join(mentions.select("doc_id", "text_hash", "entity").distinct(), found, ["entity"])
+        salted_join(mentions, found, ["entity"])
         .select("doc_id", "text_hash", F.inline("terms"))
         .groupBy("doc_id", "text_hash", "term")
         .agg(F.max("share").alias("share"))

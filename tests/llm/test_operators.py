@@ -336,6 +336,12 @@ def test_a_name_that_is_also_in_the_address_is_taken_out(spark):
     assert all("Zebulon" not in rows[i] and "[EMAIL]" in rows[i] and WORDS[i] in rows[i] for i in range(5))
 
 
+def test_a_name_far_from_the_address_is_taken_out(spark):
+    texts = [f"Dear Zebulon, {prose(60, i)} {WORDS[i]} x@y.org" for i in range(5)] + [prose(60, 50 + i) for i in range(40)]
+    rows = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert all("Zebulon" not in rows[i] and "[EMAIL]" in rows[i] and WORDS[i] in rows[i] for i in range(5))
+
+
 # --- web responses ---
 
 
