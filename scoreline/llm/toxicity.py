@@ -1,7 +1,7 @@
 """Toxic passages found by maximal scoring segments, with calibrated document scores.
 
 **Words.** Every word gets log-odds: how much likelier it is in toxic texts than
-in others, and counts once in a text. Counts of rare words say little, so they are smoothed with a
+in others. Counts of rare words say little, so they are smoothed with a
 Dirichlet prior that comes from the word's beginning, whose own prior comes
 from a shorter beginning: unseen forms of a toxic stem score like the stem.
 Counts lie in hashed tables of a fixed size.
@@ -13,7 +13,7 @@ segment, that is, each passage that no extension or cut improves.
 **Documents.** Long texts have high-scoring passages by chance. Extreme-value
 theory gives the chance that ordinary text of the same length has a passage as
 good; its two parameters are fitted to labelled clean texts. Evidence of all
-significant passages adds up, and a logistic curve fitted to labelled texts
+significant passages adds up, with less weight for words that the text repeats, and a logistic curve fitted to labelled texts
 turns it into a probability.
 
 Word counts come from one half of the labelled texts where the other half is
@@ -24,6 +24,7 @@ in the same half.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
+def occurrence(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones there are up to it, itself included."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    result = np.empty(len(values), np.int64)
+    result[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered) + 1
+    return result
+
+
+class Passage(NamedTuple):
+    """A maximal segment. In ``weight``, the n-th occurrence of a word in the text counts an n-th of the first."""
+
+    start: int
+    end: int
+    score: float
+    weight: float
+
+
 @dataclass
 class ToxicityModel:
     """Word counts and calibration. ``rate`` and ``scale`` are the extreme-value parameters."""
@@ -91,26 +110,31 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def passages(self, texts: pa.Array) -> list[tuple[int, list[tuple[int, int, float]], Words]]:
+    def passages(self, texts: pa.Array) -> list[tuple[int, list[Passage]]]:
         """For each text its number of words and maximal segments, as word numbers within the text."""
         words, cells = word_cells(texts)
         scores = log_odds(self.toxic, self.both, cells) - COST
         raised = np.flatnonzero(scores > 0)
         text = np.searchsorted(words.bounds, raised, "right")
-        _, firsts = np.unique(words.hashes[raised] ^ mix(text.astype(np.uint64)), return_index=True)
-        repeats = np.delete(raised, firsts)
-        scores[repeats] = -COST  # a word counts once in a text
+        gains, new = np.zeros(len(scores) + 1), np.zeros(len(scores) + 1)
+        gains[raised + 1] = scores[raised]
+        new[raised + 1] = scores[raised] / occurrence(words.hashes[raised] ^ mix(text.astype(np.uint64)))
+        gains, new = np.cumsum(gains), np.cumsum(new)
         return [
-            (int(b - a), maximal_segments(scores[a:b]), words) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)
+            (int(b - a), [
+                Passage(start, end, score, score * float((new[a + end] - new[a + start]) / (gains[a + end] - gains[a + start])))
+                for start, end, score in maximal_segments(scores[a:b])
+            ])
+            for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True)
         ]
 
     def surprise(self, score: float, n_words: int) -> float:
         """Minus the logarithm of the expected number of passages as good in ordinary text."""
         return self.rate * score - float(np.log(self.scale * max(n_words, 1)))
 
-    def evidence(self, n_words: int, segments: list[tuple[int, int, float]]) -> float:
-        """The best passage's surprise, and that of every other significant one."""
-        found = sorted((self.surprise(score, n_words) for _, _, score in segments), reverse=True)
+    def evidence(self, n_words: int, segments: list[Passage]) -> float:
+        """The best passage's surprise, and that of every other significant one, by their weights."""
+        found = sorted((self.surprise(passage.weight, n_words) for passage in segments), reverse=True)
         return sum([found[0], *(x for x in found[1:] if x > SIGNIFICANT)]) if found else self.surprise(0.0, n_words)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
@@ -167,21 +191,20 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     def score(batches):
         for batch in batches:
             halves = batch.column("half").to_numpy()
-            best, n_words = np.zeros(len(halves)), np.zeros(len(halves), np.int64)
-            others = [[] for _ in halves]
+            best, evidence, n_words = np.zeros(len(halves)), np.zeros(len(halves)), np.zeros(len(halves), np.int64)
             for half, model in enumerate(by_half):
                 chosen = np.flatnonzero(halves == half)
                 texts = batch.column("text").take(pa.array(chosen))
                 for first, block in blocks(texts):
-                    for i, (n, segments, _) in zip(chosen[first:].tolist(), model.passages(block), strict=False):
-                        found = sorted((s for _, _, s in segments), reverse=True)
-                        n_words[i], best[i], others[i] = n, (found or [0.0])[0], found[:8]
+                    for i, (n, segments) in zip(chosen[first:].tolist(), model.passages(block), strict=False):
+                        n_words[i], best[i] = n, max((passage.weight for passage in segments), default=0.0)
+                        evidence[i] = model.evidence(n, segments)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(n_words), pa.array(best), pa.array(others, pa.list_(pa.float64()))],
-                ["toxic", "n", "best", "found"],
+                [batch.column("toxic"), pa.array(n_words), pa.array(best), pa.array(evidence)], ["toxic", "n", "best", "evidence"]
             )
 
-    scored = rows.mapInArrow(score, "toxic int, n bigint, best double, found array<double>").toPandas()
+    score_schema = "toxic int, n bigint, best double, evidence double"
+    scored = rows.mapInArrow(score, score_schema).toPandas()
     model = ToxicityModel(counts[:, 1].sum(axis=0), counts.sum(axis=(0, 1)))
     clean = scored[scored.toxic == 0]
     if clean.empty or len(clean) == len(scored):
@@ -192,10 +215,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     spread = max(float(clean.best.std()) if len(clean) > 1 else 0.0, 0.25)
     model.rate = min(np.pi / (np.sqrt(6) * spread), 3.0)
     model.scale = len(clean) / float((clean.n.clip(1) * np.exp(-model.rate * clean.best)).sum())
-    evidence = np.array([
-        model.evidence(n, [(0, 0, s) for s in found]) for n, found in zip(scored.n, scored.found, strict=True)
-    ])
-    model.intercept, model.slope = _logistic_fit(evidence, scored.toxic.to_numpy(np.float64))
+    for half in by_half:
+        half.rate, half.scale = model.rate, model.scale
+    scored = rows.mapInArrow(score, score_schema).toPandas()  # again, as evidence depends on the two parameters
+    model.intercept, model.slope = _logistic_fit(scored.evidence.to_numpy(), scored.toxic.to_numpy(np.float64))
     return model
 
 
@@ -208,9 +231,9 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         evidence, passages = [], []
         for _, block in blocks(texts):
-            for n, segments, _ in model.passages(block):
+            for n, segments in model.passages(block):
                 evidence.append(model.evidence(n, segments))
-                passages.append(sum(model.surprise(s, n) > SIGNIFICANT for _, _, s in segments))
+                passages.append(sum(model.surprise(passage.score, n) > SIGNIFICANT for passage in segments))
         scores = model.probability(np.array(evidence, np.float64))
         return pa.StructArray.from_arrays([pa.array(scores), pa.array(passages, pa.int32())], ["score", "n_passages"])
 

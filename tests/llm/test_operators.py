@@ -196,6 +196,10 @@ def test_toxic_texts_are_told_apart(spark):
     model = toxicity.fit_toxicity(docs.where("doc_id < 900"))
     rows = docs.where("doc_id >= 900").select("toxic", toxicity.toxicity_of(F.col("text"), model).alias("r")).collect()
     assert np.mean([(r.r.score >= 0.7) == r.toxic for r in rows]) > 0.97
+    insult = " ".join("grumpf" + word for word in WORDS[:6])
+    again = [f"{prose(100, 1)} {insult} {prose(900, 2)} {insult} {prose(100, 3)}", insult, f"{prose(4, 5)} {insult} " * 3000]
+    apart, once, often = (r.r for r in table(spark, again).select("doc_id", toxicity.toxicity_of(F.col("text"), model).alias("r")).sort("doc_id").collect())
+    assert apart.n_passages == 2 and often.score >= once.score >= 0.7
     empty = table(spark, ["", None]).select(toxicity.toxicity_of(F.col("text"), model).alias("r")).collect()
     assert all(0 <= r.r.score < 0.7 for r in empty)
 
