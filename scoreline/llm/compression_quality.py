@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections import Counter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from scoreline.llm.text_arrays import WHITE_SPACE, blocks, read_documents, text_
 BANDS = ((0, 0.0, 9.0), (64, 0.40, 1.30), (256, 0.38, 0.90), (1024, 0.33, 0.74), (16384, 0.28, 0.74), (262144, 0.20, 0.74))
 LEVEL = 3
 CHUNK_BYTES = 4096
-#: A text is rejected if more than this share of its whole chunks is out of band.
+#: A text is rejected if more than this share of its bytes lies in chunks that are out of band.
 MAX_BAD_CHUNKS = 0.25
 
 SYMBOLS = "#*$%&|<>"
@@ -79,7 +78,7 @@ def out_of_band(ratio: float, size: int) -> bool:
 
 
 def compression_report(text: Column) -> Column:
-    """A struct for every text: its counts, compressed share, share of bad chunks and ``in_band``.
+    """A struct for every text: its counts, compressed share, share of bytes in bad chunks and ``in_band``.
 
     A null or empty text has no words, a compressed share of 0 and is in band.
     """
@@ -101,8 +100,8 @@ def compression_report(text: Column) -> Column:
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                 body = raw[a:b]
                 share = len(compress(body)) / len(body) if body else 0.0
-                chunks = [body[i : i + CHUNK_BYTES] for i in range(0, len(body) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-                bad = float(np.mean([out_of_band(len(compress(x)) / CHUNK_BYTES, CHUNK_BYTES) for x in chunks])) if chunks else 0.0
+                chunks = [body[i : i + CHUNK_BYTES] for i in range(0, len(body), CHUNK_BYTES)]  # the last may be shorter
+                bad = sum(len(x) for x in chunks if out_of_band(len(compress(x)) / len(x), len(x))) / max(len(body), 1)
                 good = bad <= MAX_BAD_CHUNKS and not (body and out_of_band(share, len(body)))
                 rows.append((*count_text(body.decode()), share, bad, good))
         return pa.StructArray.from_arrays(

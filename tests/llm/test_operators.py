@@ -77,6 +77,14 @@ def test_repetitive_and_encoded_texts_are_rejected(spark):
     assert [r.base_failed for r in sorted(rows)][:2] == [False, False]
 
 
+def test_an_encoded_end_is_judged_too(spark):
+    letters = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=3800))
+    sound = " ".join(a + b for a, b in zip(prose(900, 2).split(), prose(900, 3).split(), strict=True))[:4096]
+    row = compression_quality.judge_quality(table(spark, [sound + letters])).first()
+    assert not row.base_failed and not row.kept
+    assert row.bad_chunk_share == pytest.approx(3800 / 7896)
+
+
 def test_text_counts():
     text = "a b c d e x a b c d e\n\n#|\na b\na b\n \n "
     assert compression_quality.count_text(text) == (16, 17, 2, 1, 10)
