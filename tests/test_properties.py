@@ -87,15 +87,6 @@ def test_lookup_join_equals_plain_join(spark, facts, lookup_keys, min_rows, how)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
-@SETTINGS
-@given(
-    left=st.lists(st.tuples(join_keys, st.integers(0, 9)), max_size=30),
-    right=st.lists(st.tuples(join_keys, st.integers(0, 9)), max_size=60),
-    hot=st.sets(join_keys),
-    limit=st.sampled_from([0, 100]),
-)
-
-
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.one_of(st.none(), st.integers(0, 3)),
                                st.one_of(st.none(), st.sampled_from(["x", "y"]))), max_size=40))
