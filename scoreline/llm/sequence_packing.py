@@ -21,6 +21,7 @@ the patterns passes through the driver.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -43,8 +44,8 @@ END_ID = 0
 #: so that short pieces stay for the gaps at the end.
 LONG_FIRST = 1.03
 
-#: Words whose ids a Python worker remembers, and the longest of them in bytes.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a task remembers, and the longest of them in bytes.
+REMEMBERED_WORDS = 400_000
 REMEMBERED_BYTES = 40
 
 #: ASCII marks that are tokenised apart from the letters before them: all but the apostrophe.
@@ -62,6 +63,7 @@ class WordEncoder(dict):
     For byte-level vocabularies whose pre-tokeniser drops white space and parts
     letters from punctuation, so a text's ids are those of its words one after
     the other. Only A-Z is lower-cased beforehand, which such a vocabulary does anyway.
+    Special tokens that a text spells out keep their own ids, wherever they stand.
     """
 
     def __init__(self, path: str):
@@ -71,6 +73,9 @@ class WordEncoder(dict):
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
+        special = {token.content.encode(): array("I", [i]).tobytes() for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.special = special
+        self.split_special = re.compile(b"(" + b"|".join(map(re.escape, special)) + b")").split if special else lambda text: [text]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -79,23 +84,26 @@ class WordEncoder(dict):
         for text in texts:
             if len(self) > REMEMBERED_WORDS:
                 self.clear()
-            result.append(b"".join(map(ids_of, text.lower().split())))
+            parts = self.split_special(text)
+            ids = [ids for part in parts[::2] for ids in (b"".join(map(ids_of, part.lower().split())), b"")]
+            ids[1::2] = [*(self.special[token] for token in parts[1::2]), b""]
+            result.append(b"".join(ids))
         return result
 
     def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        if letters and len(letters) < len(word) and letters.decode().isalpha():
+            return self[letters] + self[word[len(letters) :]]  # remembered apart, as many words have marks after them
         ids = self.encode_word(word)
         if len(word) <= REMEMBERED_BYTES:
             self[word] = ids
         return ids
 
     def encode_word(self, data: bytes) -> bytes:
-        """Ids of one word. Letters with marks after them, the usual case, are encoded apart and remembered."""
+        """Ids of one word."""
         if data.isalpha():  # for bytes, ASCII letters only
             pieces = [data.decode()]
         else:
-            letters = data.rstrip(MARKS)
-            if letters and len(letters) < len(data) and letters.decode().isalpha():
-                return self[letters] + self[data[len(letters) :]]
             text = data.decode()
             if text.isalpha() and text.islower() and is_normalized("NFC", text):
                 pieces = [data.decode("latin-1").translate(BYTE_LETTERS)]
@@ -104,9 +112,6 @@ class WordEncoder(dict):
         return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def token_pieces(
     docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -119,9 +124,7 @@ def token_pieces(
     schema = StructType([texts.schema["doc_id"]]).add("piece", IntegerType())
 
     def cut(batches):
-        if vocabulary not in _encoders:
-            _encoders[vocabulary] = WordEncoder(vocabulary)
-        encoder = _encoders[vocabulary]
+        encoder = WordEncoder(vocabulary)  # one for each task, so that a reused worker keeps no words
         for batch in batches:
             for first, block in blocks(batch.column(1)):
                 data, offsets = text_bytes(block)
@@ -162,8 +165,8 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of it) in one sequence
 
 
-def _best_fillings(values: np.ndarray) -> np.ndarray:
-    """For each room, the length to put in first for the greatest total value.
+def _best_fillings(values: np.ndarray) -> tuple[np.ndarray, float]:
+    """For each room, the length to put in first for the greatest total value; that value for a whole sequence.
 
     ``values[l]`` is the value of a piece of length ``l``; lengths may repeat.
     """
@@ -172,7 +175,13 @@ def _best_fillings(values: np.ndarray) -> np.ndarray:
         totals = values[1 : room + 1] + best[room - 1 :: -1]
         at = int(totals.argmax())
         best[room], choice[room] = totals[at], at + 1
-    return choice
+    return choice, float(best[-1])
+
+
+def fewest_possible(demand: np.ndarray, weights: np.ndarray) -> int:
+    """No plan for ``demand`` has fewer sequences: all pieces' weight over the greatest weight that one sequence holds."""
+    _, most = _best_fillings(weights)
+    return int(np.ceil(demand @ weights / most - 1e-6)) if most else 0
 
 
 def _solve(demand: np.ndarray, rounds: int, rate: float) -> dict[Pattern, float]:
@@ -184,7 +193,7 @@ def _solve(demand: np.ndarray, rounds: int, rate: float) -> dict[Pattern, float]
     for share in np.arange(1, rounds + 1) / rounds:
         lag = np.exp(rate * (share - covered)) * (np.arange(capacity + 1) / capacity) ** LONG_FIRST
         weights = np.where(demand > 0, lag, 0.0)
-        choice = _best_fillings(weights)
+        choice, _ = _best_fillings(weights)
         for length in lengths[::-1]:
             if covered[length] >= share:
                 continue
@@ -230,12 +239,13 @@ def plan_sequences(
     """Patterns and how many sequences of each hold ``demand[l]`` pieces of every length ``l``.
 
     ``len(demand) - 1`` is the length of a sequence. After each pass the pieces
-    left over can be finished best-fit; the pass with the fewest sequences wins.
+    left over can be finished best-fit; the pass with the fewest sequences wins,
+    or best-fit alone where no pass improves on it.
     """
     left = demand.astype(np.int64)
     whole: list[tuple[int, Pattern]] = []
-    best: list[tuple[int, Pattern]] | None = None
-    fewest = 0
+    best = _best_fit(left)
+    fewest = sum(sequences for sequences, _ in best)
     for _ in range(passes):
         if not left.any():
             break
@@ -249,9 +259,9 @@ def plan_sequences(
                     left[length] -= sequences * n
         plan = whole + _best_fit(left)
         total = sum(sequences for sequences, _ in plan)
-        if best is None or total < fewest:
+        if total < fewest:
             best, fewest = plan, total
-    return best or []
+    return best
 
 
 def place_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.llm.text_arrays import Words, blocks, mix, read_documents, split_words
+from scoreline.session import scratch_path
 
 #: At most so many labelled texts are used to fit a model.
 MAX_LABELLED = 40_000
@@ -253,11 +254,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED
     """Fit a model to the texts of ``docs`` whose ids have a usable label in ``labels``.
 
     The held-out fold is left out, and beyond ``limit`` labels those with the
-    smallest hashed ids are taken.
+    smallest hashed ids are taken. An id with several texts gives one of them.
+    The sample is stored, so that ``docs`` is read once.
     """
     usable = labels.where(F.col("toxic").isNotNull() & (fold(F.col("doc_id"), FOLDS) != HELD_OUT))
     sample = usable.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    path = scratch_path(docs.sparkSession, "labelled")
+    labelled.write.parquet(path)
+    return fit_toxicity(docs.sparkSession.read.parquet(path))
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:

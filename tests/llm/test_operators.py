@@ -98,6 +98,7 @@ def test_packed_pieces_are_whole_and_sequences_gapless(spark):
     from tokenizers import Tokenizer
 
     texts = [prose(n, n) for n in range(5, 400, 7)] + [None, "", "  ", "It's naïve – 12%!"] + [prose(30, 1)] * 40
+    texts += ["One<|endoftext|>two. <|STARTOFTEXT|> <|startoftext|><|endoftext|>", "<|endoftext|>", " <|endoftext|", "a, b,, (c) ...d"]
     packed = sequence_packing.pack_texts(table(spark, texts), VOCABULARY, length=128)
     rows = packed.select("*", sequence_packing.ids_crc32("ids").alias("ids_crc32")).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
@@ -127,7 +128,28 @@ def test_plans_hold_every_piece():
         assert sum(length * k for length, k in pattern) <= 1024
         held.update({length: n * k for length, k in pattern})
     assert all(held[length] == n for length, n in enumerate(demand))
-    assert sum(n for n, _ in plan) <= sum(n for n, _ in sequence_packing._best_fit(demand))
+    used = sum(n for n, _ in plan)
+    assert used <= sum(n for n, _ in sequence_packing._best_fit(demand))
+    lengths = np.arange(1025)
+    least = max(sequence_packing.fewest_possible(demand, weights * 1.0) for weights in (lengths, lengths > 512, 3 * lengths // 1025))
+    assert least <= used <= 1.03 * least
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_bound_and_plan_of_few_pieces(seed):
+    rng = np.random.default_rng(seed)
+    demand = np.bincount(rng.integers(1, 21, 9), minlength=21)
+    pieces = np.repeat(np.arange(21), demand).tolist()
+
+    def fewest(left, rooms):  # every way to place the pieces
+        if not left:
+            return len(rooms)
+        options = [fewest(left[1:], [*rooms[:i], room - left[0], *rooms[i + 1 :]]) for i, room in enumerate(rooms) if room >= left[0]]
+        return min([*options, fewest(left[1:], [*rooms, 20 - left[0]])])
+
+    exact = fewest(sorted(pieces, reverse=True), [])
+    assert sequence_packing.fewest_possible(demand, np.arange(21.0)) <= exact
+    assert exact <= sum(n for n, _ in sequence_packing.plan_sequences(demand)) <= exact + 1
 
 
 # --- near duplicates ---
