@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 WHITE_SPACE = bytes([*range(0x09, 0x0E), 0x20])
 
 #: Texts are handled in blocks of about so many bytes, which bounds the memory of a task.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1

@@ -168,7 +168,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     )
 
     def count(batches):
-        counts = np.zeros((4, CELLS), np.int64)
+        counts = np.zeros((4, CELLS), np.int32)
         for batch in batches:
             for first, block in blocks(batch.column("text")):
                 words, cells = word_cells(block)
@@ -177,9 +177,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
                 found = np.unique(text * CELLS + cells)  # a text counts once for each of its words
                 of_cell = group[first + found // CELLS]
                 for g in range(4):
-                    counts[g] += np.bincount(found[of_cell == g] % CELLS, minlength=CELLS)
+                    np.add.at(counts[g], found[of_cell == g] % CELLS, 1)
         used = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in counts)], ["cell", "g0", "g1", "g2", "g3"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used].astype(np.int64)) for x in counts)], ["cell", "g0", "g1", "g2", "g3"])
 
     schema = "cell bigint, g0 bigint, g1 bigint, g2 bigint, g3 bigint"
     sums = rows.mapInArrow(count, schema).groupBy("cell").agg(*[F.sum(f"g{g}").alias(f"g{g}") for g in range(4)])

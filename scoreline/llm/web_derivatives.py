@@ -20,7 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -33,9 +33,8 @@ END_OF_LINE = "\r\n"
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
 SOURCE_DIGESTS = ("WARC-Payload-Digest", "WARC-Block-Digest")
 
-HIDDEN_TAGS = {"script", "style", "template", "noscript", "svg", "head"}
+HIDDEN_TAGS = {"template", "noscript", "svg", "head"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "cite", "code", "em", "font", "i", "img", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "u", "wbr"}
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class Message(NamedTuple):
@@ -88,60 +87,88 @@ def decoded_body(response: Message) -> bytes:
     return body
 
 
-class Page(HTMLParser):
+#: A comment, a declaration, or a tag with its slash, name and attributes. Quoted values may hold ">".
+#: What is never closed reaches to the end of the page, so each character is looked at once.
+MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z))""", re.I | re.S
+)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?""")
+#: Elements whose content is no markup, each with the pattern of its end.
+RAW_TAGS = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "style", "textarea", "title")}
+
+
+class Page(NamedTuple):
     """Title, links and visible text of an HTML page."""
 
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.title, self.base, self.links, self.parts = "", "", [], []
-        self.hidden, self.in_title = [], False
-        self.feed(html)
-        self.close()
-        lines = (" ".join(line.split()) for line in "".join(self.parts).split("\n"))
-        self.text = "\n".join(line for line in lines if line)
-        self.title = " ".join(self.title.split())
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = dict(attrs)
-        if tag == "base":
-            self.base = self.base or values.get("href") or ""
-        for name in ("href", "src"):
-            if values.get(name) and tag != "base":
-                self.links.append((f"{tag}/@{name}", values[name]))
-        if tag == "title":
-            self.in_title = not self.title
-        elif tag == "body":
-            self.hidden = []  # a head that was never closed ends here
-        elif tag in HIDDEN_TAGS:
-            self.hidden.append(tag)
-        if tag not in INLINE_TAGS:
-            self.parts.append("\n")
+    title: str
+    base: str
+    links: list[tuple[str, str]]  # tag and attribute, address
+    text: str
+
+
+def linked(attributes: str) -> dict[str, str]:
+    """Addresses in the ``href`` and ``src`` attributes of a tag."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if (name := name.lower()) in ("href", "src") and any(values):
+            found.setdefault(name, unescape("".join(values)))
+    return found
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "title":
-            self.in_title = False
-        elif tag in self.hidden:
-            del self.hidden[self.hidden.index(tag) :]
-        if tag not in INLINE_TAGS:
-            self.parts.append("\n")
 
-    def handle_data(self, data: str) -> None:
-        if self.in_title:
-            self.title += data
-        elif not self.hidden:
-            self.parts.append(data.replace("\n", " "))
+def read_page(html: str) -> Page:
+    """Read a page in one pass over its tags. Anything that is no valid markup counts as text."""
+    title, base, links, parts, hidden = "", "", [], [], []
+    at = 0
+
+    def add(data: str) -> None:
+        if data and not hidden:
+            parts.append((unescape(data) if "&" in data else data).replace("\n", " "))
+
+    while found := MARKUP.search(html, at):
+        add(html[at : found.start()])
+        at = found.end()
+        closing, tag, attributes = found.groups()
+        if not tag:
+            continue
+        tag = tag.lower()
+        if closing:
+            if tag in hidden:
+                del hidden[hidden.index(tag) :]
+        else:
+            if "=" in attributes and ("href" in (low := attributes.lower()) or "src" in low):
+                addresses = linked(attributes)
+                if tag == "base":
+                    base = base or addresses.get("href", "")
+                else:
+                    links += [(f"{tag}/@{name}", addresses[name]) for name in ("href", "src") if name in addresses]
+            if tag == "body":
+                hidden.clear()  # a head that was never closed ends here
+            elif tag in RAW_TAGS:
+                end = RAW_TAGS[tag].search(html, at)
+                content = html[at : end.start() if end else len(html)]
+                at += len(content)
+                if tag == "title":
+                    title = title or " ".join(unescape(content).split())
+                elif tag == "textarea":
+                    add(content)
+            elif tag in HIDDEN_TAGS:
+                hidden.append(tag)
+        if tag not in INLINE_TAGS:
+            parts.append("\n")
+    add(html[at:])
+    lines = (" ".join(line.split()) for line in "".join(parts).split("\n"))
+    return Page(title, base, links, "\n".join(line for line in lines if line))
 
 
-def _charset(response: Message, body: bytes) -> str:
+def _decoded(response: Message, body: bytes) -> tuple[str, str]:
+    """Text of a body and the name of its character set: the declared one, or UTF-8 where that is none."""
     declared = re.search(r"charset=[\"']?([\w.:-]+)", response.get("Content-Type"), re.I)
     in_page = re.search(rb"<meta[^>]+charset=[\"']?([\w.:-]+)", body[:4096], re.I)
     name = declared[1] if declared else in_page[1].decode() if in_page else "utf-8"
     try:
-        "".encode(name)
-        b"".decode(name)
-    except (LookupError, UnicodeError):
-        return "utf-8"
-    return name.lower()
+        return body.decode(name, "replace"), name.lower()
+    except (LookupError, ValueError):  # unknown, or no character set that can stand for any bytes
+        return body.decode("utf-8", "replace"), "utf-8"
 
 
 class Derived(NamedTuple):
@@ -180,12 +207,12 @@ def derive(record: bytes | None) -> list[Derived]:
     if source is None or source.get("WARC-Type") != "response" or not source.get("WARC-Record-ID"):
         return []
     length = source.get("Content-Length")
-    block = source.body[: int(length)] if length.isdigit() else source.body
+    block = source.body[: int(length)] if re.fullmatch("[0-9]{1,18}", length) else source.body
     response = parse_message(block)
     if response is None:
         return []
     body = decoded_body(response)
-    charset = _charset(response, body)
+    decoded, charset = _decoded(response, body)
     kind = response.get("Content-Type", "text/html").partition(";")[0].strip().lower()
     fields = [("http-status", response.first_line), ("charset", charset)]
     fields += [(f"source-{name.lower()}", source.get(name)) for name in SOURCE_DIGESTS if source.get(name)]
@@ -193,13 +220,13 @@ def derive(record: bytes | None) -> list[Derived]:
         fields.append(("payload-digest-valid", str(source.get("WARC-Payload-Digest") == digest(response.body)).lower()))
     text = None
     if kind in ("text/html", "application/xhtml+xml"):
-        page = Page(body.decode(charset, "replace"))
+        page = read_page(decoded)
         text = page.text
         fields.append(("title", page.title))
         base = urljoin_or_none(source.get("WARC-Target-URI"), page.base) or source.get("WARC-Target-URI")
         fields += [("outlink", f"{link} {where}") for where, to in page.links if (link := urljoin_or_none(base, to))]
     elif kind == "text/plain":
-        text = body.decode(charset, "replace")
+        text = decoded
     fields += [(f"http-header-{name.lower()}", value) for name, value in response.headers]
     lines = "".join(f"{name}: {' '.join(value.split())}{END_OF_LINE}" for name, value in fields)
     found = [_derived(source, "metadata", "application/warc-fields", lines, [])]
@@ -221,8 +248,10 @@ def derive_records(responses: DataFrame, record: str = "record", carry: tuple[st
     """Derived records of every response, one per row, after the columns ``carry`` of their source.
 
     ``record`` is a column of whole WARC records as binary. Null, damaged and
-    other records give no row; repeated ones give repeated rows.
+    other records give no row; repeated ones give repeated rows. A carried column
+    named like one of the derived ones is left out.
     """
+    carried = F.struct(F.lit(0).alias("_source"), *[name for name in carry if name not in Derived._fields])
     columns = ", ".join(f"{name} string" for name in Derived._fields)
 
     @F.arrow_udf("array<struct<" + columns.replace(" string", ":string").replace(", ", ",") + ">>")
@@ -230,7 +259,8 @@ def derive_records(responses: DataFrame, record: str = "record", carry: tuple[st
         kind = pa.list_(pa.struct([(name, pa.string()) for name in Derived._fields]))
         return pa.array([[x._asdict() for x in derive(one.as_py())] for one in records], kind)
 
-    return responses.select(*carry, derived(F.col(record)).alias("derived")).select(*carry, F.inline("derived"))
+    found = responses.select(carried.alias("_carried"), derived(F.col(record)).alias("_derived"))
+    return found.select("_carried.*", F.inline("_derived")).drop("_source")
 
 
 def write_records(derived: DataFrame, path: str, compression: str = "gzip") -> None:

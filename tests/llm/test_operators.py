@@ -414,6 +414,44 @@ def test_derived_records_read_back(spark, tmp_path):
     assert "outlink: http://a.example/d?x=1 a/@href" in about and "payload-digest-valid: true" in about
 
 
+@pytest.mark.parametrize(
+    "html,title,links,text",
+    [
+        ("a<![foo[ b<p>c", "", [], "ac"),
+        ("a<![ 1>b", "", [], "ab"),
+        ("a < b & c &amp; d <3 <", "", [], "a < b & c & d <3 <"),
+        ("<TITLE> A\n&lt;b> </TITLE><head><p>no</head>x<!-- <a href=q> -->y", "A <b>", [], "xy"),
+        ("<a title='href=\"no\" >' HREF = x?a=1&amp;b=2 data-href=no>l</a><img src='p q'><a href>m", "", [("a/@href", "x?a=1&b=2"), ("img/@src", "p q")], "lm"),
+        ("<script>if (a<b) '</p>'</SCRIPT >1<style>p</style>2<svg><text>no</text></svg>3<script>no", "", [], "1\n2\n3"),
+        ("<head><body>t&#10;u<br/>v<p", "", [], "t u\nv"),
+        ("", "", [], ""),
+    ],
+)
+def test_pages_are_read_like_a_browser_would(html, title, links, text):
+    page = web_derivatives.read_page(html)
+    assert (page.title, page.links, page.text) == (title, links, text)
+
+
+def test_odd_responses_end_no_job(spark):
+    odd = [
+        response(b"<p>x", f"Content-Type: text/html; charset={name}") for name in ("idna", "undefined", "punycode", "nothing", "utf-7", "hex", "utf-16")
+    ]
+    odd += [response(b"<p>x").replace(b"\r\nContent-Length: ", b"\r\nContent-Length: " + length) for length in ("²".encode(), b"-", b"9" * 5000)]
+    odd += [response(b"zz\r\nx", "Transfer-Encoding: chunked"), response(b"x", "Content-Encoding: gzip"), response(b"<a href='http://[x'>" * 3)]
+    source = spark.createDataFrame([(i, r, "own", 0) for i, r in enumerate(odd)], "page_id int, record binary, derived string, date int")
+    found = web_derivatives.derive_records(source, carry=("page_id", "derived", "date", "record"))
+    assert found.columns == ["page_id", "derived", *web_derivatives.Derived._fields]
+    rows = found.collect()
+    assert sorted((r.page_id, r.record_type) for r in rows) == [(i, kind) for i in range(len(odd)) for kind in ("conversion", "metadata")]
+    assert all(r.record.endswith("x") for r in rows if r.page_id in (0, 1, 3, 7, 8, 9) and r.record_type == "conversion")
+    assert web_derivatives.derive_records(source.limit(0)).collect() == []
+
+
+def test_long_broken_pages_take_linear_time():
+    for part in ("<a ", "<a '", "<!--", "<script>", "<", "&", "<p a=\"", "</"):
+        assert web_derivatives.read_page(part * 60_000).title == ""
+
+
 # --- unusual tables ---
 
 OPERATORS = {
