@@ -216,14 +216,21 @@ def account_winners(candidates: DataFrame) -> DataFrame:
     """The winning candidate per uuid, deleted winners included (as tombstones).
 
     Greatest ``updatedTimestamp`` wins (null loses); on equal times a feed
-    line beats a stored row and a later feed line an earlier one. The choice
+    line beats a stored row and a later feed line an earlier one; of stored
+    versions still tied, a deletion wins, then the greatest status. The choice
     is one aggregate of ``max`` over a struct, combined map-side; it is
     commutative and idempotent, so the result does not depend on the order in
     which versions arrive or on merging a version twice.
     """
     return current_version(
         candidates, "uuid", "updatedTimestamp",
-        {"_is_feed": "_is_feed", "feed_offset": "feed_offset", "_doc": "_doc"},
+        {
+            "_is_feed": "_is_feed",
+            "feed_offset": "feed_offset",
+            "_deleted": "_doc.deletedTimestamp",
+            "_status": "_doc.account.user.employmentStatus",
+            "_doc": "_doc",
+        },
         versions=None,
     ).select("uuid", F.col("_doc.updatedTimestamp").alias("updatedTimestamp"), "_is_feed", "feed_offset", "_doc")
 
@@ -507,9 +514,9 @@ candidates AS (
          market_id, schema_version, created_timestamp
   FROM account_checked WHERE accepted),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY updated_timestamp DESC NULLS LAST,
-             is_feed DESC, feed_offset DESC NULLS LAST, market_id DESC NULLS LAST, account_id DESC NULLS LAST,
-             schema_version DESC NULLS LAST, created_timestamp DESC NULLS LAST,
-             deleted_timestamp DESC NULLS LAST, employment_status DESC NULLS LAST, bank_name DESC NULLS LAST) AS rn
+             is_feed DESC, feed_offset DESC NULLS LAST, deleted_timestamp DESC NULLS LAST,
+             employment_status DESC NULLS LAST, market_id DESC NULLS LAST, account_id DESC NULLS LAST,
+             schema_version DESC NULLS LAST, created_timestamp DESC NULLS LAST, bank_name DESC NULLS LAST) AS rn
            FROM candidates)
 SELECT uuid, account_id, updated_timestamp, employment_status, bank_name,
        CASE WHEN is_feed = 1 THEN 'feed' ELSE 'stored' END AS source

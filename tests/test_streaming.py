@@ -12,7 +12,7 @@ import shutil
 
 import pytest
 
-from scoreline.streaming import feeds, reports
+from scoreline.streaming import alerts, feeds, reports
 from tests.compare import assert_same_rows, duck
 
 PARTS = 4
@@ -64,6 +64,9 @@ CASES = {
     "stream_account_upserts": (
         feeds.start_stream_account_upserts, feeds.account_upserts_result,
         feeds.STREAM_ACCOUNT_UPSERTS_SQL, "account_feed", "feed_offset", ["accounts"]),
+    "stream_score_drop_alerts": (
+        alerts.start_stream_score_drop_alerts, alerts.score_drop_alerts_result,
+        alerts.STREAM_SCORE_DROP_ALERTS_SQL, "report_feed", "feed_offset", ["credit_reports"]),
 }
 
 
@@ -111,7 +114,7 @@ def test_an_interrupted_seed_is_completed_on_restart(spark, data_dir, tmp_path):
     assert_same_rows(feeds.account_upserts_result(spark, out), duck(source), feeds.STREAM_ACCOUNT_UPSERTS_SQL)
 
 
-@pytest.mark.parametrize("name", ["stream_report_ingest", "stream_account_upserts", "stream_latest_bank_per_user", "stream_score_distribution"])
+@pytest.mark.parametrize("name", ["stream_report_ingest", "stream_account_upserts", "stream_latest_bank_per_user", "stream_score_distribution", "stream_score_drop_alerts"])
 def test_a_batch_lost_in_a_stop_is_written_again(spark, data_dir, tmp_path, name):
     """A stop during the last batch's write: its partition is gone and its commit missing."""
     start, result, sql, streamed, order, static = CASES[name]
