@@ -128,7 +128,7 @@ def disclosing_terms(mentions: DataFrame, naming: DataFrame, texts: DataFrame) -
         naming.select(F.struct("doc_id", "text_hash").alias("key"), "text")
         .join(pairs.select("key").distinct(), "key", "left_semi")
         .select("key", F.explode(words("text")).alias("term"))
-        .where(F.col("term").rlike(r"^\p{L}{3}"))
+        .where(F.col("term").rlike(r"^\p{L}{2}"))
         .checkpoint()
     )
     terms = own.groupBy("term").count().where(F.col("count").between(MIN_TEXTS, most)).select("term").checkpoint()
@@ -137,7 +137,8 @@ def disclosing_terms(mentions: DataFrame, naming: DataFrame, texts: DataFrame) -
     counted = texts.select(F.explode(words("text")).alias("term"), F.lit(1).alias("n")).union(
         naming.select(F.explode("hidden"), F.lit(-1))
     )
-    counts = counted.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") <= most)
+    # words are counted before the join, so its rows are words, not their occurrences
+    counts = counted.groupBy("term").agg(F.sum("n").alias("n_term")).where(F.col("n_term") <= most).join(terms, "term", "left_semi")
     information = F.log(n_texts / F.col("n_entity"))
     return (
         salted_join(own, counts, ["term"])

@@ -43,9 +43,10 @@ class Message(NamedTuple):
     first_line: str
     headers: list[tuple[str, str]]
     body: bytes
+    named: dict[str, str]  # the first header of each name, in lower case
 
     def get(self, name: str, default: str = "") -> str:
-        return next((value for key, value in self.headers if key.lower() == name.lower()), default)
+        return self.named.get(name.lower(), default)
 
 
 def parse_message(data: bytes) -> Message | None:
@@ -55,7 +56,8 @@ def parse_message(data: bytes) -> Message | None:
         return None
     first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     pairs = [line.partition(":") for line in lines if ":" in line]
-    return Message(first, [(name.strip(), value.strip()) for name, _, value in pairs], body)
+    headers = [(name.strip(), value.strip()) for name, _, value in pairs]
+    return Message(first, headers, body, {name.lower(): value for name, value in reversed(headers)})
 
 
 def digest(data: bytes) -> str:
@@ -97,6 +99,10 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([
 RAW_TAGS = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in ("script", "style", "textarea", "title")}
 
 
+#: A path from the root of a site, without parts that need resolving.
+SITE_PATH = re.compile(r"(?:/[\w~-][\w.~-]*+)++/?(?:\?[\w=&%.-]++)?", re.A)
+
+
 class Page(NamedTuple):
     """Title, links and visible text of an HTML page."""
 
@@ -153,7 +159,7 @@ def read_page(html: str) -> Page:
                     add(content)
             elif tag in HIDDEN_TAGS:
                 hidden.append(tag)
-        if tag not in INLINE_TAGS:
+        if tag not in INLINE_TAGS and parts and parts[-1] != "\n":
             parts.append("\n")
     add(html[at:])
     lines = (" ".join(line.split()) for line in "".join(parts).split("\n"))
@@ -224,7 +230,14 @@ def derive(record: bytes | None) -> list[Derived]:
         text = page.text
         fields.append(("title", page.title))
         base = urljoin_or_none(source.get("WARC-Target-URI"), page.base) or source.get("WARC-Target-URI")
-        fields += [("outlink", f"{link} {where}") for where, to in page.links if (link := urljoin_or_none(base, to))]
+        origin = re.match(r"https?://[^/?#]+", base)
+        for where, to in page.links:
+            if origin and SITE_PATH.fullmatch(to):
+                link = origin[0] + to  # most links; the rest take the general way
+            else:
+                link = urljoin_or_none(base, to)
+            if link:
+                fields.append(("outlink", f"{link} {where}"))
     elif kind == "text/plain":
         text = decoded
     fields += [(f"http-header-{name.lower()}", value) for name, value in response.headers]
