@@ -44,8 +44,9 @@ END_ID = 0
 #: so that short pieces stay for the gaps at the end.
 LONG_FIRST = 1.03
 
-#: Words whose ids a task remembers, and the longest of them in bytes.
-REMEMBERED_WORDS = 400_000
+#: A Python worker remembers the ids of so many words used last, and as many used before them;
+#: together about 50 MB. Words longer than so many bytes are not remembered.
+REMEMBERED_WORDS = 150_000
 REMEMBERED_BYTES = 40
 
 #: ASCII marks that are tokenised apart from the letters before them: all but the apostrophe.
@@ -57,6 +58,10 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
+#: Bytes of text that are tokenised at once.
+BLOCK_BYTES = 2 << 20
+
+
 class WordEncoder(dict):
     """Token ids of texts, encoding each frequent word only once: a word's ids are looked up, or made if missing.
 
@@ -75,6 +80,7 @@ class WordEncoder(dict):
         self.tokenize = tokenizer.model.tokenize
         special = {token.content.encode(): array("I", [i]).tobytes() for i, token in tokenizer.get_added_tokens_decoder().items()}
         self.special = special
+        self.older: dict[bytes, bytes] = {}
         self.split_special = re.compile(b"(" + b"|".join(map(re.escape, special)) + b")").split if special else lambda text: [text]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -83,6 +89,7 @@ class WordEncoder(dict):
         result = []
         for text in texts:
             if len(self) > REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             parts = self.split_special(text)
             ids = [ids for part in parts[::2] for ids in (b"".join(map(ids_of, part.lower().split())), b"")]
@@ -94,7 +101,7 @@ class WordEncoder(dict):
         letters = word.rstrip(MARKS)
         if letters and len(letters) < len(word) and letters.decode().isalpha():
             return self[letters] + self[word[len(letters) :]]  # remembered apart, as many words have marks after them
-        ids = self.encode_word(word)
+        ids = self.older.get(word) or self.encode_word(word)
         if len(word) <= REMEMBERED_BYTES:
             self[word] = ids
         return ids
@@ -112,6 +119,9 @@ class WordEncoder(dict):
         return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -124,9 +134,11 @@ def token_pieces(
     schema = StructType([texts.schema["doc_id"]]).add("piece", IntegerType())
 
     def cut(batches):
-        encoder = WordEncoder(vocabulary)  # one for each task, so that a reused worker keeps no words
+        if vocabulary not in _encoders:
+            _encoders[vocabulary] = WordEncoder(vocabulary)
+        encoder = _encoders[vocabulary]
         for batch in batches:
-            for first, block in blocks(batch.column(1)):
+            for first, block in blocks(batch.column(1), BLOCK_BYTES):
                 data, offsets = text_bytes(block)
                 raw = data.tobytes()
                 encoded = encoder.encode([raw[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
