@@ -17,6 +17,8 @@ Only built-in Spark expressions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +44,34 @@ GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 #: Up to so many different terms go to all tasks, so that only those are counted in the corpus.
 MAX_BROADCAST_TERMS = 100_000
 
+#: Matches that are added up together before they join the rest of a text's.
+CHUNK = 256
+
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = "struct<start:int,kind:int,stop:int,value:string>"
 
 
+def chunks(values: Column) -> Column:
+    """The array in slices of ``CHUNK`` values, at least one.
+
+    Spark copies an array or text each time an aggregate adds to it. Adding within short
+    slices first keeps texts with very many matches from taking quadratic time.
+    """
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(CHUNK))
+        return F.transform(starts, lambda start: F.slice(whole, start, F.lit(CHUNK)))
+
+    # as the argument of a function, ``values`` is computed once and not for every slice
+    return F.flatten(F.transform(F.array(values), cut))
+
+
 def matches(text: Column, pattern: Column | str, kind: str) -> Column:
     """Leftmost non-overlapping matches of a pattern as an array of ``SPAN``, in code points."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["before"])
@@ -59,8 +79,15 @@ def matches(text: Column, pattern: Column | str, kind: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"), pair["match"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"))
 
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        last = F.aggregate(chunk, F.struct(done["last"]["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(last.alias("last"), F.concat(done["parts"], F.array(done["last"]["spans"])).alias("parts"))
+
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda a, b: F.struct(a.alias("before"), b.alias("match")))
-    return F.aggregate(pairs, empty, add, lambda done: done["spans"])
+    start = F.struct(F.struct(F.lit(0).alias("at"), none.alias("spans")).alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("parts"))
+    return F.aggregate(
+        chunks(pairs), start, add_chunk, lambda done: F.flatten(F.concat(done["parts"], F.array(done["last"]["spans"])))
+    )
 
 
 def digits(value: Column) -> Column:
@@ -90,17 +117,37 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.split(F.lower(text), NOT_WORDS))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with a space for each character of the spans, so that all places stay."""
+def replaced(text: Column, spans: Column, put: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``put(span, at)`` for each span, in order; ``at`` is where the spans before it end."""
 
-    def add(done: Column, span: Column) -> Column:
+    def add(done: Column, span: Column, first: Column, piece: Column) -> Column:
         gap = F.greatest(span["start"] - done["at"], F.lit(0))
-        stop = F.greatest(done["at"], span["stop"])
-        hidden = F.repeat(F.lit(" "), stop - done["at"] - gap)
-        return F.struct(stop.alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, gap), hidden).alias("text"))
+        return F.struct(
+            F.greatest(done["at"], span["stop"]).alias("at"),
+            F.concat(done["text"], F.substring(piece, done["at"] - first + 1, gap), put(span, done["at"])).alias("text"),
+        )
+
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        # only the piece of text that a slice of spans covers is searched for its spans
+        at = done["at"]
+        stop = F.greatest(at, F.coalesce(F.array_max(F.transform(chunk, lambda s: s["stop"])), F.lit(0)))
+        cut = F.struct(F.substring(done["rest"], F.lit(1), stop - at).alias("piece"), chunk.alias("spans"))
+        new = F.transform(
+            F.array(cut),
+            lambda c: F.aggregate(
+                c["spans"], F.struct(at.alias("at"), F.lit("").alias("text")), lambda d, s: add(d, s, at, c["piece"]), lambda d: d["text"]
+            ),
+        )
+        rest = F.substring(done["rest"], stop - at + 1, F.lit(2**31 - 1))
+        return F.struct(stop.alias("at"), rest.alias("rest"), F.concat(done["parts"], new).alias("parts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), text.alias("rest"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(chunks(spans), start, add_chunk, lambda done: F.concat(F.array_join(done["parts"], ""), done["rest"]))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with a space for each character of the spans, so that all places stay."""
+    return replaced(text, spans, lambda span, at: F.repeat(F.lit(" "), span["stop"] - F.greatest(at, span["start"])))
 
 
 def disclosing_terms(mentions: DataFrame, naming: DataFrame, texts: DataFrame) -> DataFrame:
@@ -220,17 +267,7 @@ def redacted(text: Column, spans: Column) -> Column:
     Of overlapping spans the first one's name stands for all.
     """
     names = F.array(*[F.lit("" if kind == "removed" else f"[{kind.upper()}]") for kind in KINDS])
-
-    def add(done: Column, span: Column) -> Column:
-        name = F.when(span["start"] >= done["at"], F.get(names, span["kind"])).otherwise("")
-        gap = F.greatest(span["start"] - done["at"], F.lit(0))
-        return F.struct(
-            F.greatest(done["at"], span["stop"]).alias("at"),
-            F.concat(done["text"], F.substring(text, done["at"] + 1, gap), name).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    clean = replaced(text, spans, lambda span, at: F.when(span["start"] >= at, F.get(names, span["kind"])).otherwise(""))
     return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
