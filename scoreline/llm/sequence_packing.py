@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections import Counter
 from unicodedata import is_normalized
@@ -31,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from scoreline.llm.text_arrays import blocks, read_documents, text_bytes
 from scoreline.session import scratch_path
@@ -125,8 +124,10 @@ _encoders: dict[str, WordEncoder] = {}
 def token_pieces(
     docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Pieces of every text: ``doc_id, piece, start, length, ids``, with the token ids as an array.
+    """Pieces of every text: ``doc_id, piece, start, length, ids``.
 
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers, as ``numpy.frombuffer``
+    reads them with type ``<u4``: Spark moves bytes for far less than arrays of numbers.
     ``vocabulary`` is the path of a word-level ``tokenizers`` file, present on
     every executor. A null or empty text is one piece that holds only the end mark.
     """
@@ -150,30 +151,23 @@ def token_pieces(
                         owner.append(i)
                         starts.append(start)
                         lengths.append(min(length, size - start))
-                ids = pa.array(np.frombuffer(b"".join(part for ids in encoded for part in (ids, end)), "<i4"))
-                bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                ids = pa.py_buffer(b"".join(part for ids in encoded for part in (ids, end)))
+                bounds = pa.py_buffer(np.cumsum([0, *lengths]).astype(np.int32) * np.int32(len(end)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(owner, pa.int64())),
                         pa.array(np.asarray(starts, np.int64) // length, pa.int32()),
                         pa.array(starts, pa.int64()),
                         pa.array(lengths, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(bounds), ids),
+                        pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, ids]),
                     ],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    schema = schema.add("start", LongType()).add("length", LongType()).add("ids", ArrayType(IntegerType()))
+    schema = schema.add("start", LongType()).add("length", LongType()).add("ids", BinaryType())
     return texts.mapInArrow(cut, schema)
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each array of token ids, taken as little-endian 32-bit integers."""
-    data, bounds = memoryview(ids.values.to_numpy().astype("<i4", copy=False)), ids.offsets.to_pylist()
-    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
-
-
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of it) in one sequence
 
 
@@ -354,4 +348,4 @@ def pack_documents(spark: SparkSession, source: str, vocabulary: str | None = No
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     packed = pack_texts(read_documents(spark, source), vocabulary)
-    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -100,7 +100,7 @@ def test_packed_pieces_are_whole_and_sequences_gapless(spark):
     texts = [prose(n, n) for n in range(5, 400, 7)] + [None, "", "  ", "It's naïve – 12%!"] + [prose(30, 1)] * 40
     texts += ["One<|endoftext|>two. <|STARTOFTEXT|> <|startoftext|><|endoftext|>", "<|endoftext|>", " <|endoftext|", "a, b,, (c) ...d"]
     packed = sequence_packing.pack_texts(table(spark, texts), VOCABULARY, length=128)
-    rows = packed.select("*", sequence_packing.ids_crc32("ids").alias("ids_crc32")).collect()
+    rows = packed.select("*", F.crc32("ids").alias("ids_crc32")).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
     total = 0
     for i, text in enumerate(texts):
@@ -108,7 +108,7 @@ def test_packed_pieces_are_whole_and_sequences_gapless(spark):
         total += len(ids)
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert [(r.piece, r.start) for r in own] == [(k, 128 * k) for k in range(-(-len(ids) // 128))]
-        assert [i for r in own for i in r.ids] == ids.tolist() and [len(r.ids) for r in own] == [r.length for r in own]
+        assert b"".join(r.ids for r in own) == ids.tobytes() and [len(r.ids) for r in own] == [4 * r.length for r in own]
         assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own]
     for number in {r.sequence_id for r in rows}:
         end = 0
