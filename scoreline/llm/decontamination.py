@@ -15,6 +15,9 @@ exactly on an indexed one.
 **Check.** Every candidate is compared with the passage around it, and counts
 only if the exact edit distance in words is small enough.
 
+Passages of a few words are found where they stand unedited. In scripts written
+without spaces, each character is a word.
+
 The passages are handled in blocks of bounded size, each of which goes to all
 tasks while the texts stay where they are.
 """
@@ -26,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.llm.grouping import union_all
@@ -35,8 +38,10 @@ from scoreline.llm.toxicity import SEPARATORS
 
 #: Edits allowed, as a share of the passage's words.
 MAX_EDITS = 0.2
-#: Shorter passages occur by chance and are not searched for.
+#: Shorter passages occur by chance with some edits, so only unedited ones are found.
 MIN_PASSAGE_WORDS = 8
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 MAX_STRIDE = 8
 
 #: Steps of a walk, by the least number of words from the probe to the passage's end.
@@ -105,7 +110,7 @@ def least_edits(passage: dict[int, int], length: int, words: list[int]) -> int:
 class PassageIndex:
     """Probe keys of a block of passages in order, with the passage and the word where each starts."""
 
-    ids: list
+    ids: pa.Array
     words: list[list[int]]
     stride: int
     keys: np.ndarray
@@ -114,7 +119,7 @@ class PassageIndex:
     present: np.ndarray  # whether any key has these first bits
 
     @classmethod
-    def build(cls, ids: list, texts: pa.Array) -> PassageIndex | None:
+    def build(cls, ids: pa.Array, texts: pa.Array) -> PassageIndex | None:
         """None if no passage is long enough."""
         words = split_words(texts, SEPARATORS)
         spans = list(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True))
@@ -137,7 +142,7 @@ class PassageIndex:
         present = np.zeros(1 << bits, bool)
         present[ordered >> np.uint64(64 - bits)] = True
         lists = [words.hashes[slice(*spans[i])].tolist() for i in long_enough]
-        return cls([ids[i] for i in long_enough], lists, stride, ordered, np.concatenate(passages)[order], np.concatenate(shifts)[order], present)
+        return cls(ids.take(pa.array(long_enough)), lists, stride, ordered, np.concatenate(passages)[order], np.concatenate(shifts)[order], present)
 
     def candidates(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Distinct rows (text, passage, word where the passage would start)."""
@@ -184,6 +189,59 @@ class PassageIndex:
             yield text, passage, edits
 
 
+@dataclass
+class ShortPassages:
+    """Passages of fewer than ``MIN_PASSAGE_WORDS`` words, by their number of words."""
+
+    ids: pa.Array
+    words: list[list[int]]
+    keys: dict[int, np.ndarray]  # in order, without repeats
+    passages: dict[int, list[int]]  # those with a key
+
+    @staticmethod
+    def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+        """A key for each run of ``length`` words."""
+        keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+        for shift in range(length):
+            keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + words[shift : shift + len(keys)])
+        return keys
+
+    @classmethod
+    def build(cls, ids: pa.Array, texts: pa.Array) -> ShortPassages | None:
+        """None if no passage is short."""
+        words = split_words(texts, SEPARATORS)
+        keys: dict[int, list[int]] = {}
+        passages: dict[int, list[int]] = {}
+        lists = []
+        for i in np.flatnonzero((np.diff(words.bounds) > 0) & (np.diff(words.bounds) < MIN_PASSAGE_WORDS)).tolist():
+            own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
+            key = int(cls.run_keys(own, len(own))[0])
+            keys.setdefault(len(own), []).append(key)
+            passages.setdefault(key, []).append(len(lists))
+            lists.append((i, own.tolist()))
+        if not lists:
+            return None
+        ordered = {length: np.unique(np.array(found, np.uint64)) for length, found in keys.items()}
+        return cls(ids.take(pa.array([i for i, _ in lists])), [own for _, own in lists], ordered, passages)
+
+    def matches(self, texts: pa.Array, max_edits: float) -> Iterator[tuple[int, int, int]]:
+        """(text, passage, 0) for every passage that a text contains; ``max_edits`` has no effect."""
+        words = split_words(texts, SEPARATORS)
+        for length, keys in self.keys.items():
+            runs = self.run_keys(words.hashes, length)
+            at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, runs), len(keys) - 1)] == runs)
+            text = np.searchsorted(words.bounds, at, "right") - 1
+            inside = at + length <= words.bounds[text + 1]
+            for number, key in set(zip(text[inside].tolist(), runs[at[inside]].tolist(), strict=True)):
+                for passage in self.passages[key]:
+                    yield number, passage, 0
+
+
+def comparable(text: Column) -> Column:
+    """The text in lower case, with spaces around characters of scripts that have none between words."""
+    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+
+
 def find_passages(
     docs: DataFrame,
     passages: DataFrame,
@@ -195,40 +253,44 @@ def find_passages(
 ) -> DataFrame:
     """``doc_id, item_id, edits, passage_words`` for every passage that a text contains.
 
-    Letters' case and everything but letters and digits are ignored. Null texts
-    and passages match nothing; so do passages under ``MIN_PASSAGE_WORDS`` words.
-    Repeated passages are each reported.
+    Letters' case and all ASCII characters but letters and digits are ignored. Passages under
+    ``MIN_PASSAGE_WORDS`` words are found without edits only. Null texts and passages match
+    nothing, nor do passages without a word. Repeated passages are each reported.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.lower(F.col(text)).alias("text"))
-    wanted = passages.select(F.col(item_id).alias("item_id"), F.lower(F.col(passage)).alias("text")).where("text is not null")
+    docs = docs.select(F.col(doc_id).alias("doc_id"), comparable(F.col(text)).alias("text"))
+    wanted = passages.select(F.col(item_id).alias("item_id"), comparable(F.col(passage)).alias("text")).where("text is not null")
     types = dict(docs.dtypes)["doc_id"], dict(wanted.dtypes)["item_id"]
     schema = f"doc_id {types[0]}, item_id {types[1]}, edits int, passage_words int"
     n_blocks = wanted.count() // BLOCK_PASSAGES + 1
     found = []
     for number in range(n_blocks):
         block = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        index = PassageIndex.build(block["item_id"].to_pylist(), block["text"].combine_chunks()) if len(block) else None
-        if index:
-            found.append(docs.mapInArrow(_finder(index, max_edits, schema), schema))
+        if not len(block):
+            continue
+        ids, texts = block["item_id"].combine_chunks(), block["text"].combine_chunks()
+        indexes = [index for kind in (PassageIndex, ShortPassages) if (index := kind.build(ids, texts))]
+        if indexes:
+            found.append(docs.mapInArrow(_finder(indexes, max_edits), schema))
     return union_all(found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def _finder(index: PassageIndex, max_edits: float, schema: str):
+def _finder(indexes: list[PassageIndex | ShortPassages], max_edits: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
             for first, block in blocks(batch.column("text")):
-                rows = list(index.matches(block, max_edits))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            ids.take(pa.array([first + text for text, _, _ in rows])),
-                            pa.array([index.ids[passage] for _, passage, _ in rows]),
-                            pa.array([edits for _, _, edits in rows], pa.int32()),
-                            pa.array([len(index.words[passage]) for _, passage, _ in rows], pa.int32()),
-                        ],
-                        ["doc_id", "item_id", "edits", "passage_words"],
-                    )
+                for index in indexes:
+                    rows = list(index.matches(block, max_edits))
+                    if rows:
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                ids.take(pa.array([first + text for text, _, _ in rows])),
+                                index.ids.take(pa.array([passage for _, passage, _ in rows])),
+                                pa.array([edits for _, _, edits in rows], pa.int32()),
+                                pa.array([len(index.words[passage]) for _, passage, _ in rows], pa.int32()),
+                            ],
+                            ["doc_id", "item_id", "edits", "passage_words"],
+                        )
 
     return find
 
