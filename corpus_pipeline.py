@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm.decontamination import find_passages
+from scoreline.llm.decontamination import MIN_PASSAGE_WORDS, find_passages
 from scoreline.llm.near_duplicates import near_duplicate_groups
 from scoreline.llm.personal_data import sanitise
 from scoreline.llm.sequence_packing import VOCABULARY, pack_texts
@@ -63,10 +63,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that contain a benchmark passage."""
+    """Drop the documents that contain a benchmark passage; phrases of a few words also occur by chance and do not count."""
     rows = keyed(docs)
     found = find_passages(rows, spark.read.parquet(f"{source.rstrip('/')}/benchmark.parquet"), doc_id=KEY)
-    return without(rows, found).select(*docs.columns)
+    return without(rows, found.where(F.col("passage_words") >= MIN_PASSAGE_WORDS)).select(*docs.columns)
 
 
 def take_out_personal_data(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
