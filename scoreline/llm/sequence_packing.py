@@ -43,7 +43,7 @@ END_ID = 0
 #: so that short pieces stay for the gaps at the end.
 LONG_FIRST = 1.03
 
-#: A Python worker remembers the ids of so many words used last, and as many used before them;
+#: A task remembers the ids of so many words used last, and as many used before them;
 #: together about 50 MB. Words longer than so many bytes are not remembered.
 REMEMBERED_WORDS = 150_000
 REMEMBERED_BYTES = 40
@@ -57,10 +57,6 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
-#: Bytes of text that are tokenised at once.
-BLOCK_BYTES = 2 << 20
-
-
 class WordEncoder(dict):
     """Token ids of texts, encoding each frequent word only once: a word's ids are looked up, or made if missing.
 
@@ -118,9 +114,6 @@ class WordEncoder(dict):
         return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def token_pieces(
     docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -135,11 +128,9 @@ def token_pieces(
     schema = StructType([texts.schema["doc_id"]]).add("piece", IntegerType())
 
     def cut(batches):
-        if vocabulary not in _encoders:
-            _encoders[vocabulary] = WordEncoder(vocabulary)
-        encoder = _encoders[vocabulary]
+        encoder = WordEncoder(vocabulary)  # one for each task, so that a reused worker keeps no words
         for batch in batches:
-            for first, block in blocks(batch.column(1), BLOCK_BYTES):
+            for first, block in blocks(batch.column(1)):
                 data, offsets = text_bytes(block)
                 raw = data.tobytes()
                 encoded = encoder.encode([raw[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
